@@ -61,7 +61,7 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _entries(self) -> list[Row]:
+    def entries(self) -> list[Row]:
         """The log on the driver (one small row per version), oldest first."""
         rows = self._log().withColumn("written_us", F.unix_micros("written_at")).collect()
         return sorted(rows, key=lambda r: r.version)
@@ -71,11 +71,11 @@ class VersionedTable:
         return self._log().select(*HISTORY_COLUMNS).orderBy(F.desc("version"))
 
     def current_version(self) -> int | None:
-        entries = self._entries()
+        entries = self.entries()
         return entries[-1].version if entries else None
 
     def _entry(self, version: int) -> Row:
-        for entry in self._entries():
+        for entry in self.entries():
             if entry.version == version:
                 return entry
         raise UnknownVersion(f"{self.root} has no version {version}")
@@ -119,7 +119,7 @@ class VersionedTable:
         With `merge_schema`, the new version keeps the columns of the current one
         and adds the new columns; a type change of an existing column is an error.
         """
-        entries = self._entries()
+        entries = self.entries()
         version = entries[-1].version + 1 if entries else 0
         if merge_schema and entries:
             current = self.spark.read.parquet(entries[-1].data_path).schema
