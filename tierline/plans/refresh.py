@@ -34,8 +34,14 @@ from tierline.plans.bronze import (
     FIXED_LOAD_STAMP,
     ingest_feeds,
 )
-from tierline.plans.gold import REGIONAL_PERFORMANCE, SALES_BY_CATEGORY, write_marts
-from tierline.plans.silver import SILVER_TABLE, build_silver, write_silver
+from tierline.plans.gold import (
+    REGIONAL_PERFORMANCE,
+    REGIONAL_PERFORMANCE_SQL,
+    SALES_BY_CATEGORY,
+    SALES_BY_CATEGORY_SQL,
+    write_marts,
+)
+from tierline.plans.silver import SILVER_SQL, SILVER_TABLE, build_silver, write_silver
 from tierline.session import new_work_dir
 from tierline.sources.feeds import ORDER_LINES, read_feed
 from tierline.sources.snapshots import VersionedTable
@@ -220,3 +226,21 @@ def refresh_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = new_work_dir(spark, "refresh")
     refresh(spark, raw_dir, root, FIXED_LOAD_STAMP)
     return reconcile(spark, raw_dir, root)
+
+
+# DuckDB statements stating what the refresh queries return.
+
+FULL_REFRESH_SQL = f"""
+SELECT 'bronze_orders' AS table_name, (SELECT count(*) FROM order_lines_raw) AS row_count
+UNION ALL SELECT 'bronze_returns', (SELECT count(*) FROM return_marks_raw)
+UNION ALL SELECT 'bronze_people', (SELECT count(*) FROM region_managers_raw)
+UNION ALL SELECT 'silver_orders_enriched', (SELECT count(*) FROM ({SILVER_SQL}))
+UNION ALL SELECT 'gold_sales_by_category', (SELECT count(*) FROM ({SALES_BY_CATEGORY_SQL}))
+UNION ALL SELECT 'gold_regional_performance', (SELECT count(*) FROM ({REGIONAL_PERFORMANCE_SQL}))
+"""
+
+REFRESH_RECONCILIATION_SQL = """
+SELECT * FROM (VALUES ('silver_rows_match', true), ('sales_totals_match', true),
+                      ('returned_within_orders', true), ('managers_unique', true))
+  AS t(check_name, passed)
+"""

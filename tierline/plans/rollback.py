@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.operators.multiset import multiset_diff, multiset_equal
 from tierline.operators.preview import preview
 from tierline.plans.gold import read_category_mart, write_marts
-from tierline.plans.silver import SILVER_TABLE, silver_from_feeds, write_silver
+from tierline.plans.silver import SILVER_SQL, SILVER_TABLE, silver_from_feeds, write_silver
 from tierline.schemas import SILVER_COLUMNS, STAMP
 from tierline.session import new_work_dir
 from tierline.sources.feeds import ORDER_LINES_RELOAD
@@ -151,3 +151,33 @@ def snapshot_diff(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows that the export's version and the re-export's version do not share."""
     _, table = _scenario(spark, raw_dir)
     return diff_versions(table, 0, 1)
+
+
+# DuckDB statements stating what the scenario queries return.
+
+RELOAD_SILVER_SQL = SILVER_SQL.replace("FROM order_lines_raw", "FROM order_lines_reload")
+
+SNAPSHOT_WRITE_SQL = """
+SELECT CAST(0 AS BIGINT) AS version, 'WRITE' AS operation, CAST(NULL AS BIGINT) AS restored_from,
+       (SELECT count(*) FROM order_lines_raw) AS row_count
+UNION ALL
+SELECT 1, 'WRITE', NULL, (SELECT count(*) FROM order_lines_reload)
+"""
+
+SILVER_ROLLBACK_SQL = """
+SELECT CAST(2 AS BIGINT) AS restored_version, CAST(0 AS BIGINT) AS restored_from,
+       (SELECT count(*) FROM order_lines_raw) AS row_count, true AS matches_source
+"""
+
+_DIFF_COLUMNS = [c for c in SILVER_COLUMNS if c != STAMP]
+_SELECT = ", ".join(_DIFF_COLUMNS)
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH a AS (SELECT {_SELECT}, count(*) AS n FROM ({SILVER_SQL}) GROUP BY ALL),
+     b AS (SELECT {_SELECT}, count(*) AS n FROM ({RELOAD_SILVER_SQL}) GROUP BY ALL)
+SELECT {", ".join(f"coalesce(a.{c}, b.{c}) AS {c}" for c in _DIFF_COLUMNS)},
+       CASE WHEN coalesce(a.n, 0) > coalesce(b.n, 0) THEN 'only_in_0' ELSE 'only_in_1' END AS side,
+       abs(coalesce(a.n, 0) - coalesce(b.n, 0)) AS copies
+FROM a FULL JOIN b ON {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _DIFF_COLUMNS)}
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
+"""
