@@ -10,6 +10,20 @@ REGION_MANAGERS = "region_managers_raw"
 ORDER_LINES_RELOAD = "order_lines_reload"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Give a scan at least one task per core.
+
+    A feed delivered as a few large row groups yields fewer read tasks than the
+    session has cores, leaving the conversions after the scan on one or two cores.
+    Such a scan is small by construction (under one file split per core), so it is
+    spread round-robin; a large input already has many splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Scan one feed; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet"))
