@@ -24,6 +24,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+# Feeds whose lines carry the per-row conversion work; lookups are read as they are.
+LINE_FEEDS = {ORDER_LINES, ORDER_LINES_RELOAD}
+
+
 def read_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Scan one feed; Spark prunes columns and pushes filters into the scan."""
-    return spread_small_scan(spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df) if name in LINE_FEEDS else df
