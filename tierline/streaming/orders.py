@@ -40,12 +40,13 @@ DEFAULT_DELAY_DAYS = 30
 def order_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """The landed exports as a stream, with the fixed raw schema.
 
-    `landing` is a folder of export files or a glob such as `landing/*` over one
-    sub-folder per export.
+    Files are found in `landing` and any folder below it; folder names are not read
+    as columns, so only the declared schema reaches the stream.
     """
     return (
         spark.readStream.schema(RAW_ORDER_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
 
@@ -97,6 +98,7 @@ def start_silver_stream(
 
 
 def _latest_order_date(spark: SparkSession, partials_path: str, before_batch: int):
+    """Latest order date over the stored partials of batches before `before_batch`."""
     try:
         prior = spark.read.parquet(partials_path).where(F.col("batch_id") < before_batch)
     except AnalysisException:
@@ -112,13 +114,22 @@ def start_monthly_sales_stream(
     delay_days: int = DEFAULT_DELAY_DAYS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Per-batch monthly partials of kept sales, kept lines and dropped late lines."""
+    """Per-batch monthly partials of kept sales, kept lines and dropped late lines.
+
+    The latest order date is carried from one batch to the next on the driver (a
+    single date); after a restart or a replayed batch it is recomputed from the
+    stored partials of the earlier batches.
+    """
     dated = stream.select(
         to_mdy_date("order_date").alias("order_date"), to_decimal("sales").alias("sales")
     ).where(F.col("order_date").isNotNull())
+    carried = {"batch_id": None, "latest": None}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = _latest_order_date(spark, partials_path, batch_id)
+        if carried["batch_id"] is not None and carried["batch_id"] == batch_id - 1:
+            latest = carried["latest"]
+        else:
+            latest = _latest_order_date(spark, partials_path, batch_id)
         if latest is None:
             late = F.lit(False)
         else:
@@ -134,12 +145,13 @@ def start_monthly_sales_stream(
                 F.max("order_date").alias("max_order_date"),
             )
         )
-        partial.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
+        target = f"{partials_path}/batch_id={batch_id}"
+        partial.coalesce(1).write.mode("overwrite").parquet(target)
+        newest = spark.read.parquet(target).agg(F.max("max_order_date").alias("d")).collect()[0].d
+        carried["batch_id"] = batch_id
+        carried["latest"] = max(d for d in (latest, newest) if d is not None) if (latest or newest) else None
 
-    writer = (
-        dated.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = dated.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
