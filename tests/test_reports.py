@@ -35,6 +35,7 @@ CASES = [
     (quality.returns_without_orders_query, quality.RETURNS_WITHOUT_ORDERS_SQL, False),
     (quality.lines_without_manager_query, quality.LINES_WITHOUT_MANAGER_SQL, False),
     (quality.normalize_columns_query, quality.NORMALIZE_COLUMNS_SQL, False),
+    (quality.reload_quality_comparison_query, quality.RELOAD_QUALITY_COMPARISON_SQL, False),
 ]
 
 

@@ -255,6 +255,26 @@ def lines_without_manager(silver: DataFrame) -> DataFrame:
     )
 
 
+def reload_quality_comparison(export_orders: DataFrame, reload_orders: DataFrame) -> DataFrame:
+    """Per business column: NULL and bad-value rates of a re-export against the export.
+
+    `worse` is true when the re-export has a higher NULL or bad-value rate for the
+    column, the sign that it should not become the current silver version.
+    """
+    def rates(df: DataFrame, prefix: str) -> DataFrame:
+        return column_null_profile(df).select(
+            "column",
+            F.round(F.try_divide(F.col("nulls"), F.col("rows")), 4).alias(f"{prefix}_null_rate"),
+            F.round(F.try_divide(F.col("bad"), F.col("rows")), 4).alias(f"{prefix}_bad_rate"),
+        )
+
+    joined = rates(export_orders, "export").join(rates(reload_orders, "reload"), on="column")
+    worse = (F.col("reload_null_rate") > F.col("export_null_rate")) | (
+        F.col("reload_bad_rate") > F.col("export_bad_rate")
+    )
+    return joined.withColumn("worse", worse)
+
+
 def column_names_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and position: the header and its normalised name (raises on a collision)."""
     rows = []
@@ -323,6 +343,13 @@ def lines_without_manager_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lines_without_manager(silver_from_feeds(spark, raw_dir))
 
 
+def reload_quality_comparison_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Column quality of the re-export against the original export."""
+    return reload_quality_comparison(
+        read_feed(spark, raw_dir, ORDER_LINES), read_feed(spark, raw_dir, ORDER_LINES_RELOAD)
+    )
+
+
 def normalize_columns_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Header-to-column-name mapping of the order-line export and its reload."""
     return column_names_report(
@@ -371,6 +398,23 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in ORDER_COLUMNS
 )
 
+_RATES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", "
+    f"round(count(*) FILTER (WHERE {c} IS NULL) / count(*), 4) AS null_rate, "
+    f"round(count(*) FILTER (WHERE {_bad_sql(c) if c in CONVERTED_COLUMNS else 'false'}) / count(*), 4) AS bad_rate "
+    f"FROM {{table}}"
+    for c in ORDER_COLUMNS
+)
+
+RELOAD_QUALITY_COMPARISON_SQL = f"""
+WITH e AS ({_RATES.replace("{table}", "order_lines_raw")}),
+     r AS ({_RATES.replace("{table}", "order_lines_reload")})
+SELECT e."column", e.null_rate AS export_null_rate, e.bad_rate AS export_bad_rate,
+       r.null_rate AS reload_null_rate, r.bad_rate AS reload_bad_rate,
+       r.null_rate > e.null_rate OR r.bad_rate > e.bad_rate AS worse
+FROM e JOIN r USING ("column")
+"""
+
 _ALL = ", ".join(ORDER_COLUMNS)
 DUPLICATE_ORDER_LINES_SQL = f"""
 SELECT row_id AS row_id_text, order_id AS order_id_text, count(*) AS copies,
