@@ -20,7 +20,7 @@ from tierline.plans.gold import write_marts
 from tierline.plans.refresh import refresh, reconcile
 from tierline.plans.rollback import rollback
 from tierline.plans.silver import SILVER_TABLE
-from tierline.session import local_session
+from tierline.session import local_session, size_shuffles
 from tierline.sources.snapshots import VersionedTable
 from tierline.sources.tables import Warehouse
 
@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     spark = _session()
     if args.command == "refresh":
+        size_shuffles(spark, [args.raw_dir])
         refresh(spark, args.raw_dir, args.warehouse).show(truncate=False)
         reconcile(spark, args.raw_dir, args.warehouse).show(truncate=False)
     elif args.command == "history":

@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest lookup (in rows) that is broadcast; a region-to-manager lookup has a
+# handful, so anything near this bound is not the lookup it claims to be.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 class DuplicateLookupKey(ValueError):

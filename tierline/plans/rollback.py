@@ -2,8 +2,8 @@
 
 The scenario these jobs serve: version 0 of silver comes from the order-line
 export; version 1 comes from a later full re-export that turned out faulty
-(truncated, dirty values). Restoring copies version 0 into a new version 2 and
-erases nothing; the gold marts stay stale until they are rebuilt from silver.
+(truncated, dirty values). Restoring adds version 2, which reads version 0's data,
+and erases nothing; the gold marts stay stale until they are rebuilt from silver.
 """
 
 from __future__ import annotations
@@ -50,8 +50,9 @@ class RollbackResult:
 def rollback(table: VersionedTable, to_version: int, preview_rows: int = 5) -> RollbackResult:
     """Show the history, restore `to_version` as a new version, then verify it.
 
-    Verification counts the current rows and compares them with the source version
-    as multisets (a distributed comparison, not a sample).
+    Verification counts the current rows and checks that they equal the source
+    version as a multiset: exact and free when both versions read the same data
+    folder (as a restore does), else a distributed comparison of all rows.
     """
     history = table.history()
     for row in history.collect():
@@ -60,7 +61,9 @@ def rollback(table: VersionedTable, to_version: int, preview_rows: int = 5) -> R
     current = table.read_version(new_version)
     source = table.read_version(to_version)
     rows = current.count()
-    same = multiset_equal(current, source, source.columns)
+    same = table.same_data(new_version, to_version) or multiset_equal(
+        current, source, source.columns
+    )
     sample = preview(current, preview_rows)
     for row in sample.collect():
         log.info("restored row: %s", row.asDict())

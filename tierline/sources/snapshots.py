@@ -3,8 +3,9 @@
 Every write stores its rows in a folder of its own and then appends one row to the
 version log. Readers resolve versions only through the log, so a write that fails
 before its log row leaves no visible version and the previous one stays current.
-Versions are numbered from 0 and never reused; a restore copies an earlier version
-into a new one and erases nothing.
+Versions are numbered from 0 and never reused. Data folders are never changed once
+written, so a restore adds a version that points at the earlier version's folder:
+it copies no rows and erases nothing, whatever the table's size.
 
 Layout under the table folder:
 - ``data/<version>-<token>/``: the rows of one version;
@@ -135,9 +136,17 @@ class VersionedTable:
         return version
 
     def restore(self, version: int) -> int:
-        """Make `version` current again by copying it into a new version."""
-        source = self.read_version(version)
-        return self.write(source, merge_schema=False, operation=RESTORE, restored_from=version)
+        """Make `version` current again as a new version sharing its data folder."""
+        source = self._entry(version)
+        entries = self.entries()
+        new_version = entries[-1].version + 1
+        written_us = max(int(datetime.now(timezone.utc).timestamp() * 1_000_000), entries[-1].written_us + 1000)
+        self._append_log(new_version, RESTORE, version, source.row_count, written_us, source.data_path)
+        return new_version
+
+    def same_data(self, left: int, right: int) -> bool:
+        """True when two versions read the very same data folder."""
+        return self._entry(left).data_path == self._entry(right).data_path
 
     def _append_log(self, version, operation, restored_from, row_count, written_us, data_path):
         entry = self.spark.range(1).select(
