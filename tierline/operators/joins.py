@@ -71,9 +71,22 @@ def conflicting_keys(lookup: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def require_unique_lookup(lookup: DataFrame, key: str, value: str) -> None:
-    """Raise when a key of `lookup` has more than one value."""
-    sample = conflicting_keys(lookup, key, value).limit(5).collect()
-    if sample:
+def require_unique_lookup(lookup: DataFrame, key: str, value: str) -> int:
+    """Raise when a key of `lookup` has more than one value; else return its row count.
+
+    One aggregation answers both questions; the offending keys are only fetched
+    when there are any.
+    """
+    per_key = lookup.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count_distinct(value) + F.max(F.when(F.col(value).isNull(), 1).otherwise(0))).alias("values"),
+    )
+    summary = per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.count_if(F.col(key).isNotNull() & (F.col("values") > 1)).alias("conflicts"),
+    ).collect()[0]
+    if summary.conflicts:
+        sample = conflicting_keys(lookup, key, value).limit(5).collect()
         keys = ", ".join(repr(r[key]) for r in sample)
         raise DuplicateLookupKey(f"{key} values with more than one {value}: {keys}")
+    return summary.rows

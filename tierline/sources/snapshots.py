@@ -56,6 +56,11 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/log"
 
+    def _has_log(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def _log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
@@ -64,6 +69,8 @@ class VersionedTable:
 
     def entries(self) -> list[Row]:
         """The log on the driver (one small row per version), oldest first."""
+        if not self._has_log():
+            return []
         rows = self._log().withColumn("written_us", F.unix_micros("written_at")).collect()
         return sorted(rows, key=lambda r: r.version)
 

@@ -8,6 +8,7 @@ old and new columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +56,14 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        """True when the table folder holds readable Parquet data."""
+        return self.schema_or_none(name) is not None
+
+    def schema_or_none(self, name: str) -> T.StructType | None:
+        try:
+            return self.read(name).schema
+        except AnalysisException:
+            return None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -77,7 +82,7 @@ class Warehouse:
         replaced while nothing reads from it. A type change of an existing column is
         rejected rather than silently widened.
         """
-        if self.exists(name):
-            target = merged_schema(self.schema(name), df.schema)
-            df = align_to(df, target)
+        current = self.schema_or_none(name)
+        if current is not None:
+            df = align_to(df, merged_schema(current, df.schema))
         self.overwrite(df, name)
