@@ -66,7 +66,7 @@ def regional_performance(silver: DataFrame, as_written: bool = False) -> DataFra
 
     `returned_orders` counts distinct returned orders and `returned_lines` flagged
     lines. With `as_written`, `returned_orders` counts flagged lines instead and
-    there is no `returned_lines`, as in the original job.
+    there is no `returned_lines`, as in the legacy job.
     """
     per_order = (
         with_calendar_columns(silver)
@@ -129,12 +129,12 @@ def gold_regional_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def gold_sales_by_category_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Category mart over the original job's silver, duplicated lines included."""
+    """Category mart over the legacy job's silver, duplicated lines included."""
     return sales_by_category(silver_from_feeds(spark, raw_dir, as_written=True))
 
 
 def gold_regional_performance_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Regional mart as the original job computes it: flagged lines as returned orders."""
+    """Regional mart as the legacy job computes it: flagged lines as returned orders."""
     return regional_performance(silver_from_feeds(spark, raw_dir, as_written=True), as_written=True)
 
 

@@ -8,9 +8,10 @@
 - `enrich` flags every line of a returned order and attaches the region's manager.
   Neither join loses or multiplies a line.
 
-`enrich_as_written` reproduces the original job's literal result, defects included:
-it keeps (order, marker) pairs as distinct marks, compares the marker with `yes`
-case-sensitively after the join and never dedupes the manager list.
+`enrich_as_written` reproduces the legacy job's literal result, defects included, so
+its reports can be compared during a migration: it keeps (order, marker) pairs as
+distinct marks, compares the marker with `yes` case-sensitively after the join and
+never dedupes the manager list.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def enrich(
 def enrich_as_written(
     orders: DataFrame, bronze_returns: DataFrame, bronze_people: DataFrame
 ) -> DataFrame:
-    """The original job's silver: one copy per distinct `yes`-like marker text of the
+    """The legacy job's silver: one copy per distinct `yes`-like marker text of the
     line's order and per manager row of its region; flagged only for lower-case `yes`."""
     marks = _marks(bronze_returns).distinct()
     people = _people(bronze_people)
@@ -168,7 +169,7 @@ def silver_orders_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_orders_enriched_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Silver exactly as the original job computes it, duplicated lines included."""
+    """Silver exactly as the legacy job computes it, duplicated lines included."""
     return silver_from_feeds(spark, raw_dir, as_written=True)
 
 
