@@ -88,12 +88,12 @@ def money_sql(c: str, scale: int = MONEY_SCALE, where: str | None = None) -> str
     cond = f" AND ({where})" if where else ""
     return (
         f"CASE WHEN count(*) FILTER (WHERE isnan({c}){cond}) > 0 THEN CAST('NaN' AS DOUBLE) "
-        f"ELSE CAST(round(sum(CAST({c} AS DECIMAL(38,6))) FILTER (WHERE NOT isnan({c}){cond}), {scale}) AS DOUBLE) END"
+        f"ELSE CAST(round(sum(TRY_CAST({c} AS DECIMAL(38,6))) FILTER (WHERE NOT isnan({c}){cond}), {scale}) AS DOUBLE) END"
     )
 
 
 def mean_sql(c: str, scale: int = DISCOUNT_SCALE) -> str:
     return (
         f"CASE WHEN count(*) FILTER (WHERE isnan({c})) > 0 THEN CAST('NaN' AS DOUBLE) "
-        f"ELSE CAST(round(sum(CAST({c} AS DECIMAL(38,6))) / count({c}), {scale}) AS DOUBLE) END"
+        f"ELSE CAST(round(sum(TRY_CAST({c} AS DECIMAL(38,6))) / count({c}), {scale}) AS DOUBLE) END"
     )

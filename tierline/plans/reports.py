@@ -350,7 +350,7 @@ SELECT product_id, {money_sql('profit')} AS total_profit, {money_sql('sales')} A
        {mean_sql('discount')} AS average_discount, count(*) AS lines
 FROM silver WHERE product_id IS NOT NULL GROUP BY product_id
 HAVING count(*) FILTER (WHERE isnan(profit)) = 0
-   AND sum(CAST(profit AS DECIMAL(38,6))) < 0
+   AND sum(TRY_CAST(profit AS DECIMAL(38,6))) < 0
 """)
 
 DISCOUNT_BAND_SUMMARY_SQL = with_silver(f"""
