@@ -45,6 +45,10 @@ def test_report_matches_oracle(spark, sf001, query, sql, ordered):
 
 
 ODD_CASES = [
+    (quality.late_arrivals_query, quality.LATE_ARRIVALS_SQL),
+    (quality.export_file_summary_query, quality.EXPORT_FILE_SUMMARY_SQL),
+    (quality.normalize_columns_query, quality.NORMALIZE_COLUMNS_SQL),
+    (quality.reload_quality_comparison_query, quality.RELOAD_QUALITY_COMPARISON_SQL),
     (quality.orders_bad_values, quality.ORDERS_BAD_VALUES_SQL),
     (quality.column_null_profile_query, quality.COLUMN_NULL_PROFILE_SQL),
     (quality.duplicate_order_lines_query, quality.DUPLICATE_ORDER_LINES_SQL),
@@ -99,3 +103,22 @@ def test_profile_has_one_row_per_column(spark, sf001):
     prof = quality.column_null_profile_query(spark, sf001)
     assert prof.count() == 21
     assert prof.where(F.col("column") == "region").collect()[0].bad == 0
+
+
+def test_odd_feeds_through_bronze_and_typed_lines(spark, odd):
+    from tierline.plans import bronze, silver, storage
+
+    assert_matches_sql(bronze.bronze_ingest_orders(spark, odd), bronze.BRONZE_ORDERS_SQL, odd)
+    assert_matches_sql(bronze.bronze_ingest_people(spark, odd), bronze.BRONZE_PEOPLE_SQL, odd)
+    assert_matches_sql(silver.silver_clean_orders(spark, odd), silver.CLEAN_ORDERS_SQL, odd)
+    assert_matches_sql(silver.silver_clean_returns(spark, odd), silver.RETURNED_ORDERS_SQL, odd)
+    assert_matches_sql(storage.csv_roundtrip(spark, odd), storage.CSV_ROUNDTRIP_SQL, odd)
+
+
+def test_odd_manager_conflict_stops_silver_reports(spark, odd):
+    from tierline.operators.joins import DuplicateLookupKey
+
+    with pytest.raises(DuplicateLookupKey):
+        reports.monthly_sales_totals_query(spark, odd)
+    got = {r.region: r.managers for r in quality.manager_conflicts_query(spark, odd).collect()}
+    assert got == {"Pacific": 2}
