@@ -15,6 +15,11 @@ CASES = [
     (reports.loss_making_products_query, reports.LOSS_MAKING_PRODUCTS_SQL, False),
     (reports.discount_band_summary_query, reports.DISCOUNT_BAND_SUMMARY_SQL, False),
     (reports.ship_delay_by_mode_query, reports.SHIP_DELAY_BY_MODE_SQL, False),
+    (
+        reports.discount_profitability_by_category_query,
+        reports.DISCOUNT_PROFITABILITY_BY_CATEGORY_SQL,
+        False,
+    ),
     (reports.sales_by_segment_region_query, reports.SALES_BY_SEGMENT_REGION_SQL, False),
     (reports.customer_sales_totals_query, reports.CUSTOMER_SALES_TOTALS_SQL, False),
     (reports.top_customers_by_sales_query, reports.TOP_CUSTOMERS_BY_SALES_SQL, True),

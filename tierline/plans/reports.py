@@ -122,6 +122,23 @@ def discount_band_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def discount_profitability_by_category(silver: DataFrame) -> DataFrame:
+    """Per category and discount value: lines, loss-making lines, their share and profit.
+
+    Shows where discounting turns a category's lines into losses.
+    """
+    return (
+        silver.groupBy("category", "discount")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("profit") < 0).alias("loss_lines"),
+            rounded_sum("profit").alias("total_profit"),
+        )
+        .withColumn("loss_share", rate(F.col("loss_lines"), F.col("lines")))
+        .select("category", "discount", "lines", "loss_lines", "loss_share", "total_profit")
+    )
+
+
 def ship_delay_by_mode(silver: DataFrame) -> DataFrame:
     """Days from order to shipment per ship mode, over lines with both dates."""
     delay = F.datediff("ship_date", "order_date")
@@ -295,6 +312,7 @@ monthly_sales_totals_query = _on_silver(monthly_sales_totals)
 loss_making_products_query = _on_silver(loss_making_products)
 discount_band_summary_query = _on_silver(discount_band_summary)
 ship_delay_by_mode_query = _on_silver(ship_delay_by_mode)
+discount_profitability_by_category_query = _on_silver(discount_profitability_by_category)
 sales_by_segment_region_query = _on_silver(sales_by_segment_region)
 customer_sales_totals_query = _on_silver(customer_sales_totals)
 product_sales_totals_query = _on_silver(product_sales_totals)
@@ -359,6 +377,13 @@ SELECT discount, count(*) AS lines, {money_sql('sales')} AS total_sales,
 FROM silver GROUP BY discount
 """)
 
+DISCOUNT_PROFITABILITY_BY_CATEGORY_SQL = with_silver(f"""
+SELECT category, discount, count(*) AS lines, count(*) FILTER (WHERE profit < 0) AS loss_lines,
+       round(CAST(count(*) FILTER (WHERE profit < 0) AS DOUBLE) / count(*), 4) AS loss_share,
+       {money_sql('profit')} AS total_profit
+FROM silver GROUP BY category, discount
+""")
+
 SHIP_DELAY_BY_MODE_SQL = with_silver(f"""
 SELECT ship_mode, count(*) AS lines,
        CAST(round(CAST(sum(ship_date - order_date) AS DECIMAL(38,6)) / count(*), 3) AS DOUBLE) AS avg_delay,
