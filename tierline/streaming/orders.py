@@ -14,17 +14,15 @@ commits each batch through its own log, so readers never see a half-written batc
   against stored lookups instead of recomputing them.
 - `start_monthly_sales_stream` aggregates sales per order month and drops lines
   whose order date is older than a watermark (the latest order date of all earlier
-  batches minus an allowed delay). Each batch writes one partial row per month,
+  exports minus an allowed delay). Each batch writes one partial row per month,
   keyed by batch id, so a replayed batch overwrites its own partial; the watermark
   is recomputed from the stored partials, so it survives restarts too.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -116,12 +114,18 @@ def start_monthly_sales_stream(
 ) -> StreamingQuery:
     """Per-batch monthly partials of kept sales, kept lines and dropped late lines.
 
-    The latest order date is carried from one batch to the next on the driver (a
-    single date); after a restart or a replayed batch it is recomputed from the
-    stored partials of the earlier batches.
+    Each export (one file_time) gets its own watermark: the latest order date of
+    all exports before it minus `delay_days`. A micro-batch may hold several
+    exports; within it, the exports are ordered by file_time and each one's
+    watermark also counts the earlier exports of the same batch (a window over one
+    row per export). The latest date is carried from one micro-batch to the next on
+    the driver (a single date); after a restart or a replayed batch it is
+    recomputed from the stored partials of the earlier batches.
     """
     dated = stream.select(
-        to_mdy_date("order_date").alias("order_date"), to_decimal("sales").alias("sales")
+        "file_time",
+        to_mdy_date("order_date").alias("order_date"),
+        to_decimal("sales").alias("sales"),
     ).where(F.col("order_date").isNotNull())
     carried = {"batch_id": None, "latest": None}
 
@@ -130,13 +134,20 @@ def start_monthly_sales_stream(
             latest = carried["latest"]
         else:
             latest = _latest_order_date(spark, partials_path, batch_id)
-        if latest is None:
-            late = F.lit(False)
-        else:
-            late = F.col("order_date") < F.lit(latest - timedelta(days=delay_days))
-        kept_sales = F.when(~late, F.col("sales"))
+        earlier = Window.orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
+        prior = F.max("export_max").over(earlier)
+        if latest is not None:
+            prior = F.greatest(prior, F.lit(latest))
+        exports = (
+            batch.groupBy("file_time")
+            .agg(F.max("order_date").alias("export_max"))
+            .select("file_time", F.date_sub(prior, delay_days).alias("watermark"))
+        )
+        lines = batch.join(F.broadcast(exports), on="file_time")
+        late = F.coalesce(F.col("order_date") < F.col("watermark"), F.lit(False))
+        kept_sales = F.when(~F.col("late"), F.col("sales"))
         partial = (
-            batch.withColumn("late", late)
+            lines.withColumn("late", late)
             .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
             .agg(
                 *partial_sum(kept_sales, "sales"),
@@ -149,7 +160,8 @@ def start_monthly_sales_stream(
         partial.coalesce(1).write.mode("overwrite").parquet(target)
         newest = spark.read.parquet(target).agg(F.max("max_order_date").alias("d")).collect()[0].d
         carried["batch_id"] = batch_id
-        carried["latest"] = max(d for d in (latest, newest) if d is not None) if (latest or newest) else None
+        known = [d for d in (latest, newest) if d is not None]
+        carried["latest"] = max(known) if known else None
 
     writer = dated.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
