@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.session import input_bytes
+
 ORDER_LINES = "order_lines_raw"
 RETURN_MARKS = "return_marks_raw"
 REGION_MANAGERS = "region_managers_raw"
 ORDER_LINES_RELOAD = "order_lines_reload"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Give a scan at least one task per core.
+# Largest input that is spread over all cores; above it, shuffling the whole scan
+# would cost more than the idle cores it fills.
+SPREAD_MAX_BYTES = 1024 * 1024 * 1024
+
+
+def spread_small_scan(df: DataFrame, input_size: int) -> DataFrame:
+    """Give a small scan at least one task per core.
 
     A feed delivered as a few large row groups yields fewer read tasks than the
     session has cores, leaving the conversions after the scan on one or two cores.
-    Such a scan is small by construction (under one file split per core), so it is
-    spread round-robin; a large input already has many splits and is left alone.
+    When the files total at most `SPREAD_MAX_BYTES`, the scan is spread round-robin
+    (a cheap shuffle); larger inputs keep their own splits.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if input_size <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -30,5 +37,8 @@ LINE_FEEDS = {ORDER_LINES, ORDER_LINES_RELOAD}
 
 def read_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Scan one feed; Spark prunes columns and pushes filters into the scan."""
-    df = spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_scan(df) if name in LINE_FEEDS else df
+    path = f"{raw_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if name not in LINE_FEEDS:
+        return df
+    return spread_small_scan(df, input_bytes(spark, [path]))
