@@ -143,20 +143,7 @@ def test_snapshot_scenarios(spark, sf001):
 
 
 def test_snapshot_diff_matches_oracle(spark, sf001):
-    cols = [c for c in SILVER_COLUMNS if c != STAMP]
-    base = silver.SILVER_SQL
-    reload_sql = base.replace("FROM order_lines_raw", "FROM order_lines_reload")
-    sel = ", ".join(cols)
-    sql = f"""
-    WITH a AS (SELECT {sel}, count(*) AS n FROM ({base}) GROUP BY ALL),
-         b AS (SELECT {sel}, count(*) AS n FROM ({reload_sql}) GROUP BY ALL)
-    SELECT {", ".join(f"coalesce(a.{c}, b.{c}) AS {c}" for c in cols)},
-           CASE WHEN coalesce(a.n, 0) > coalesce(b.n, 0) THEN 'only_in_0' ELSE 'only_in_1' END AS side,
-           abs(coalesce(a.n, 0) - coalesce(b.n, 0)) AS copies
-    FROM a FULL JOIN b ON {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in cols)}
-    WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
-    """
-    assert_matches_sql(rollback.snapshot_diff(spark, sf001), sql, sf001)
+    assert_matches_sql(rollback.snapshot_diff(spark, sf001), rollback.SNAPSHOT_DIFF_SQL, sf001)
 
 
 def test_full_refresh_and_reconciliation(spark, sf001):
@@ -201,3 +188,16 @@ def test_refresh_retries_a_transient_failure(spark, sf0001, scratch):
     assert len(calls) == 3
     with pytest.raises(refresh.LayerFailed):
         refresh.run_layer(spark, "bronze", lambda: 1 / 0, refresh.RetryPolicy(retries=1, interval=0.0))
+
+
+def test_refresh_from_csv_exports_matches_parquet_refresh(spark, sf0001, scratch):
+    feeds = os.path.join(scratch, "csv-feeds")
+    for feed in ("order_lines_raw", "return_marks_raw", "region_managers_raw"):
+        write_csv(read_feed(spark, sf0001, feed), os.path.join(feeds, f"{feed}.csv"))
+    stamp = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    from_csv = refresh.refresh(spark, feeds, os.path.join(scratch, "a"), stamp, source_format="csv")
+    from_parquet = refresh.refresh(spark, sf0001, os.path.join(scratch, "b"), stamp)
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
+    a = Warehouse(spark, os.path.join(scratch, "a")).read("gold_regional_performance")
+    b = Warehouse(spark, os.path.join(scratch, "b")).read("gold_regional_performance")
+    assert multiset_equal(a, b, b.columns)

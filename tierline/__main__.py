@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("refresh", help="rebuild bronze, silver and gold from the raw feeds")
     run.add_argument("--raw-dir", required=True)
     run.add_argument("--warehouse", required=True)
+    run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="feed file format")
     hist = sub.add_parser("history", help="list silver's versions, newest first")
     hist.add_argument("--warehouse", required=True)
     back = sub.add_parser("rollback", help="restore a silver version and rebuild the marts")
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session()
     if args.command == "refresh":
         size_shuffles(spark, [args.raw_dir])
-        refresh(spark, args.raw_dir, args.warehouse).show(truncate=False)
+        refresh(spark, args.raw_dir, args.warehouse, source_format=args.format).show(truncate=False)
         reconcile(spark, args.raw_dir, args.warehouse).show(truncate=False)
     elif args.command == "history":
         VersionedTable(spark, f"{args.warehouse}/{SILVER_TABLE}").history().show(truncate=False)

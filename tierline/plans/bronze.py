@@ -65,15 +65,30 @@ def ingest_csv(
     return ingest(read_csv(spark, path), warehouse, table, ingested_at)
 
 
+PARQUET = "parquet"
+CSV = "csv"
+
+
+def read_source(spark: SparkSession, raw_dir: str, feed: str, source_format: str = PARQUET) -> DataFrame:
+    """One raw feed: `<feed>.parquet`, or `<feed>.csv` (a header CSV file or folder of
+    them, every column read as text)."""
+    if source_format == PARQUET:
+        return read_feed(spark, raw_dir, feed)
+    if source_format == CSV:
+        return read_csv(spark, f"{raw_dir.rstrip('/')}/{feed}.csv")
+    raise ValueError(f"source_format must be {PARQUET!r} or {CSV!r}")
+
+
 def ingest_feeds(
     spark: SparkSession,
     raw_dir: str,
     warehouse: Warehouse,
     ingested_at: datetime | None = None,
+    source_format: str = PARQUET,
 ) -> dict[str, DataFrame]:
     """Load all three feeds into their bronze tables, one after another."""
     return {
-        table: ingest(read_feed(spark, raw_dir, feed), warehouse, table, ingested_at)
+        table: ingest(read_source(spark, raw_dir, feed, source_format), warehouse, table, ingested_at)
         for table, feed in BRONZE_SOURCES.items()
     }
 

@@ -112,17 +112,19 @@ def refresh(
     warehouse_root: str,
     ingested_at: datetime | None = None,
     policy: RetryPolicy = RetryPolicy(),
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Rebuild bronze, silver and gold under `warehouse_root` from the raw feeds.
 
-    Returns one row per table written: table_name and row_count.
+    `source_format` is "parquet" (`<feed>.parquet`) or "csv" (`<feed>.csv`, header
+    CSV exports). Returns one row per table written: table_name and row_count.
     """
     warehouse = Warehouse(spark, warehouse_root)
     silver_table = VersionedTable(spark, warehouse.path(SILVER_TABLE))
     counts: dict[str, int] = {}
 
     def bronze() -> None:
-        tables = ingest_feeds(spark, raw_dir, warehouse, ingested_at)
+        tables = ingest_feeds(spark, raw_dir, warehouse, ingested_at, source_format)
         counts.update({name: df.count() for name, df in tables.items()})
 
     def silver() -> None:
