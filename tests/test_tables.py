@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches_sql, duck
 from tierline.operators.multiset import multiset_equal
 from tierline.plans import gold, refresh, rollback, silver, storage
-from tierline.schemas import ORDER_COLUMNS, SILVER_COLUMNS, STAMP
+from tierline.schemas import ORDER_COLUMNS, SILVER_COLUMNS
 from tierline.sources.csv import read_csv, write_csv
 from tierline.sources.feeds import read_feed
 from tierline.sources.snapshots import UnknownVersion, VersionedTable

@@ -31,7 +31,7 @@ from tierline.plans.silver import (
     with_silver,
     write_silver,
 )
-from tierline.schemas import CONVERTED_COLUMNS, ORDER_COLUMNS, ORDER_TYPES, RAW_ORDER_SCHEMA
+from tierline.schemas import CONVERTED_COLUMNS, ORDER_COLUMNS, ORDER_TYPES
 from tierline.session import new_work_dir
 from tierline.sources.feeds import (
     ORDER_LINES,
@@ -484,5 +484,3 @@ SELECT 'order_lines_reload', CAST(ordinal_position AS INTEGER), column_name,
 FROM (SELECT column_name, row_number() OVER () AS ordinal_position
       FROM (DESCRIBE SELECT * FROM order_lines_reload))
 """
-
-RAW_ORDER_COLUMNS = [f.name for f in RAW_ORDER_SCHEMA.fields]
