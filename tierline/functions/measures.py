@@ -23,6 +23,9 @@ DISCOUNT_SCALE = 3
 RATE_SCALE = 4
 
 EXACT = T.DecimalType(38, 6)
+# Quotients are taken at 18 places so that rounding them to 3 or 4 places is a
+# single rounding of the exact value (a 6-place quotient would be rounded twice).
+QUOTIENT = T.DecimalType(38, 18)
 NAN = float("nan")
 
 
@@ -51,9 +54,8 @@ def rounded_sum(c: str | Column, scale: int = MONEY_SCALE) -> Column:
 
 def rounded_mean(c: str | Column, scale: int = DISCOUNT_SCALE) -> Column:
     """Exact mean of the non-NULL values, rounded; NaN if any value is NaN."""
-    return _nan_or(
-        nan_count(c), F.round(F.try_divide(F.sum(exact(c)), F.count(_col(c))), scale)
-    )
+    total = F.sum(exact(c)).cast(QUOTIENT)
+    return _nan_or(nan_count(c), F.round(F.try_divide(total, F.count(_col(c))), scale))
 
 
 def partial_sum(c: str | Column, name: str) -> list[Column]:
@@ -73,9 +75,8 @@ def money(c: Column) -> Column:
 
 def rate(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator rounded to 4 places; NULL when the denominator is 0."""
-    return F.round(
-        F.when(denominator != 0, numerator.cast("double") / denominator), RATE_SCALE
-    )
+    quotient = F.try_divide(numerator.cast(QUOTIENT), denominator)
+    return F.round(F.when(denominator != 0, quotient), RATE_SCALE).cast(T.DoubleType())
 
 
 def is_number(c: Column) -> Column:
