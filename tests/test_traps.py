@@ -139,3 +139,21 @@ def test_conversions_match_plain_rules(spark, rows):
         else:
             assert dec == want, n
         assert date == py_date(d), d
+
+
+def test_ties_round_half_away_from_zero(spark):
+    from tierline.functions.measures import rate, rounded_mean, rounded_sum
+
+    df = spark.createDataFrame(
+        [("a", 0.001, 0.1), ("a", 0.004, 0.147), ("b", -0.002, 0.1), ("b", -0.003, 0.2), ("c", float("nan"), None)],
+        "k string, v double, d double",
+    )
+    got = {
+        r.k: (r.s, r.m)
+        for r in df.groupBy("k").agg(rounded_sum("v").alias("s"), rounded_mean("d").alias("m")).collect()
+    }
+    assert got["a"] == (0.01, 0.124)
+    assert got["b"] == (-0.01, 0.15)
+    assert got["c"][0] != got["c"][0] and got["c"][1] is None
+    one = spark.range(1).select(rate(F.lit(1), F.lit(32)).alias("r"), rate(F.lit(1), F.lit(0)).alias("z")).collect()[0]
+    assert one.r == 0.0313 and one.z is None
