@@ -10,12 +10,12 @@ value still combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions.calendar import month_index, utc_date
-from tierline.functions.convert import convert, fails_conversion
+from tierline.functions.convert import CONVERTERS, convert, fails_conversion
 from tierline.functions.measures import money_sql, rounded_sum
 from tierline.functions.names import normalized_names
 from tierline.operators.joins import lookup_join
@@ -106,23 +106,28 @@ def quarantine_load(
     return warehouse.read(QUARANTINE_TABLE)
 
 
+def _value_fails(column: Column, value: Column) -> Column:
+    """Whether `value` of the business column named by `column` fails its conversion."""
+    verdict = F.lit(False)
+    for c in CONVERTED_COLUMNS:
+        converted = CONVERTERS[ORDER_TYPES[c]](value)
+        verdict = F.when(column == c, value.isNotNull() & converted.isNull()).otherwise(verdict)
+    return verdict
+
+
 def column_null_profile(raw_orders: DataFrame) -> DataFrame:
-    """Per business column: rows, NULLs, blanks, unconvertible values, distinct values."""
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(c).alias("value"),
-                _fails(c).alias("bad"),
-            )
-            for c in ORDER_COLUMNS
-        ]
-    )
+    """Per business column: rows, NULLs, blanks, unconvertible values, distinct values.
+
+    Cells are counted per (column, value) first; each distinct value is then
+    classified once (NULL, blank, convertible or not), not once per row.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ORDER_COLUMNS])
     per_value = (
         raw_orders.select(F.explode(cells).alias("cell"))
-        .select("cell.column", "cell.value", "cell.bad")
+        .select("cell.column", "cell.value")
         .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("bad").alias("bad"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bad", _value_fails(F.col("column"), F.col("value")))
     )
     position = {c: i for i, c in enumerate(ORDER_COLUMNS)}
     order = F.create_map(*[x for c, i in position.items() for x in (F.lit(c), F.lit(i))])
