@@ -80,3 +80,12 @@ def test_shuffles_sized_from_input(spark, sf001):
             spark.conf.unset(INITIAL_PARTITIONS_SETTING)
         else:
             spark.conf.set(INITIAL_PARTITIONS_SETTING, before)
+
+
+def test_silver_exact_without_broadcast(skew_session, sf001):
+    from tests.oracle import assert_matches_sql
+    from tierline.plans import gold, silver
+
+    s = silver.silver_from_feeds(skew_session, sf001)
+    assert_matches_sql(s, silver.SILVER_SQL, sf001)
+    assert_matches_sql(gold.regional_performance(s), gold.REGIONAL_PERFORMANCE_SQL, sf001, ordered=True)
