@@ -17,18 +17,21 @@ ORDER_LINES_RELOAD = "order_lines_reload"
 SPREAD_MAX_BYTES = 1024 * 1024 * 1024
 
 
-def spread_small_scan(df: DataFrame, input_size: int) -> DataFrame:
+def spread_small_scan(df: DataFrame, paths: list[str]) -> DataFrame:
     """Give a small scan at least one task per core.
 
     A feed delivered as a few large row groups yields fewer read tasks than the
     session has cores, leaving the conversions after the scan on one or two cores.
-    When the files total at most `SPREAD_MAX_BYTES`, the scan is spread round-robin
-    (a cheap shuffle); larger inputs keep their own splits.
+    When the files under `paths` total at most `SPREAD_MAX_BYTES`, the scan is
+    spread round-robin (a cheap shuffle); larger inputs keep their own splits. A
+    scan that already has a split per core is returned without sizing its files.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if input_size <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if input_bytes(df.sparkSession, paths) > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 # Feeds whose lines carry the per-row conversion work; lookups are read as they are.
@@ -41,4 +44,4 @@ def read_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(path)
     if name not in LINE_FEEDS:
         return df
-    return spread_small_scan(df, input_bytes(spark, [path]))
+    return spread_small_scan(df, [path])
