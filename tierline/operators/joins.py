@@ -56,17 +56,17 @@ def lookup_join(
     return df.join(side, on=on, how="left")
 
 
+def _distinct_values(value: str):
+    """Distinct values of a group, a NULL counting as one value of its own."""
+    return F.count_distinct(value) + F.max(F.when(F.col(value).isNull(), 1).otherwise(0))
+
+
 def conflicting_keys(lookup: DataFrame, key: str, value: str) -> DataFrame:
     """Keys (non-NULL) that map to two or more different values, a NULL counting as one."""
     return (
         lookup.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(
-            (
-                F.count_distinct(value)
-                + F.max(F.when(F.col(value).isNull(), 1).otherwise(0))
-            ).alias("values")
-        )
+        .agg(_distinct_values(value).alias("values"))
         .where(F.col("values") > 1)
     )
 
@@ -79,7 +79,7 @@ def require_unique_lookup(lookup: DataFrame, key: str, value: str) -> int:
     """
     per_key = lookup.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct(value) + F.max(F.when(F.col(value).isNull(), 1).otherwise(0))).alias("values"),
+        _distinct_values(value).alias("values"),
     )
     summary = per_key.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
