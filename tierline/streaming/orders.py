@@ -16,7 +16,11 @@ commits each batch through its own log, so readers never see a half-written batc
   whose order date is older than a watermark (the latest order date of all earlier
   exports minus an allowed delay). Each batch writes one partial row per month,
   keyed by batch id, so a replayed batch overwrites its own partial; the watermark
-  is recomputed from the stored partials, so it survives restarts too.
+  is recomputed from the stored partials, so it survives restarts too. Spark's own
+  `withWatermark` is not used here: it drops rows at or before the watermark
+  (this job keeps a line dated exactly on it), advances only between micro-batches
+  (this job gives each export its own watermark) and does not say how many rows it
+  dropped per month.
 """
 
 from __future__ import annotations
