@@ -41,6 +41,7 @@ CASES = [
     (quality.lines_without_manager_query, quality.LINES_WITHOUT_MANAGER_SQL, False),
     (quality.normalize_columns_query, quality.NORMALIZE_COLUMNS_SQL, False),
     (quality.reload_quality_comparison_query, quality.RELOAD_QUALITY_COMPARISON_SQL, False),
+    (quality.restated_lines_query, quality.RESTATED_LINES_SQL, False),
 ]
 
 
@@ -50,6 +51,7 @@ def test_report_matches_oracle(spark, sf001, query, sql, ordered):
 
 
 ODD_CASES = [
+    (quality.restated_lines_query, quality.RESTATED_LINES_SQL),
     (quality.late_arrivals_query, quality.LATE_ARRIVALS_SQL),
     (quality.export_file_summary_query, quality.EXPORT_FILE_SUMMARY_SQL),
     (quality.normalize_columns_query, quality.NORMALIZE_COLUMNS_SQL),

@@ -280,6 +280,40 @@ def reload_quality_comparison(export_orders: DataFrame, reload_orders: DataFrame
     return joined.withColumn("worse", worse)
 
 
+LINE_KEY = ["row_id", "order_id"]
+
+
+def restated_lines(export_orders: DataFrame, reload_orders: DataFrame) -> DataFrame:
+    """Lines of a re-export whose key (row_id, order_id) the export holds but whose
+    business values match none of the export's lines with that key.
+
+    Both sides are reduced to distinct business rows first, and the comparison is a
+    null-safe anti join, so copies of a line are never paired with each other.
+    `export_variants` counts the export's distinct versions of the key; when there is
+    exactly one, `changed_columns` names the columns that differ from it (in source
+    order, comma-joined), else it is NULL.
+    """
+    export = export_orders.select(*ORDER_COLUMNS).distinct()
+    reload = reload_orders.select(*ORDER_COLUMNS).distinct()
+    same_row = [reload[c].eqNullSafe(export[c]) for c in ORDER_COLUMNS]
+    changed = reload.join(export, on=same_row, how="left_anti")
+    variants = export.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("export_variants"))
+    keyed = changed.join(variants, on=LINE_KEY, how="inner")
+    single = export.join(variants.where(F.col("export_variants") == 1).select(*LINE_KEY), on=LINE_KEY)
+    base = single.select(*LINE_KEY, *[F.col(c).alias(f"export_{c}") for c in ORDER_COLUMNS if c not in LINE_KEY])
+    compared = keyed.join(base, on=LINE_KEY, how="left")
+    names = [
+        F.when(~F.col(c).eqNullSafe(F.col(f"export_{c}")), F.lit(c))
+        for c in ORDER_COLUMNS
+        if c not in LINE_KEY
+    ]
+    return compared.select(
+        *LINE_KEY,
+        "export_variants",
+        F.when(F.col("export_variants") == 1, F.concat_ws(",", *names)).alias("changed_columns"),
+    )
+
+
 def column_names_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and position: the header and its normalised name (raises on a collision)."""
     rows = []
@@ -355,6 +389,13 @@ def reload_quality_comparison_query(spark: SparkSession, raw_dir: str) -> DataFr
     )
 
 
+def restated_lines_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines the re-export restates with different values, and which columns changed."""
+    return restated_lines(
+        read_feed(spark, raw_dir, ORDER_LINES), read_feed(spark, raw_dir, ORDER_LINES_RELOAD)
+    )
+
+
 def normalize_columns_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Header-to-column-name mapping of the order-line export and its reload."""
     return column_names_report(
@@ -420,6 +461,21 @@ SELECT e."column", e.null_rate AS export_null_rate, e.bad_rate AS export_bad_rat
 FROM e JOIN r USING ("column")
 """
 
+_NON_KEY = [c for c in ORDER_COLUMNS if c not in ("row_id", "order_id")]
+
+RESTATED_LINES_SQL = f"""
+WITH e AS (SELECT DISTINCT {", ".join(ORDER_COLUMNS)} FROM order_lines_raw),
+r AS (SELECT DISTINCT {", ".join(ORDER_COLUMNS)} FROM order_lines_reload),
+v AS (SELECT row_id, order_id, count(*) AS export_variants FROM e GROUP BY row_id, order_id),
+c AS (SELECT * FROM r WHERE NOT EXISTS (
+        SELECT 1 FROM e WHERE {" AND ".join(f"e.{c} IS NOT DISTINCT FROM r.{c}" for c in ORDER_COLUMNS)}))
+SELECT c.row_id, c.order_id, v.export_variants,
+       CASE WHEN v.export_variants = 1 THEN concat_ws(',', {", ".join(f"CASE WHEN e1.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in _NON_KEY)}) END
+         AS changed_columns
+FROM c JOIN v ON c.row_id = v.row_id AND c.order_id = v.order_id
+LEFT JOIN e AS e1 ON v.export_variants = 1 AND e1.row_id = c.row_id AND e1.order_id = c.order_id
+"""
+
 _ALL = ", ".join(ORDER_COLUMNS)
 DUPLICATE_ORDER_LINES_SQL = f"""
 SELECT row_id AS row_id_text, order_id AS order_id_text, count(*) AS copies,
