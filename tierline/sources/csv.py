@@ -56,6 +56,7 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as header CSV files, replacing the folder's contents."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write `df` as header CSV files into `path` (by default a folder that must not
+    exist yet; pass mode="overwrite" to replace an export you own)."""
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

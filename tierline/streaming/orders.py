@@ -25,6 +25,8 @@ commits each batch through its own log, so readers never see a half-written batc
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,12 +76,14 @@ def start_bronze_stream(
 def store_lookups(
     spark: SparkSession, raw_returns: DataFrame, raw_people: DataFrame, lookups_path: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the returned-order set and the checked manager lookup; return their reads."""
-    clean_returns(raw_returns).write.mode("overwrite").parquet(f"{lookups_path}/returned_orders")
-    clean_people(raw_people).write.mode("overwrite").parquet(f"{lookups_path}/managers")
+    """Write the returned-order set and the checked manager lookup into a new folder
+    under `lookups_path`; return their reads."""
+    folder = f"{lookups_path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    clean_returns(raw_returns).write.parquet(f"{folder}/returned_orders")
+    clean_people(raw_people).write.parquet(f"{folder}/managers")
     return (
-        spark.read.parquet(f"{lookups_path}/returned_orders"),
-        spark.read.parquet(f"{lookups_path}/managers"),
+        spark.read.parquet(f"{folder}/returned_orders"),
+        spark.read.parquet(f"{folder}/managers"),
     )
 
 
