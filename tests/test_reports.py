@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck
-from tierline.plans import quality, reports
+from tierline.plans import gold, quality, reports, silver
 
 CASES = [
     (reports.yearly_sales_by_category_query, reports.YEARLY_SALES_BY_CATEGORY_SQL, False),
@@ -51,6 +51,9 @@ def test_report_matches_oracle(spark, sf001, query, sql, ordered):
 
 
 ODD_CASES = [
+    (silver.silver_orders_enriched_as_written, silver.SILVER_AS_WRITTEN_SQL),
+    (gold.gold_sales_by_category_as_written, gold.SALES_BY_CATEGORY_AS_WRITTEN_SQL),
+    (gold.gold_regional_performance_as_written, gold.REGIONAL_PERFORMANCE_AS_WRITTEN_SQL),
     (quality.restated_lines_query, quality.RESTATED_LINES_SQL),
     (quality.late_arrivals_query, quality.LATE_ARRIVALS_SQL),
     (quality.export_file_summary_query, quality.EXPORT_FILE_SUMMARY_SQL),
