@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from tierline.plans import gold, quality, reports, silver
+from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.schemas import ORDER_COLUMNS
 
 REGIONS = ["East", "West", "South", "east", "West ", None]
@@ -74,7 +75,7 @@ def write_feeds(spark, folder, lines, marks):
 def test_core_queries_match_oracle_on_generated_feeds(spark, lines, marks):
     folder = tempfile.mkdtemp(prefix="tierline-feeds-")
     write_feeds(spark, folder, lines, marks)
-    s = silver.silver_from_feeds(spark, folder)
+    s = silver.silver_from_feeds(spark, folder, FIXED_LOAD_STAMP)
     assert s.count() == len(lines)
     assert_matches_sql(s, silver.SILVER_SQL, folder)
     assert_matches_sql(silver.silver_orders_enriched_as_written(spark, folder), silver.SILVER_AS_WRITTEN_SQL, folder)

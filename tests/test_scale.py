@@ -86,6 +86,8 @@ def test_silver_exact_without_broadcast(skew_session, sf001):
     from tests.oracle import assert_matches_sql
     from tierline.plans import gold, silver
 
-    s = silver.silver_from_feeds(skew_session, sf001)
+    from tierline.plans.bronze import FIXED_LOAD_STAMP
+
+    s = silver.silver_from_feeds(skew_session, sf001, FIXED_LOAD_STAMP)
     assert_matches_sql(s, silver.SILVER_SQL, sf001)
     assert_matches_sql(gold.regional_performance(s), gold.REGIONAL_PERFORMANCE_SQL, sf001, ordered=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches_sql, duck
 from tierline.operators.multiset import multiset_equal
 from tierline.plans import gold, refresh, rollback, silver, storage
+from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.schemas import ORDER_COLUMNS, SILVER_COLUMNS
 from tierline.sources.csv import read_csv, write_csv
 from tierline.sources.feeds import read_feed
@@ -126,12 +127,12 @@ def test_snapshot_scenarios(spark, sf001):
     assert [r.version for r in hist] == [2, 1, 0] and hist[0].restored_from == 0
     assert hist[0].written_at >= hist[1].written_at >= hist[2].written_at
 
-    reload_silver = silver.silver_from_feeds(spark, sf001, orders_feed="order_lines_reload")
+    reload_silver = silver.silver_from_feeds(spark, sf001, FIXED_LOAD_STAMP, orders_feed="order_lines_reload")
     v1 = rollback.snapshot_as_of_version(spark, sf001)
     assert v1.columns == SILVER_COLUMNS
     assert multiset_equal(v1, reload_silver, SILVER_COLUMNS)
 
-    export_silver = silver.silver_from_feeds(spark, sf001)
+    export_silver = silver.silver_from_feeds(spark, sf001, FIXED_LOAD_STAMP)
     assert multiset_equal(rollback.snapshot_as_of_timestamp(spark, sf001), export_silver, SILVER_COLUMNS)
     assert multiset_equal(rollback.snapshot_restore(spark, sf001), export_silver, SILVER_COLUMNS)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.calendar import with_calendar_columns
 from tierline.functions.measures import mean_sql, merge_sum, money_sql, partial_sum, rounded_mean, rounded_sum
+from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.plans.silver import CLEAN_ORDERS_SQL, silver_clean_orders, silver_from_feeds, with_silver
 from tierline.session import new_work_dir
 from tierline.sources.tables import Warehouse
@@ -115,7 +116,7 @@ def read_regional_mart(warehouse: Warehouse) -> DataFrame:
 def gold_sales_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Category mart from the feeds, written to its table and read back."""
     warehouse = Warehouse(spark, new_work_dir(spark, "gold"))
-    warehouse.overwrite(sales_by_category(silver_from_feeds(spark, raw_dir)), SALES_BY_CATEGORY)
+    warehouse.overwrite(sales_by_category(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP)), SALES_BY_CATEGORY)
     return read_category_mart(warehouse)
 
 
@@ -123,19 +124,20 @@ def gold_regional_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Regional mart from the feeds, written to its table and read back."""
     warehouse = Warehouse(spark, new_work_dir(spark, "gold"))
     warehouse.overwrite(
-        regional_performance(silver_from_feeds(spark, raw_dir)), REGIONAL_PERFORMANCE
+        regional_performance(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP)), REGIONAL_PERFORMANCE
     )
     return read_regional_mart(warehouse)
 
 
 def gold_sales_by_category_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Category mart over the legacy job's silver, duplicated lines included."""
-    return sales_by_category(silver_from_feeds(spark, raw_dir, as_written=True))
+    return sales_by_category(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP, as_written=True))
 
 
 def gold_regional_performance_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Regional mart as the legacy job computes it: flagged lines as returned orders."""
-    return regional_performance(silver_from_feeds(spark, raw_dir, as_written=True), as_written=True)
+    silver = silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP, as_written=True)
+    return regional_performance(silver, as_written=True)
 
 
 def entry_category_profit(spark: SparkSession, raw_dir: str) -> DataFrame:

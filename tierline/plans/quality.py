@@ -379,7 +379,7 @@ def returns_without_orders_query(spark: SparkSession, raw_dir: str) -> DataFrame
 
 def lines_without_manager_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver lines without a manager, per region value."""
-    return lines_without_manager(silver_from_feeds(spark, raw_dir))
+    return lines_without_manager(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP))
 
 
 def reload_quality_comparison_query(spark: SparkSession, raw_dir: str) -> DataFrame:

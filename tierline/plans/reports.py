@@ -27,6 +27,7 @@ from tierline.functions.measures import (
     rounded_sum,
 )
 from tierline.operators.ranking import top_k
+from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.plans.gold import CATEGORY_MART_SELECT, sales_by_category
 from tierline.plans.silver import silver_from_feeds, with_silver
 
@@ -300,7 +301,7 @@ def approx_distinct_customers_by_region_month(
 
 def _on_silver(report):
     def query(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return report(silver_from_feeds(spark, raw_dir))
+        return report(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP))
 
     query.__name__ = report.__name__
     query.__doc__ = f"{report.__doc__.strip()} Built from the raw feeds."
@@ -329,12 +330,12 @@ approx_distinct_customers_by_region_month_query = _on_silver(
 
 def top_subcategories_by_profit_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten most profitable category pairs of the category mart."""
-    return top_subcategories_by_profit(sales_by_category(silver_from_feeds(spark, raw_dir)))
+    return top_subcategories_by_profit(sales_by_category(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP)))
 
 
 def top_customers_by_sales_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The twenty customers with the highest total sales."""
-    return top_customers_by_sales(customer_sales_totals(silver_from_feeds(spark, raw_dir)))
+    return top_customers_by_sales(customer_sales_totals(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP)))
 
 
 # DuckDB statements stating what each report returns.

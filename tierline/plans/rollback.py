@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators.multiset import multiset_diff, multiset_equal
 from tierline.operators.preview import preview
+from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.plans.gold import read_category_mart, write_marts
 from tierline.plans.silver import SILVER_SQL, SILVER_TABLE, silver_from_feeds, write_silver
 from tierline.schemas import SILVER_COLUMNS, STAMP
@@ -70,17 +71,21 @@ def rollback(table: VersionedTable, to_version: int, preview_rows: int = 5) -> R
     return RollbackResult(new_version, to_version, rows, same, table.history(), sample)
 
 
-def write_export_then_reload(spark: SparkSession, raw_dir: str, table: VersionedTable) -> tuple[int, int]:
+def write_export_then_reload(
+    spark: SparkSession, raw_dir: str, table: VersionedTable, ingested_at: datetime | None = None
+) -> tuple[int, int]:
     """Version from the export, then a version from the faulty re-export."""
-    first = write_silver(table, silver_from_feeds(spark, raw_dir))
-    second = write_silver(table, silver_from_feeds(spark, raw_dir, orders_feed=ORDER_LINES_RELOAD))
+    first = write_silver(table, silver_from_feeds(spark, raw_dir, ingested_at))
+    second = write_silver(
+        table, silver_from_feeds(spark, raw_dir, ingested_at, orders_feed=ORDER_LINES_RELOAD)
+    )
     return first, second
 
 
 def _scenario(spark: SparkSession, raw_dir: str) -> tuple[Warehouse, VersionedTable]:
     warehouse = Warehouse(spark, new_work_dir(spark, "rollback"))
     table = VersionedTable(spark, warehouse.path(SILVER_TABLE))
-    write_export_then_reload(spark, raw_dir, table)
+    write_export_then_reload(spark, raw_dir, table, FIXED_LOAD_STAMP)
     return warehouse, table
 
 

@@ -127,11 +127,14 @@ def build_silver(
 def silver_from_feeds(
     spark: SparkSession,
     raw_dir: str,
-    ingested_at: datetime | None = FIXED_LOAD_STAMP,
+    ingested_at: datetime | None = None,
     orders_feed: str = ORDER_LINES,
     as_written: bool = False,
 ) -> DataFrame:
-    """Silver computed straight from the raw feeds, without storing bronze."""
+    """Silver computed straight from the raw feeds, without storing bronze.
+
+    Lines are stamped with `ingested_at`, or with the current time when it is None.
+    """
     orders = with_stamp(read_feed(spark, raw_dir, orders_feed), ingested_at)
     returns = read_feed(spark, raw_dir, RETURN_MARKS)
     people = read_feed(spark, raw_dir, REGION_MANAGERS)
@@ -164,13 +167,13 @@ def silver_clean_people(spark: SparkSession, raw_dir: str) -> DataFrame:
 def silver_orders_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build silver from the feeds, store it as a new version and return that version."""
     table = VersionedTable(spark, f"{new_work_dir(spark, 'silver')}/{SILVER_TABLE}")
-    version = write_silver(table, silver_from_feeds(spark, raw_dir))
+    version = write_silver(table, silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP))
     return table.read_version(version)
 
 
 def silver_orders_enriched_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver exactly as the legacy job computes it, duplicated lines included."""
-    return silver_from_feeds(spark, raw_dir, as_written=True)
+    return silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP, as_written=True)
 
 
 # DuckDB statements over the raw feeds (registered as views under their names) that

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators.preview import preview, row_count
+from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.plans.silver import silver_from_feeds
 from tierline.schemas import ORDER_COLUMNS
 from tierline.session import new_work_dir
@@ -63,7 +64,7 @@ def table_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def silver_inspect_columns(spark: SparkSession, raw_dir: str, n: int = 20) -> DataFrame:
     """Twenty silver rows of the columns that show the return flag and the manager."""
-    return preview(silver_from_feeds(spark, raw_dir), n, INSPECT_COLUMNS)
+    return preview(silver_from_feeds(spark, raw_dir, FIXED_LOAD_STAMP), n, INSPECT_COLUMNS)
 
 
 _BUSINESS = ", ".join(ORDER_COLUMNS)
