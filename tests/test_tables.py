@@ -202,3 +202,28 @@ def test_refresh_from_csv_exports_matches_parquet_refresh(spark, sf0001, scratch
     a = Warehouse(spark, os.path.join(scratch, "a")).read("gold_regional_performance")
     b = Warehouse(spark, os.path.join(scratch, "b")).read("gold_regional_performance")
     assert multiset_equal(a, b, b.columns)
+
+
+def test_quarantine_load_sends_only_good_lines_to_silver(spark, sf001, scratch):
+    from tierline.plans import quality
+
+    wh = Warehouse(spark, scratch)
+    bad = quality.quarantine_load(spark, sf001, wh)
+    table = VersionedTable(spark, wh.path("silver_orders_enriched"))
+    raw = read_feed(spark, sf001, "order_lines_raw").count()
+    assert table.read().count() + bad.count() == raw
+    assert bad.where("bad_columns = ''").count() == 0
+
+
+def test_strict_silver_write_fails_without_a_version(spark, sf001, scratch):
+    from tierline.plans.bronze import with_stamp
+
+    table = VersionedTable(spark, os.path.join(scratch, "silver"))
+    orders = with_stamp(read_feed(spark, sf001, "order_lines_raw"), FIXED_LOAD_STAMP)
+    strict = silver.build_silver(
+        orders, read_feed(spark, sf001, "return_marks_raw"), read_feed(spark, sf001, "region_managers_raw"),
+        on_error="fail",
+    )
+    with pytest.raises(Exception, match="does not convert"):
+        silver.write_silver(table, strict)
+    assert table.current_version() is None
