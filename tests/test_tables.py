@@ -227,3 +227,16 @@ def test_strict_silver_write_fails_without_a_version(spark, sf001, scratch):
     with pytest.raises(Exception, match="does not convert"):
         silver.write_silver(table, strict)
     assert table.current_version() is None
+
+
+def test_layer_timeout_cancels_running_jobs(spark):
+    import time
+
+    def endless():
+        spark.range(0, 10**12, numPartitions=64).selectExpr("sum(id)").collect()
+
+    start = time.perf_counter()
+    with pytest.raises(refresh.LayerFailed) as failure:
+        refresh.run_layer(spark, "gold", endless, refresh.RetryPolicy(retries=0, interval=0.0, timeout=2.0))
+    assert failure.value.layer == "gold"
+    assert time.perf_counter() - start < 60
