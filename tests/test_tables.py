@@ -240,3 +240,12 @@ def test_layer_timeout_cancels_running_jobs(spark):
         refresh.run_layer(spark, "gold", endless, refresh.RetryPolicy(retries=0, interval=0.0, timeout=2.0))
     assert failure.value.layer == "gold"
     assert time.perf_counter() - start < 60
+
+
+def test_refresh_with_current_time_keeps_one_stamp_per_load(spark, sf0001, scratch):
+    refresh.refresh(spark, sf0001, scratch, policy=refresh.RetryPolicy(retries=0, interval=0.0))
+    wh = Warehouse(spark, scratch)
+    bronze_stamps = wh.read("bronze_orders").select("_ingestion_timestamp").distinct().collect()
+    silver_rows = VersionedTable(spark, wh.path("silver_orders_enriched")).read()
+    silver_stamps = silver_rows.select("_ingestion_timestamp").distinct().collect()
+    assert len(bronze_stamps) == 1 and silver_stamps == bronze_stamps
