@@ -8,6 +8,12 @@ match their targets.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from math import inf, log
+from operator import add, mul
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,62 +22,71 @@ from tierline.llm.graph import saved
 DOMAINS = ("good", "poor", "toxic")
 # White space, commas and full stops separate tokens; each symbol is a token.
 SEPARATOR = r"[\s,.]+|(?=[!#$%&*|])"
-# Labelled documents that the classifier is fitted on, about, and the most tokens that it knows.
-TRAINING_DOCUMENTS, VOCABULARY = 20_000, 4096
-# A token counts as evidence if it is this many times as frequent in one domain as over all.
-LEAST_LIFT = 4.0
-# The log odds of a document's domains stay within this bound either way, which keeps memberships soft.
+# Labelled documents that the classifier is fitted on, about, and the most tokens that it looks for.
+TRAINING_DOCUMENTS, VOCABULARY = 20_000, 60
+# It looks for tokens that this part of a domain's documents hold, and so many times the part of the other documents.
+LEAST_PART, LEAST_LIFT = 0.1, 4.0
+# The log odds of a document's domains stay within this bound, which keeps memberships soft.
 MOST_EVIDENCE = 6.0
-STEPS, TOLERANCE = 40, 1e-3
+STEPS, TOLERANCE = 15, 1e-3
+
 
+@dataclass
+class Classifier:
+    """A Bernoulli naive Bayes model: tokens, and by domain its base score and what each token adds to it."""
 
-def tokens(docs: DataFrame, *columns: str) -> DataFrame:
-    return docs.select(*columns, F.explode_outer(F.split(F.lower("text"), SEPARATOR)).alias("token"))
+    tokens: list[str]
+    base: dict[str, float]
+    added: dict[str, list[float]]
 
 
-def evidence(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """The log lift of each telling token in each domain, at most VOCABULARY rows, and the domains' shares."""
+def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Fits on about TRAINING_DOCUMENTS of the labelled `docs`, drawn by doc_id."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     known = labels.select(F.col("doc_id").cast("long"), domain.alias("domain")).where("domain IS NOT NULL AND doc_id IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.min("domain").alias("domain"))
     part = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
     known = saved(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)))
-    shares = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
-    total = sum(shares.values()) + len(DOMAINS)
+    sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
+    size = {d: sizes.get(d, 0) for d in DOMAINS}
+    every = sum(size.values())
+
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
-    counts = saved(
-        tokens(texts, "domain")
-        .where("token <> ''")
-        .groupBy("token")
-        .agg(*(F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS))
-        .where(" + ".join(DOMAINS) + " >= 5")
+    held = texts.select("domain", F.explode(F.array_distinct(F.split(F.lower("text"), SEPARATOR))).alias("token"))
+    counts = held.where("token <> ''").groupBy("token").agg(*(F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS))
+    total = reduce(add, map(F.col, DOMAINS))
+    gains = []
+    for d in DOMAINS:
+        own, other = F.col(d) / max(1, size[d]), (total - F.col(d) + 1) / (every - size[d] + 1)
+        gains.append(F.when((own >= LEAST_PART) & (own >= other * LEAST_LIFT), own * F.log(own / other)).otherwise(0.0))
+    telling = counts.withColumn("gain", F.greatest(*gains)).where("gain > 0").orderBy(F.desc("gain"), "token").limit(VOCABULARY).collect()
+    chance = {d: [(r[d] + 0.5) / (size[d] + 1) for r in telling] for d in DOMAINS}
+    return Classifier(
+        [r["token"] for r in telling],
+        {d: log((size[d] + 1) / (every + 3)) + sum(log(1 - min(p, 0.999)) for p in chance[d]) for d in DOMAINS},
+        {d: [log(p / (1 - min(p, 0.999))) for p in chance[d]] for d in DOMAINS},
     )
-    sums = counts.agg(*(F.coalesce(F.sum(d), F.lit(0)).alias(d) for d in DOMAINS)).first()
-    every = sum(sums)
-    overall = sum((F.col(d) for d in DOMAINS), F.lit(1.0)) / (every + 1)
-    lifts = [F.log((F.col(d) + overall) / (sums[d] + 1) / overall).alias(d) for d in DOMAINS]
-    lifted = counts.select("token", *lifts, sum((F.col(d) for d in DOMAINS), F.lit(0)).alias("n"))
-    telling = lifted.where(F.greatest(*DOMAINS) >= F.log(F.lit(LEAST_LIFT)))
-    most = (F.greatest(*DOMAINS) * F.col("n")).desc()
-    return telling.orderBy(most, "token").limit(VOCABULARY).drop("n"), {d: (shares.get(d, 0) + 1) / total for d in DOMAINS}
 
 
-def memberships(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def memberships(docs: DataFrame, model: Classifier) -> DataFrame:
     """doc_id, n_tokens and a probability for each domain, for each distinct doc_id."""
-    lifts, shares = evidence(docs, labels)
-    from math import log
-
-    sums = (
-        tokens(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-        .join(F.broadcast(saved(lifts)), "token", "left")
-        .groupBy("doc_id")
-        .agg(F.count_if(F.col("token") != "").alias("n_tokens"), *(F.coalesce(F.sum(d), F.lit(0.0)).alias(d) for d in DOMAINS))
-    )
-    most = F.greatest(*DOMAINS)
-    odds = {d: F.exp(F.greatest(F.col(d) - most, F.lit(-MOST_EVIDENCE)) + log(shares[d])) for d in DOMAINS}
-    return sums.select("doc_id", "n_tokens", *(odds[d].alias(d) for d in DOMAINS)).select(
-        "doc_id", "n_tokens", *((F.col(d) / sum((F.col(e) for e in DOMAINS), F.lit(0.0))).alias(d) for d in DOMAINS)
-    )
+    words = docs.select(F.col("doc_id").cast("long"), F.explode_outer(F.split(F.lower("text"), SEPARATOR)).alias("token"))
+    bits = F.lit(0)
+    if model.tokens:
+        listed = F.array(*map(F.lit, model.tokens))
+        table = docs.sparkSession.range(1).select(F.posexplode(listed).alias("at", "known"))
+        table = table.select("known", F.expr("shiftleft(1L, at)").alias("bit"))
+        words, bits = words.join(F.broadcast(table), F.col("token") == F.col("known"), "left"), F.col("bit")
+    found = words.groupBy("doc_id").agg(F.count_if(F.col("token") != "").alias("n_tokens"), F.coalesce(F.bit_or(bits.cast("long")), F.lit(0)).alias("bits"))
+
+    def score(d: str) -> Column:
+        each = [F.getbit("bits", F.lit(i)) * F.lit(value) for i, value in enumerate(model.added[d])]
+        return reduce(add, each, F.lit(model.base[d])).alias(d)
+
+    scored = found.select("doc_id", "n_tokens", *map(score, DOMAINS))
+    odds = [F.exp(F.greatest(F.col(d) - F.greatest(*DOMAINS), F.lit(-MOST_EVIDENCE))).alias(d) for d in DOMAINS]
+    scored = scored.select("doc_id", "n_tokens", *odds)
+    return scored.select("doc_id", "n_tokens", *((F.col(d) / reduce(add, map(F.col, DOMAINS))).alias(d) for d in DOMAINS))
 
 
 def rate(steps: list[dict[str, float]]) -> Column:
@@ -93,20 +108,30 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     texts have no tokens and get the rate of their domains' shares. Without labels,
     all documents are alike, and targets can't be told apart.
 
-    Each step reads the stored memberships once and brings back one sum per domain.
+    Each step reads the stored memberships once and brings back a few sums. The gradient is
+    scaled by how the domains' tokens overlap in documents whose rate isn't 0.
     """
-    members = saved(memberships(docs, labels))
-    present = members.agg(*(F.coalesce(F.sum(F.col("n_tokens") * F.col(d)), F.lit(0.0)).alias(d) for d in DOMAINS)).first()
-    total, whole = sum(present) * growth, sum(targets.values())
+    members = saved(memberships(docs, fit_classifier(docs, labels)))
     steps: list[dict[str, float]] = []
+    left = inf
     for _ in range(STEPS):
-        now = members.select("n_tokens", *DOMAINS, rate(steps).alias("rate")).agg(
-            *(F.coalesce(F.sum(F.col("n_tokens") * F.col(d) * F.col("rate")), F.lit(0.0)).alias(d) for d in DOMAINS)
+        rated = members.select("n_tokens", *DOMAINS, rate(steps).alias("rate"))
+        weight = lambda *of: reduce(mul, map(F.col, of), F.col("n_tokens").cast("double"))
+        free = F.when(F.col("rate") > 0, 1.0).otherwise(0.0)
+        sums = rated.agg(
+            F.sum(weight()),
+            *(F.sum(weight(d, "rate")) for d in DOMAINS),
+            *(F.sum(weight(d, e) * free) for d in DOMAINS for e in DOMAINS),
         ).first()
-        off = {d: now[d] - total * targets.get(d, 0.0) / whole for d in DOMAINS}
-        if max(map(abs, off.values())) <= TOLERANCE * total:
+        if not sums[0]:
+            break
+        total, size = sums[0] * growth, len(DOMAINS)
+        off = np.array(sums[1 : size + 1]) - [total * targets.get(d, 0.0) / sum(targets.values()) for d in DOMAINS]
+        left, before = float(abs(off).max()), left
+        if left <= TOLERANCE * total or left > 0.9 * before:
             break
-        steps.append({d: off[d] / max(present[d], 1.0) for d in DOMAINS})
+        scale = np.array(sums[size + 1 :]).reshape(size, size) + np.eye(size) * 1e-4 * total
+        steps.append(dict(zip(DOMAINS, map(float, np.linalg.solve(scale, off)), strict=True)))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     return members.withColumn("rate", rate(steps)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.llm import mixing, near_duplicates, packing, quality, secrets, sharding
+from tierline.llm import mixing, near_duplicates, neighbours, packing, quality, scoring, secrets, sharding
 
 # Shares of all tokens by domain, and how far repetition may take their total.
-TARGET_SHARES = {"good": 0.98, "poor": 0.01, "toxic": 0.01}
+TARGET_SHARES = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
 TARGET_GROWTH = 1.1
 
 
@@ -44,3 +44,13 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document, by shingles of four words."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicates of each embedding."""
+    return neighbours.near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under models of the others."""
+    return scoring.score_documents(read(spark, folder, "documents"))
