@@ -1,12 +1,12 @@
-"""Behaviour that matters at scale: skew splitting, broadcast bounds, shuffle sizing."""
+"""Behaviour that matters at scale: skew splitting and the shared folder."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.operators.joins import flag_matches, lookup_join
-from tierline.session import INITIAL_PARTITIONS_SETTING, shared_root, size_shuffles
+from tierline.operators.joins import flag_matches
+from tierline.session import shared_root
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,36 +52,11 @@ def test_hot_order_key_is_split_and_results_stay_whole(skew_session):
     assert "SortMergeJoin" in plan and "skew" in plan.lower()
 
 
-def test_lookup_broadcast_only_within_bound(spark):
-    df = spark.range(100).select(F.col("id").cast("string").alias("k"))
-    lookup = spark.createDataFrame([("1", "a"), ("2", "b")], "k string, v string")
-    small = lookup_join(df, lookup, "k")._jdf.queryExecution().optimizedPlan().toString()
-    large = lookup_join(df, lookup, "k", broadcast_row_limit=1)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in small.lower()
-    assert "broadcast" not in large.lower()
-
-
 def test_shared_root_comes_from_the_session(spark):
     root = shared_root(spark)
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def test_shuffles_sized_from_input(spark, sf001):
-    before = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
-    if before is not None:
-        spark.conf.unset(INITIAL_PARTITIONS_SETTING)
-    try:
-        n = size_shuffles(spark, [f"{sf001}/order_lines_raw.parquet"])
-        assert n == spark.sparkContext.defaultParallelism
-        assert spark.conf.get(INITIAL_PARTITIONS_SETTING) == str(n)
-        assert size_shuffles(spark, ["/nonexistent"]) == n
-    finally:
-        if before is None:
-            spark.conf.unset(INITIAL_PARTITIONS_SETTING)
-        else:
-            spark.conf.set(INITIAL_PARTITIONS_SETTING, before)
-
-
 def test_silver_exact_without_broadcast(skew_session, sf001):
     from tests.oracle import assert_matches_sql
     from tierline.plans import gold, silver

@@ -34,7 +34,7 @@ def test_csv_edge_values(spark, scratch):
     df = spark.createDataFrame(rows, "name string, postal string, region string, cat string")
     path = os.path.join(scratch, "csv")
     write_csv(df, path)
-    back = read_csv(spark, path)
+    back = read_csv(spark, path, multi_line=True)
     assert back.schema == df.schema
     got = sorted((tuple(r) for r in back.collect()), key=str)
     want = sorted(rows, key=str)
@@ -229,17 +229,46 @@ def test_strict_silver_write_fails_without_a_version(spark, sf001, scratch):
     assert table.current_version() is None
 
 
-def test_layer_timeout_cancels_running_jobs(spark):
+@pytest.mark.parametrize("jobs", [1, 1000])
+def test_layer_is_stopped_at_its_time_limit_and_not_retried(spark, jobs):
+    """One long job, and many short ones: neither can fail by itself."""
     import time
 
+    attempts = []
+
     def endless():
-        spark.range(0, 10**12, numPartitions=64).selectExpr("sum(id)").collect()
+        attempts.append(1)
+        for _ in range(jobs):
+            spark.range(0, 10**12 // jobs**2, numPartitions=64).where("hash(id) = id").count()
+            time.sleep(0.2)
 
     start = time.perf_counter()
     with pytest.raises(refresh.LayerFailed) as failure:
-        refresh.run_layer(spark, "gold", endless, refresh.RetryPolicy(retries=0, interval=0.0, timeout=2.0))
-    assert failure.value.layer == "gold"
-    assert time.perf_counter() - start < 60
+        refresh.run_layer(spark, "gold", endless, refresh.RetryPolicy(retries=3, interval=0.0, timeout=3.0))
+    assert failure.value.layer == "gold" and isinstance(failure.value.cause, TimeoutError)
+    assert time.perf_counter() - start < 30 and len(attempts) == 1
+
+
+def test_failed_overwrite_keeps_the_table(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    warehouse.overwrite(spark.range(5), "t")
+    with pytest.raises(Exception, match="made up"):
+        warehouse.overwrite(spark.range(9).selectExpr("if(id = 8, raise_error('made up'), id) AS id"), "t")
+    assert warehouse.read("t").count() == 5
+    warehouse.overwrite(spark.range(7), "t")
+    assert warehouse.read("t").count() == 7
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "csv")
+    write_csv(spark.range(200_000).coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        back = read_csv(spark, path)
+        assert back.rdd.getNumPartitions() > 3 and back.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_refresh_with_current_time_keeps_one_stamp_per_load(spark, sf0001, scratch):

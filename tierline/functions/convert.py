@@ -20,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Accepted text shapes, as regular expressions (Java syntax, anchored).
-WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-MDY_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Accepted text shapes, as regular expressions (Java syntax; \z is the end of the text, even after a line break).
+WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+MDY_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 NAN_TEXT = "NaN"
 
 

@@ -6,9 +6,8 @@ execution broadcasts it when its measured size is small and otherwise runs a
 sort-merge join, splitting skewed partitions (such as the one that receives every
 NULL key) into several tasks.
 
-`lookup_join` attaches attributes from a small lookup that is unique on its key.
-It is broadcast only after its row count has been checked against a bound;
-beyond the bound it falls back to a plain join.
+`lookup_join` attaches attributes from a lookup that is unique on its key. It gives no
+hint either, since Spark measures the lookup's bytes itself.
 """
 
 from __future__ import annotations
@@ -16,10 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is broadcast; a region-to-manager lookup has a
-# handful, so anything near this bound is not the lookup it claims to be.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 class DuplicateLookupKey(ValueError):
     """A lookup holds more than one row for a key, which would multiply lines."""
@@ -39,21 +34,9 @@ def flag_matches(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFram
     )
 
 
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str,
-    lookup_rows: int | None = None,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Left join `lookup` on `on`, broadcasting it when its row count is within bounds.
-
-    Pass `lookup_rows` when the caller already counted the lookup.
-    """
-    if lookup_rows is None:
-        lookup_rows = lookup.count()
-    side = F.broadcast(lookup) if lookup_rows <= broadcast_row_limit else lookup
-    return df.join(side, on=on, how="left")
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """Left join `lookup` on `on`."""
+    return df.join(lookup, on=on, how="left")
 
 
 def _distinct_values(value: str):
@@ -71,22 +54,9 @@ def conflicting_keys(lookup: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def require_unique_lookup(lookup: DataFrame, key: str, value: str) -> int:
-    """Raise when a key of `lookup` has more than one value; else return its row count.
-
-    One aggregation answers both questions; the offending keys are only fetched
-    when there are any.
-    """
-    per_key = lookup.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        _distinct_values(value).alias("values"),
-    )
-    summary = per_key.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.count_if(F.col(key).isNotNull() & (F.col("values") > 1)).alias("conflicts"),
-    ).collect()[0]
-    if summary.conflicts:
-        sample = conflicting_keys(lookup, key, value).limit(5).collect()
+def require_unique_lookup(lookup: DataFrame, key: str, value: str) -> None:
+    """Raise when a key of `lookup` has more than one value."""
+    sample = conflicting_keys(lookup, key, value).limit(5).collect()
+    if sample:
         keys = ", ".join(repr(r[key]) for r in sample)
         raise DuplicateLookupKey(f"{key} values with more than one {value}: {keys}")
-    return summary.rows

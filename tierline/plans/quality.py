@@ -269,15 +269,16 @@ def reload_quality_comparison(export_orders: DataFrame, reload_orders: DataFrame
     def rates(df: DataFrame, prefix: str) -> DataFrame:
         return column_null_profile(df).select(
             "column",
-            F.round(F.try_divide(F.col("nulls"), F.col("rows")), 4).alias(f"{prefix}_null_rate"),
-            F.round(F.try_divide(F.col("bad"), F.col("rows")), 4).alias(f"{prefix}_bad_rate"),
+            F.try_divide(F.col("nulls"), F.col("rows")).alias(f"{prefix}_null_rate"),
+            F.try_divide(F.col("bad"), F.col("rows")).alias(f"{prefix}_bad_rate"),
         )
 
     joined = rates(export_orders, "export").join(rates(reload_orders, "reload"), on="column")
     worse = (F.col("reload_null_rate") > F.col("export_null_rate")) | (
         F.col("reload_bad_rate") > F.col("export_bad_rate")
     )
-    return joined.withColumn("worse", worse)
+    names = [f"{side}_{kind}_rate" for side in ("export", "reload") for kind in ("null", "bad")]
+    return joined.select("column", *(F.round(name, 4).alias(name) for name in names), worse.alias("worse"))
 
 
 LINE_KEY = ["row_id", "order_id"]
@@ -446,8 +447,8 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 
 _RATES = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", "
-    f"round(count(*) FILTER (WHERE {c} IS NULL) / count(*), 4) AS null_rate, "
-    f"round(count(*) FILTER (WHERE {_bad_sql(c) if c in CONVERTED_COLUMNS else 'false'}) / count(*), 4) AS bad_rate "
+    f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_rate, "
+    f"count(*) FILTER (WHERE {_bad_sql(c) if c in CONVERTED_COLUMNS else 'false'}) / count(*) AS bad_rate "
     f"FROM {{table}}"
     for c in ORDER_COLUMNS
 )
@@ -455,8 +456,8 @@ _RATES = "\nUNION ALL\n".join(
 RELOAD_QUALITY_COMPARISON_SQL = f"""
 WITH e AS ({_RATES.replace("{table}", "order_lines_raw")}),
      r AS ({_RATES.replace("{table}", "order_lines_reload")})
-SELECT e."column", e.null_rate AS export_null_rate, e.bad_rate AS export_bad_rate,
-       r.null_rate AS reload_null_rate, r.bad_rate AS reload_bad_rate,
+SELECT e."column", round(e.null_rate, 4) AS export_null_rate, round(e.bad_rate, 4) AS export_bad_rate,
+       round(r.null_rate, 4) AS reload_null_rate, round(r.bad_rate, 4) AS reload_bad_rate,
        r.null_rate > e.null_rate OR r.bad_rate > e.bad_rate AS worse
 FROM e JOIN r USING ("column")
 """

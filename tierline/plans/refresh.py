@@ -64,7 +64,7 @@ TABLE_ORDER = [
 @dataclass(frozen=True)
 class RetryPolicy:
     """How each layer is retried: up to `retries` more attempts, `interval` seconds
-    apart, and cancelled after `timeout` seconds."""
+    apart, all within `timeout` seconds."""
 
     retries: int = 3
     interval: float = 30.0
@@ -81,29 +81,45 @@ class LayerFailed(RuntimeError):
 
 
 def run_layer(spark: SparkSession, layer: str, work: Callable[[], None], policy: RetryPolicy) -> None:
-    """Run `work`, retrying per `policy`; Spark jobs still running at the timeout are
-    cancelled."""
+    """Run `work`, retrying per `policy`.
+
+    One time limit covers all attempts and the waits between them. From then on, every
+    Spark job of the layer is cancelled as it starts, and the layer has failed.
+    """
     sc = spark.sparkContext
+    group, ended = f"refresh-{layer}-{uuid.uuid4().hex[:8]}", threading.Event()
+    deadline = time.monotonic() + policy.timeout
+    late = TimeoutError(f"not done within {policy.timeout:g} seconds")
+
+    def stop_when_late() -> None:
+        wait = policy.timeout
+        while not ended.wait(wait):
+            sc.cancelJobGroup(group)
+            wait = 0.2
+
+    threading.Thread(target=stop_when_late, daemon=True).start()
+    sc.setJobGroup(group, f"refresh layer {layer}", interruptOnCancel=True)
     attempt = 0
-    while True:
-        group = f"refresh-{layer}-{uuid.uuid4().hex[:8]}"
-        sc.setJobGroup(group, f"refresh layer {layer}", interruptOnCancel=True)
-        timer = threading.Timer(policy.timeout, sc.cancelJobGroup, args=(group,))
-        timer.start()
-        try:
-            work()
-            return
-        except PERMANENT_ERRORS as error:
-            raise LayerFailed(layer, error) from error
-        except Exception as error:
-            attempt += 1
-            if attempt > policy.retries:
+    try:
+        while True:
+            try:
+                work()
+                if time.monotonic() >= deadline:
+                    raise late
+                return
+            except PERMANENT_ERRORS as error:
                 raise LayerFailed(layer, error) from error
-            log.warning("layer %s attempt %d failed: %s; retrying", layer, attempt, error)
-            time.sleep(policy.interval)
-        finally:
-            timer.cancel()
-            sc.setLocalProperty("spark.jobGroup.id", None)
+            except Exception as error:
+                attempt += 1
+                if time.monotonic() + policy.interval >= deadline:
+                    raise LayerFailed(layer, late) from error
+                if attempt > policy.retries:
+                    raise LayerFailed(layer, error) from error
+                log.warning("layer %s attempt %d failed: %s; retrying", layer, attempt, error)
+                time.sleep(policy.interval)
+    finally:
+        ended.set()
+        sc.setLocalProperty("spark.jobGroup.id", None)
 
 
 def refresh(
@@ -179,7 +195,7 @@ def reconcile(spark: SparkSession, raw_dir: str, warehouse_root: str) -> DataFra
     def total(source: str):
         mine = F.col("source") == source
         return (
-            F.sum(F.when(mine, exact("value"))),
+            F.try_sum(F.when(mine, exact("value"))),
             F.count_if(mine & F.isnan("value")) > 0,
             F.count_if(mine),
         )

@@ -42,10 +42,7 @@ def _per_order(df: DataFrame, keys: list[str], flagged_sales: bool = False) -> D
     ]
     if flagged_sales:
         flagged = F.when(F.col("is_returned"), F.col("sales"))
-        aggs += [
-            F.sum(exact(flagged)).alias("returned_sales_sum"),
-            F.count_if(F.isnan(flagged)).alias("returned_sales_nans"),
-        ]
+        aggs += partial_sum(flagged, "returned_sales")
     return df.groupBy(*keys, "order_id").agg(*aggs)
 
 
@@ -105,7 +102,7 @@ def loss_making_products(silver: DataFrame) -> DataFrame:
             rounded_sum("sales").alias("total_sales"),
             rounded_mean("discount").alias("average_discount"),
             F.count(F.lit(1)).alias("lines"),
-            F.sum(exact("profit")).alias("exact_profit"),
+            F.coalesce(F.try_sum(exact("profit")).cast("double"), F.sum("profit")).alias("exact_profit"),
             F.count_if(F.isnan("profit")).alias("profit_nans"),
         )
         .where((F.col("profit_nans") == 0) & (F.col("exact_profit") < 0))

@@ -74,27 +74,20 @@ def _people(bronze_people: DataFrame) -> DataFrame:
     )
 
 
-def checked_people(bronze_people: DataFrame) -> tuple[DataFrame, int]:
-    """The manager lookup and its row count, after checking one manager per region."""
-    lookup = _people(bronze_people).distinct()
-    rows = require_unique_lookup(lookup, "region", "regional_manager")
-    return lookup, rows
-
-
 def clean_people(bronze_people: DataFrame) -> DataFrame:
     """One (regional_manager, region) row per assignment, exact repeats removed.
 
     Raises `DuplicateLookupKey` when a region still has two different managers.
     """
-    return checked_people(bronze_people)[0]
+    lookup = _people(bronze_people).distinct()
+    require_unique_lookup(lookup, "region", "regional_manager")
+    return lookup
 
 
-def enrich(
-    orders: DataFrame, returns: DataFrame, people: DataFrame, people_rows: int | None = None
-) -> DataFrame:
+def enrich(orders: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
     """Flag returned lines and attach managers; as many rows as `orders`."""
     flagged = flag_matches(orders, returns, on="order_id", flag="is_returned")
-    return lookup_join(flagged, people, on="region", lookup_rows=people_rows).select(*SILVER_COLUMNS)
+    return lookup_join(flagged, people, on="region").select(*SILVER_COLUMNS)
 
 
 def enrich_as_written(
@@ -118,10 +111,8 @@ def build_silver(
     on_error: str = LENIENT,
 ) -> DataFrame:
     """Silver from the three bronze tables (checks the manager lookup first)."""
-    people, people_rows = checked_people(bronze_people)
-    return enrich(
-        clean_orders(bronze_orders, on_error), clean_returns(bronze_returns), people, people_rows
-    )
+    people = clean_people(bronze_people)
+    return enrich(clean_orders(bronze_orders, on_error), clean_returns(bronze_returns), people)
 
 
 def silver_from_feeds(

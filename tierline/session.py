@@ -60,37 +60,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tierline/{label}-{uuid.uuid4().hex[:12]}"
-
-
-# Compressed input bytes per initial shuffle partition; adaptive execution then
-# merges small partitions, so erring high costs little and erring low spills.
-INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
-INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-
-
-def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size of the files under `paths`, from the file system's summaries."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(conf)
-        if fs.exists(hadoop_path):
-            total += fs.getContentSummary(hadoop_path).getLength()
-    return total
-
-
-def size_shuffles(spark: SparkSession, paths: list[str]) -> int:
-    """Start shuffles with one partition per 128 MB of input, unless already set.
-
-    A 100 TB input starts with about 800,000 partitions, which adaptive execution
-    coalesces to the sizes it measures; a small input keeps one per core.
-    """
-    current = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
-    if current:
-        return int(current)
-    wanted = -(-input_bytes(spark, paths) // INPUT_BYTES_PER_SHUFFLE_PARTITION)
-    partitions = max(spark.sparkContext.defaultParallelism, wanted)
-    spark.conf.set(INITIAL_PARTITIONS_SETTING, str(partitions))
-    return partitions

@@ -4,9 +4,9 @@ Writing quotes any field that holds a comma, a quote or a line break and doubles
 inner quotes; it keeps leading and trailing spaces (Spark's CSV writer trims them
 unless told otherwise). Reading uses the same quote and escape character, so a
 product name such as `Box 5" x 8", red` stays one field and the measures after it
-do not shift. Multi-line parsing is on because a quoted field may hold a line break;
-it makes each file one read task, so exports should arrive as many files rather
-than one huge one.
+do not shift. Large files are read by several tasks, which takes each line break as the
+end of a row. Where quoted fields hold line breaks, pass `multi_line=True`: each file is
+then one task.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ READ_OPTIONS = {
     "header": "true",
     "quote": QUOTE,
     "escape": QUOTE,
-    "multiLine": "true",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
 }
@@ -41,6 +40,7 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     infer_types: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read header CSV files.
 
@@ -48,7 +48,7 @@ def read_csv(
     copies a feed 1:1 (inference would, for example, turn postal code 05408 into
     5408). `infer_types=True` samples the files in an extra pass and picks types.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_types:

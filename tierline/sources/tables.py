@@ -4,6 +4,10 @@ A table is addressed by name inside a warehouse folder, so jobs never depend on
 session catalog and a new session finds every table again. Writes replace a table's
 rows (a rerun never accumulates rows); a merge-schema write also keeps the union of
 old and new columns.
+
+Each write goes to a folder of its own under the table's, and readers take the last one
+that was completed. A write that fails leaves the table as it was. Earlier
+loads stay in storage until its own rules for old files remove them.
 """
 
 from __future__ import annotations
@@ -14,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+LOAD_PREFIX = "load-"
+
+
 class SchemaConflict(ValueError):
     """A column exists on both sides of a merge with different types."""
 
@@ -65,15 +72,31 @@ class Warehouse:
         except AnalysisException:
             return None
 
+    def _loads(self, name: str) -> dict[int, str]:
+        """The folders of all writes of a table by number, with the marker of completed ones or an empty text."""
+        sc = self.spark.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        found = {}
+        for status in fs.listStatus(folder) if fs.exists(folder) else []:
+            label = status.getPath().getName()
+            if label.startswith(LOAD_PREFIX):
+                done = fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found[int(label.removeprefix(LOAD_PREFIX))] = label if done else ""
+        return found
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The rows of the last completed write."""
+        done = [label for _, label in sorted(self._loads(name).items()) if label]
+        return self.spark.read.parquet(f"{self.path(name)}/{done[-1]}" if done else self.path(name))
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace all rows of table `name` with `df`."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        number = max(self._loads(name), default=-1) + 1
+        df.write.parquet(f"{self.path(name)}/{LOAD_PREFIX}{number:06d}")
 
     def overwrite_merging_schema(self, df: DataFrame, name: str) -> None:
         """Replace the rows, keeping the old columns and adding the new ones.
