@@ -57,9 +57,9 @@ def high_entropy(text: str) -> Iterator[tuple[int, int]]:
     classes: dict[str | None, int] = {}
     total, start, end = 0.0, -1, -1  # total: sum of count * log2(count) over the characters of the window
     for i, char in enumerate(text):
-        for one, step in ((char, 1), (text[i - WINDOW], -1)) if i >= WINDOW else ((char, 1),):
+        for one, step in ((text[i - WINDOW], -1), (char, 1)) if i >= WINDOW else ((char, 1),):
             count = counts.get(one, 0)
-            total += bits[count + step] - bits[count] if count + step <= WINDOW else 0.0
+            total += bits[count + step] - bits[count]
             counts[one] = count + step
             kind = character_class(one)
             classes[kind] = classes.get(kind, 0) + step
