@@ -7,9 +7,12 @@ import glob
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from tierline.plans.bronze import BRONZE_ORDERS, ingest
 from tierline.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA
+from tierline.sources.tables import Warehouse
 from tierline.streaming.orders import (
     monthly_sales_result,
     order_line_stream,
@@ -32,37 +35,56 @@ def land(spark, landing, seq, file_time, lines):
         os.utime(path, (stamp, stamp))
 
 
-def test_watermark_keeps_the_boundary_day_and_counts_drops(spark, scratch):
+def monthly_sales(spark, landing, scratch, files_per_batch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
+    stream = order_line_stream(spark, landing, files_per_batch)
+    start_monthly_sales_stream(stream, warehouse, os.path.join(scratch, "ckpt")).awaitTermination()
+    return {(r.order_year, r.order_month): tuple(r)[2:] for r in monthly_sales_result(warehouse, 30).collect()}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_watermark_keeps_the_boundary_day_and_counts_drops(spark, scratch, files_per_batch):
     landing = os.path.join(scratch, "landing")
     t = dt.datetime(2021, 4, 1, 3, 0, tzinfo=dt.timezone.utc)
     land(spark, landing, 1, t, [("3/31/2021", "10.00"), ("2/15/2021", "1.00")])
     land(spark, landing, 2, t + dt.timedelta(days=30), [("3/1/2021", "5.00"), ("2/28/2021", "7.00"), ("bad", "1")])
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    start_monthly_sales_stream(spark, order_line_stream(spark, landing, 1), out, ckpt, delay_days=30).awaitTermination()
-    got = {(r.order_year, r.order_month): tuple(r)[2:] for r in monthly_sales_result(spark, out).collect()}
+    got = monthly_sales(spark, landing, scratch, files_per_batch)
     assert got == {(2021, 3): (15.0, 2, 0), (2021, 2): (1.0, 1, 1)}
 
 
-def test_watermark_is_per_export_inside_one_micro_batch(spark, scratch):
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_files_of_one_export_do_not_make_each_other_late(spark, scratch, files_per_batch):
     landing = os.path.join(scratch, "landing")
     t = dt.datetime(2021, 4, 1, 3, 0, tzinfo=dt.timezone.utc)
-    land(spark, landing, 1, t, [("3/31/2021", "10.00"), ("2/15/2021", "1.00")])
-    land(spark, landing, 2, t + dt.timedelta(days=30), [("3/1/2021", "5.00"), ("2/28/2021", "7.00")])
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    start_monthly_sales_stream(spark, order_line_stream(spark, landing, 10), out, ckpt, delay_days=30).awaitTermination()
-    got = {(r.order_year, r.order_month): tuple(r)[2:] for r in monthly_sales_result(spark, out).collect()}
-    assert got == {(2021, 3): (15.0, 2, 0), (2021, 2): (1.0, 1, 1)}
+    land(spark, landing, 1, t, [("3/31/2021", "10.00")])
+    land(spark, landing, 2, t, [("2/15/2021", "1.00")])
+    got = monthly_sales(spark, landing, scratch, files_per_batch)
+    assert got == {(2021, 3): (10.0, 1, 0), (2021, 2): (1.0, 1, 0)}
 
 
-def test_bronze_stream_takes_each_file_once_across_restarts(spark, scratch):
-    landing = os.path.join(scratch, "landing")
+def test_streamed_lines_join_the_batch_rows_once(spark, scratch):
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
     t = dt.datetime(2021, 4, 1, tzinfo=dt.timezone.utc)
+    land(spark, os.path.join(scratch, "history"), 0, t, [("1/1/2020", "1")] * 4)
+    history = spark.read.schema(RAW_ORDER_SCHEMA).parquet(os.path.join(scratch, "history", "000"))
+    ingest(history, warehouse, BRONZE_ORDERS)
     land(spark, landing, 1, t, [("1/1/2021", "1"), ("1/1/2021", "1")])
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    start_bronze_stream(order_line_stream(spark, landing), out, ckpt).awaitTermination()
+    start_bronze_stream(order_line_stream(spark, landing), warehouse, checkpoint).awaitTermination()
     land(spark, landing, 2, t, [("1/2/2021", "2")])
-    start_bronze_stream(order_line_stream(spark, landing), out, ckpt).awaitTermination()
-    start_bronze_stream(order_line_stream(spark, landing), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
-    assert got.count() == 3
-    assert got.groupBy("source_file").count().where(F.col("count") > 2).count() == 0
+    for _ in range(2):
+        start_bronze_stream(order_line_stream(spark, landing), warehouse, checkpoint).awaitTermination()
+    files = {r["source_file"]: r["n"] for r in warehouse.read(BRONZE_ORDERS).groupBy("source_file").agg(F.count("*").alias("n")).collect()}
+    assert files == {"export_0.csv": 4, "export_1.csv": 2, "export_2.csv": 1}
+
+
+def test_rows_of_one_key_are_added_once_and_replaced_by_the_next_load(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    for key in ("a-1", "a-1", "a-2"):
+        warehouse.add(spark.range(2), "t", key)
+    assert warehouse.read("t").count() == 4
+    warehouse.overwrite(spark.range(3), "t")
+    warehouse.add(spark.range(2), "t", "a-2")
+    assert warehouse.read("t").count() == 3
+    warehouse.add(spark.range(2), "t", "a-3")
+    assert warehouse.read("t").count() == 5

@@ -39,17 +39,12 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     return df.join(lookup, on=on, how="left")
 
 
-def _distinct_values(value: str):
-    """Distinct values of a group, a NULL counting as one value of its own."""
-    return F.count_distinct(value) + F.max(F.when(F.col(value).isNull(), 1).otherwise(0))
-
-
 def conflicting_keys(lookup: DataFrame, key: str, value: str) -> DataFrame:
-    """Keys (non-NULL) that map to two or more different values, a NULL counting as one."""
+    """Keys (non-NULL) that map to two or more different values; NULL is no value."""
     return (
         lookup.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(_distinct_values(value).alias("values"))
+        .agg(F.count_distinct(value).alias("values"))
         .where(F.col("values") > 1)
     )
 

@@ -85,11 +85,13 @@ def ingest_feeds(
     warehouse: Warehouse,
     ingested_at: datetime | None = None,
     source_format: str = PARQUET,
+    orders_feed: str = ORDER_LINES,
 ) -> dict[str, DataFrame]:
-    """Load all three feeds into their bronze tables, one after another."""
+    """Load the order lines and the other two feeds into their bronze tables, one after another."""
+    feeds = BRONZE_SOURCES | {BRONZE_ORDERS: orders_feed}
     return {
         table: ingest(read_source(spark, raw_dir, feed, source_format), warehouse, table, ingested_at)
-        for table, feed in BRONZE_SOURCES.items()
+        for table, feed in feeds.items()
     }
 
 

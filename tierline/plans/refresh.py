@@ -31,6 +31,7 @@ from tierline.plans.bronze import (
     BRONZE_ORDERS,
     BRONZE_PEOPLE,
     BRONZE_RETURNS,
+    BRONZE_SOURCES,
     FIXED_LOAD_STAMP,
     ingest_feeds,
 )
@@ -43,13 +44,18 @@ from tierline.plans.gold import (
 )
 from tierline.plans.silver import SILVER_SQL, SILVER_TABLE, build_silver, write_silver
 from tierline.session import new_work_dir
-from tierline.sources.feeds import ORDER_LINES, read_feed
-from tierline.sources.snapshots import VersionedTable
+from tierline.sources.feeds import ORDER_LINES, ORDER_LINES_RELOAD, read_feed
+from tierline.sources.snapshots import UnknownVersion, VersionedTable
 from tierline.sources.tables import SchemaConflict, Warehouse
 
 log = logging.getLogger(__name__)
 
-PERMANENT_ERRORS = (DuplicateLookupKey, ColumnNameCollision, SchemaConflict)
+
+class MissingTable(LookupError):
+    """A layer's input was never written."""
+
+
+PERMANENT_ERRORS = (DuplicateLookupKey, ColumnNameCollision, SchemaConflict, MissingTable, UnknownVersion)
 
 TABLE_ORDER = [
     BRONZE_ORDERS,
@@ -122,6 +128,37 @@ def run_layer(spark: SparkSession, layer: str, work: Callable[[], None], policy:
         sc.setLocalProperty("spark.jobGroup.id", None)
 
 
+def load_bronze(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_root: str,
+    ingested_at: datetime | None = None,
+    source_format: str = "parquet",
+    orders_feed: str = ORDER_LINES,
+) -> dict[str, int]:
+    """Replace the bronze tables with the raw feeds; returns their row counts."""
+    warehouse = Warehouse(spark, warehouse_root)
+    tables = ingest_feeds(spark, raw_dir, warehouse, ingested_at, source_format, orders_feed)
+    return {name: df.count() for name, df in tables.items()}
+
+
+def load_silver(spark: SparkSession, warehouse_root: str) -> dict[str, int]:
+    """Add a silver version built from the bronze tables; returns its row count."""
+    warehouse = Warehouse(spark, warehouse_root)
+    if missing := [name for name in BRONZE_SOURCES if not warehouse.exists(name)]:
+        raise MissingTable(f"{warehouse_root} has no {', '.join(missing)}")
+    table = VersionedTable(spark, warehouse.path(SILVER_TABLE))
+    version = write_silver(table, build_silver(*map(warehouse.read, BRONZE_SOURCES)))
+    return {SILVER_TABLE: next(e.row_count for e in table.entries() if e.version == version)}
+
+
+def load_gold(spark: SparkSession, warehouse_root: str) -> dict[str, int]:
+    """Replace both marts with those of current silver; returns their row counts."""
+    warehouse = Warehouse(spark, warehouse_root)
+    marts = write_marts(VersionedTable(spark, warehouse.path(SILVER_TABLE)).read(), warehouse)
+    return {name: df.count() for name, df in marts.items()}
+
+
 def refresh(
     spark: SparkSession,
     raw_dir: str,
@@ -129,43 +166,82 @@ def refresh(
     ingested_at: datetime | None = None,
     policy: RetryPolicy = RetryPolicy(),
     source_format: str = "parquet",
+    orders_feed: str = ORDER_LINES,
 ) -> DataFrame:
     """Rebuild bronze, silver and gold under `warehouse_root` from the raw feeds.
 
     `source_format` is "parquet" (`<feed>.parquet`) or "csv" (`<feed>.csv`, header
     CSV exports). Returns one row per table written: table_name and row_count.
     """
-    warehouse = Warehouse(spark, warehouse_root)
-    silver_table = VersionedTable(spark, warehouse.path(SILVER_TABLE))
     counts: dict[str, int] = {}
+    layers = {
+        "bronze": lambda: load_bronze(spark, raw_dir, warehouse_root, ingested_at, source_format, orders_feed),
+        "silver": lambda: load_silver(spark, warehouse_root),
+        "gold": lambda: load_gold(spark, warehouse_root),
+    }
+    for layer, load in layers.items():
+        run_layer(spark, layer, lambda: counts.update(load()), policy)
+    return spark.createDataFrame([(name, counts[name]) for name in TABLE_ORDER], "table_name string, row_count long")
 
-    def bronze() -> None:
-        tables = ingest_feeds(spark, raw_dir, warehouse, ingested_at, source_format)
-        counts.update({name: df.count() for name, df in tables.items()})
 
-    def silver() -> None:
-        rows = build_silver(
-            warehouse.read(BRONZE_ORDERS), warehouse.read(BRONZE_RETURNS), warehouse.read(BRONZE_PEOPLE)
-        )
-        version = write_silver(silver_table, rows)
-        counts[SILVER_TABLE] = next(
-            e.row_count for e in silver_table.entries() if e.version == version
-        )
+def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the full refresh into a new warehouse folder; one row per table written."""
+    return refresh(spark, raw_dir, new_work_dir(spark, "refresh"), FIXED_LOAD_STAMP)
 
-    def gold() -> None:
-        marts = write_marts(silver_table.read(), warehouse)
-        counts.update({name: df.count() for name, df in marts.items()})
 
-    for layer, work in (("bronze", bronze), ("silver", silver), ("gold", gold)):
-        run_layer(spark, layer, work, policy)
-    return spark.createDataFrame(
-        [(name, counts[name]) for name in TABLE_ORDER], "table_name string, row_count long"
-    )
+def table_counts(spark: SparkSession, warehouse_root: str) -> dict[str, int]:
+    """The rows that each table holds now."""
+    tables = current_tables(Warehouse(spark, warehouse_root))
+    return {name: spark.read.parquet(*paths).count() for name, paths in tables.items()}
 
 
-def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Run the full refresh into a new warehouse folder; one row per table written."""
-    return refresh(spark, raw_dir, new_work_dir(spark, "refresh"), FIXED_LOAD_STAMP)
+def current_tables(warehouse: Warehouse) -> dict[str, list[str]]:
+    """The folders that hold the present rows of each table."""
+    silver = VersionedTable(warehouse.spark, warehouse.path(SILVER_TABLE))
+    version = silver.current_version()
+    if version is None:
+        raise UnknownVersion(f"{silver.root} has no versions yet")
+    return {name: silver.data_paths(version) if name == SILVER_TABLE else warehouse.data_paths(name) for name in TABLE_ORDER}
+
+
+def layer_jobs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the re-export, then the export layer by layer; every table's rows after each layer."""
+    root = new_work_dir(spark, "layers")
+    refresh(spark, raw_dir, root, FIXED_LOAD_STAMP, orders_feed=ORDER_LINES_RELOAD)
+    rows = []
+    for layer, load in (
+        ("bronze", lambda: load_bronze(spark, raw_dir, root, FIXED_LOAD_STAMP)),
+        ("silver", lambda: load_silver(spark, root)),
+        ("gold", lambda: load_gold(spark, root)),
+    ):
+        load()
+        rows += [(layer, name, count) for name, count in table_counts(spark, root).items()]
+    return spark.createDataFrame(rows, "layer_run string, table_name string, row_count long")
+
+
+def publish(spark: SparkSession, warehouse_root: str) -> list[str]:
+    """Make the present rows of all tables readable by name in SQL; returns the names.
+
+    Each name is a view of the current database over the table's folders. Publish again
+    after a load or a restore; until then, the names show the earlier rows.
+    """
+    tables = current_tables(Warehouse(spark, warehouse_root))
+    for name, paths in tables.items():
+        parts = ("SELECT * FROM parquet.`{}`".format(path.replace("`", "``")) for path in paths)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+    return list(tables)
+
+
+def catalog_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What SQL clients find after a refresh was published: each table's columns, types and row count."""
+    root = new_work_dir(spark, "catalog")
+    refresh(spark, raw_dir, root, FIXED_LOAD_STAMP)
+    rows = []
+    for name in publish(spark, root):
+        table = spark.table(name)
+        count = table.count()
+        rows += [(name, i, f.name, f.dataType.simpleString(), count) for i, f in enumerate(table.schema.fields, 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, row_count long")
 
 
 def reconcile(spark: SparkSession, raw_dir: str, warehouse_root: str) -> DataFrame:
@@ -220,10 +296,7 @@ def reconcile(spark: SparkSession, raw_dir: str, warehouse_root: str) -> DataFra
     returned_ok = regional.agg(
         (F.count_if(F.col("returned_orders") > F.col("total_orders")) == 0).alias("passed")
     )
-    people = warehouse.read(BRONZE_PEOPLE).select(
-        F.col("person").alias("regional_manager"), "region"
-    )
-    managers_ok = conflicting_keys(people.distinct(), "region", "regional_manager").agg(
+    managers_ok = conflicting_keys(warehouse.read(BRONZE_PEOPLE), "region", "person").agg(
         (F.count(F.lit(1)) == 0).alias("passed")
     )
     named = [
@@ -262,3 +335,13 @@ SELECT * FROM (VALUES ('silver_rows_match', true), ('sales_totals_match', true),
                       ('returned_within_orders', true), ('managers_unique', true))
   AS t(check_name, passed)
 """
+
+_RELOAD_SQL = FULL_REFRESH_SQL.replace("FROM order_lines_raw", "FROM order_lines_reload")
+
+LAYER_JOBS_SQL = f"""
+WITH export AS ({FULL_REFRESH_SQL}), reload AS ({_RELOAD_SQL})
+SELECT layer_run, table_name,
+       CASE WHEN table_name LIKE 'bronze%' OR layer_run = 'gold' OR (layer_run = 'silver' AND table_name LIKE 'silver%')
+            THEN export.row_count ELSE reload.row_count END AS row_count
+FROM export JOIN reload USING (table_name), (VALUES ('bronze'), ('silver'), ('gold')) AS runs(layer_run)
+"""

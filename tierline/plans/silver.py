@@ -75,13 +75,15 @@ def _people(bronze_people: DataFrame) -> DataFrame:
 
 
 def clean_people(bronze_people: DataFrame) -> DataFrame:
-    """One (regional_manager, region) row per assignment, exact repeats removed.
+    """One (regional_manager, region) row per region, with its only named manager or NULL.
 
-    Raises `DuplicateLookupKey` when a region still has two different managers.
+    Rows without a region match no line and are kept, one per manager. Raises
+    `DuplicateLookupKey` when a region has two different named managers.
     """
-    lookup = _people(bronze_people).distinct()
-    require_unique_lookup(lookup, "region", "regional_manager")
-    return lookup
+    people = _people(bronze_people)
+    require_unique_lookup(people, "region", "regional_manager")
+    unplaced = F.when(F.col("region").isNull(), F.col("regional_manager"))
+    return people.groupBy("region", unplaced).agg(F.max("regional_manager").alias("regional_manager")).select("regional_manager", "region")
 
 
 def enrich(orders: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
@@ -196,7 +198,8 @@ SELECT DISTINCT order_id FROM return_marks_raw WHERE lower(returned) = 'yes'
 """
 
 MANAGER_LOOKUP_SQL = """
-SELECT DISTINCT person AS regional_manager, region FROM region_managers_raw
+SELECT max(person) AS regional_manager, region FROM region_managers_raw
+GROUP BY region, CASE WHEN region IS NULL THEN person END
 """
 
 SILVER_SQL = f"""

@@ -6,12 +6,15 @@ rows (a rerun never accumulates rows); a merge-schema write also keeps the union
 old and new columns.
 
 Each write goes to a folder of its own under the table's, and readers take the last one
-that was completed. A write that fails leaves the table as it was. Earlier
-loads stay in storage until its own rules for old files remove them.
+that was completed, together with the rows that streams have added to it since. A write
+that fails leaves the table as it was. Earlier loads stay in storage until its own rules
+for old files remove them.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,12 @@ from pyspark.sql import types as T
 
 
 LOAD_PREFIX = "load-"
+ADDED_PREFIX = "added-"
+
+
+def _number(load: str | None) -> str:
+    """The number in the name of a load's folder; empty for a table that was never written as a whole."""
+    return load.removeprefix(LOAD_PREFIX) if load else ""
 
 
 class SchemaConflict(ValueError):
@@ -41,6 +50,14 @@ def merged_schema(old: T.StructType, new: T.StructType) -> T.StructType:
     )
 
 
+def same_columns(old: T.StructType, new: T.StructType) -> T.StructType:
+    """`old`, if rows of schema `new` can be added to a table that has it."""
+    merged = merged_schema(old, new)
+    if len(merged) > len(old):
+        raise SchemaConflict(f"the table has no columns {merged.names[len(old):]}")
+    return old
+
+
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project `df` onto `schema`: missing columns become typed NULLs."""
     present = set(df.columns)
@@ -72,31 +89,55 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def _loads(self, name: str) -> dict[int, str]:
-        """The folders of all writes of a table by number, with the marker of completed ones or an empty text."""
+    def _folders(self, name: str) -> dict[str, bool]:
+        """The folders of all writes and additions of a table, and whether each was completed."""
         sc = self.spark.sparkContext
         folder = sc._jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
-        found = {}
-        for status in fs.listStatus(folder) if fs.exists(folder) else []:
-            label = status.getPath().getName()
-            if label.startswith(LOAD_PREFIX):
-                done = fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-                found[int(label.removeprefix(LOAD_PREFIX))] = label if done else ""
-        return found
+        return {
+            status.getPath().getName(): fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            for status in (fs.listStatus(folder) if fs.exists(folder) else [])
+            if status.getPath().getName().startswith((LOAD_PREFIX, ADDED_PREFIX))
+        }
+
+    def data_paths(self, name: str) -> list[str]:
+        """The folders that hold the table's rows: the last completed write and what was added to it."""
+        done = sorted(folder for folder, complete in self._folders(name).items() if complete)
+        load = next((folder for folder in reversed(done) if folder.startswith(LOAD_PREFIX)), None)
+        added = [folder for folder in done if folder.startswith(f"{ADDED_PREFIX}{_number(load)}-")]
+        found = [f"{self.path(name)}/{folder}" for folder in ([load] if load else []) + added]
+        return found or [self.path(name)]
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the last completed write."""
-        done = [label for _, label in sorted(self._loads(name).items()) if label]
-        return self.spark.read.parquet(f"{self.path(name)}/{done[-1]}" if done else self.path(name))
+        """The rows of the last completed write, and those added since."""
+        return self.spark.read.parquet(*self.data_paths(name))
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace all rows of table `name` with `df`."""
-        number = max(self._loads(name), default=-1) + 1
-        df.write.parquet(f"{self.path(name)}/{LOAD_PREFIX}{number:06d}")
+        loads = [int(_number(folder)) for folder in self._folders(name) if folder.startswith(LOAD_PREFIX)]
+        df.write.parquet(f"{self.path(name)}/{LOAD_PREFIX}{max(loads, default=-1) + 1:06d}")
+
+    def add(self, df: DataFrame, name: str, key: str) -> None:
+        """Add the rows of `df` to table `name`, once for each `key`.
+
+        A key whose rows were added completely is not added again, so a job that
+        restarts can repeat its last step. Columns that `df` lacks become NULL;
+        columns that the table lacks are an error.
+        """
+        folders = self._folders(name)
+        label = re.compile(rf"{ADDED_PREFIX}[0-9]*-{re.escape(key)}-[0-9]+")
+        tries = [complete for folder, complete in folders.items() if label.fullmatch(folder)]
+        if any(tries):
+            return
+        current = self.schema_or_none(name)
+        if current is not None:
+            df = align_to(df, same_columns(current, df.schema))
+        loads = sorted(folder for folder, complete in folders.items() if complete and folder.startswith(LOAD_PREFIX))
+        load = _number(loads[-1] if loads else None)
+        df.write.parquet(f"{self.path(name)}/{ADDED_PREFIX}{load}-{key}-{len(tries)}")
 
     def overwrite_merging_schema(self, df: DataFrame, name: str) -> None:
         """Replace the rows, keeping the old columns and adding the new ones.

@@ -3,40 +3,43 @@
 Exports land as Parquet files in a landing folder. The file source reads them with
 the declared raw schema (no inference), oldest file first, `files_per_batch` files
 per micro-batch, and records in its checkpoint which files it has taken, so a file
-is never taken twice and a restarted query resumes where it stopped. The file sink
-commits each batch through its own log, so readers never see a half-written batch.
+is never taken twice and a restarted query resumes where it stopped. Each micro-batch
+is added to the table under the name of its stream and its number; one that is
+repeated after a restart is not added again. Batch loads and streams share tables.
 
-- `start_bronze_stream` appends every new line to bronze with the time its batch was
+- `start_bronze_stream` adds every new line to bronze with the time its batch was
   processed as the load stamp.
 - `start_silver_stream` converts, flags and attaches managers to each new line
   exactly as the batch silver job does. The return set and the manager lookup are
   written once as small tables before the stream starts, so each micro-batch joins
-  against stored lookups instead of recomputing them.
-- `start_monthly_sales_stream` aggregates sales per order month and drops lines
-  whose order date is older than a watermark (the latest order date of all earlier
-  exports minus an allowed delay). Each batch writes one partial row per month,
-  keyed by batch id, so a replayed batch overwrites its own partial; the watermark
-  is recomputed from the stored partials, so it survives restarts too. Spark's own
-  `withWatermark` is not used here: it drops rows at or before the watermark
-  (this job keeps a line dated exactly on it), advances only between micro-batches
-  (this job gives each export its own watermark) and does not say how many rows it
-  dropped per month.
+  against stored lookups instead of recomputing them. It can bring the marts up to date.
+- `start_monthly_sales_stream` keeps sales by export and order date, a few rows for each
+  export. `monthly_sales_result` sums them by month, without the lines that came too late:
+  those dated before a watermark, the latest order date of all exports written earlier
+  minus an allowed delay. The result depends on the exports alone, not on how they
+  were dealt over files and micro-batches. Spark's own `withWatermark` advances only
+  between micro-batches and does not say how many rows it dropped per month.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.convert import to_decimal, to_mdy_date
 from tierline.functions.measures import merge_sum, partial_sum
-from tierline.plans.bronze import with_stamp
-from tierline.plans.silver import LENIENT, clean_orders, clean_people, clean_returns, enrich
+from tierline.plans.bronze import BRONZE_ORDERS, with_stamp
+from tierline.plans.gold import write_marts
+from tierline.plans.silver import LENIENT, SILVER_TABLE, clean_orders, clean_people, clean_returns, enrich
 from tierline.schemas import RAW_ORDER_SCHEMA
+from tierline.sources.snapshots import VersionedTable
+from tierline.sources.tables import Warehouse
+
+SALES_BY_EXPORT = "sales_by_export"
 
 DEFAULT_DELAY_DAYS = 30
 
@@ -55,22 +58,25 @@ def order_line_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
+def _start(
+    stream: DataFrame, add: Callable[[DataFrame, str], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Hand each micro-batch to `add`, with a key that stays the same if it is repeated."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add(batch, f"{stream_id}-{batch_id:08d}")
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def start_bronze_stream(
-    stream: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each landed file's lines to bronze, stamped with the processing time."""
-    return _append(with_stamp(stream), bronze_path, checkpoint, available_now)
+    """Add each landed file's lines to bronze, stamped with the processing time."""
+    return _start(stream, lambda lines, key: warehouse.add(with_stamp(lines), BRONZE_ORDERS, key), checkpoint, available_now)
 
 
 def store_lookups(
@@ -92,99 +98,52 @@ def start_silver_stream(
     stream: DataFrame,
     raw_returns: DataFrame,
     raw_people: DataFrame,
-    silver_path: str,
+    warehouse: Warehouse,
     checkpoint: str,
     lookups_path: str,
+    update_marts: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep silver current: every landed line converted, flagged and given its manager."""
+    """Keep silver current: every landed line converted, flagged and given its manager.
+
+    With `update_marts`, both marts are rebuilt from silver after each micro-batch.
+    """
     returned, managers = store_lookups(spark, raw_returns, raw_people, lookups_path)
-    lines = clean_orders(with_stamp(stream), LENIENT)
-    return _append(enrich(lines, returned, managers), silver_path, checkpoint, available_now)
+    silver = VersionedTable(spark, warehouse.path(SILVER_TABLE))
 
+    def add(lines: DataFrame, key: str) -> None:
+        silver.add(enrich(clean_orders(with_stamp(lines), LENIENT), returned, managers), key)
+        if update_marts:
+            write_marts(silver.read(), warehouse)
 
-def _latest_order_date(spark: SparkSession, partials_path: str, before_batch: int):
-    """Latest order date over the stored partials of batches before `before_batch`."""
-    try:
-        prior = spark.read.parquet(partials_path).where(F.col("batch_id") < before_batch)
-    except AnalysisException:
-        return None
-    return prior.agg(F.max("max_order_date").alias("d")).collect()[0].d
+    return _start(stream, add, checkpoint, available_now)
 
 
 def start_monthly_sales_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    partials_path: str,
-    checkpoint: str,
-    delay_days: int = DEFAULT_DELAY_DAYS,
-    available_now: bool = True,
+    stream: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Per-batch monthly partials of kept sales, kept lines and dropped late lines.
-
-    Each export (one file_time) gets its own watermark: the latest order date of
-    all exports before it minus `delay_days`. A micro-batch may hold several
-    exports; within it, the exports are ordered by file_time and each one's
-    watermark also counts the earlier exports of the same batch (a window over one
-    row per export). The latest date is carried from one micro-batch to the next on
-    the driver (a single date); after a restart or a replayed batch it is
-    recomputed from the stored partials of the earlier batches.
-    """
-    dated = stream.select(
-        "file_time",
-        to_mdy_date("order_date").alias("order_date"),
-        to_decimal("sales").alias("sales"),
-    ).where(F.col("order_date").isNotNull())
-    carried = {"batch_id": None, "latest": None}
+    """Add the sales and lines of each export by order date; undated lines are left out."""
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if carried["batch_id"] is not None and carried["batch_id"] == batch_id - 1:
-            latest = carried["latest"]
-        else:
-            latest = _latest_order_date(spark, partials_path, batch_id)
-        earlier = Window.orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("export_max").over(earlier)
-        if latest is not None:
-            prior = F.greatest(prior, F.lit(latest))
-        exports = (
-            batch.groupBy("file_time")
-            .agg(F.max("order_date").alias("export_max"))
-            .select("file_time", F.date_sub(prior, delay_days).alias("watermark"))
-        )
-        lines = batch.join(F.broadcast(exports), on="file_time")
-        late = F.coalesce(F.col("order_date") < F.col("watermark"), F.lit(False))
-        kept_sales = F.when(~F.col("late"), F.col("sales"))
-        partial = (
-            lines.withColumn("late", late)
-            .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
-            .agg(
-                *partial_sum(kept_sales, "sales"),
-                F.count_if(~F.col("late")).alias("lines"),
-                F.count_if(F.col("late")).alias("dropped_late"),
-                F.max("order_date").alias("max_order_date"),
-            )
-        )
-        target = f"{partials_path}/batch_id={batch_id}"
-        partial.coalesce(1).write.mode("overwrite").parquet(target)
-        newest = spark.read.parquet(target).agg(F.max("max_order_date").alias("d")).collect()[0].d
-        carried["batch_id"] = batch_id
-        known = [d for d in (latest, newest) if d is not None]
-        carried["latest"] = max(known) if known else None
-
-    writer = dated.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    def add(lines: DataFrame, key: str) -> None:
+        dated = lines.select("file_time", to_mdy_date("order_date").alias("order_date"), to_decimal("sales").alias("sales"))
+        sums = dated.where("order_date IS NOT NULL").groupBy("file_time", "order_date")
+        warehouse.add(sums.agg(*partial_sum("sales", "sales"), F.count("*").alias("lines")), SALES_BY_EXPORT, key)
+
+    return _start(stream, add, checkpoint, available_now)
 
 
-def monthly_sales_result(spark: SparkSession, partials_path: str) -> DataFrame:
+def monthly_sales_result(warehouse: Warehouse, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
     """Months with kept lines: rounded kept sales, kept lines and dropped late lines."""
-    return (
-        spark.read.parquet(partials_path)
-        .groupBy("order_year", "order_month")
-        .agg(
-            merge_sum("sales").alias("total_sales"),
-            F.sum("lines").cast("long").alias("lines"),
-            F.sum("dropped_late").cast("long").alias("dropped_late"),
-        )
-        .where(F.col("lines") > 0)
-    )
+    sales = warehouse.read(SALES_BY_EXPORT)
+    # One row for each export, so a single task can order them.
+    earlier = Window.orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
+    exports = sales.groupBy("file_time").agg(F.max("order_date").alias("latest"))
+    exports = exports.select("file_time", F.date_sub(F.max("latest").over(earlier), delay_days).alias("watermark"))
+    late = F.coalesce(F.col("order_date") < F.col("watermark"), F.lit(False))
+    months = sales.join(exports, "file_time").withColumn("late", late)
+    kept = months.where("NOT late").groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+    dropped = months.where("late").groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+    totals = kept.agg(merge_sum("sales").alias("total_sales"), F.sum("lines").cast("long").alias("lines"))
+    return totals.join(
+        dropped.agg(F.sum("lines").cast("long").alias("dropped_late")), ["order_year", "order_month"], "left"
+    ).fillna(0, ["dropped_late"])
