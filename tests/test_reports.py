@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck
-from tierline.plans import gold, quality, reports, silver
+from tierline.plans import gold, growth, quality, reports, silver
 
 CASES = [
     (reports.yearly_sales_by_category_query, reports.YEARLY_SALES_BY_CATEGORY_SQL, False),
@@ -29,6 +29,10 @@ CASES = [
     (reports.orders_spanning_categories_query, reports.ORDERS_SPANNING_CATEGORIES_SQL, False),
     (reports.return_rate_by_category_query, reports.RETURN_RATE_BY_CATEGORY_SQL, False),
     (reports.customer_first_last_order_query, reports.CUSTOMER_FIRST_LAST_ORDER_SQL, False),
+    (growth.customer_cohort_retention, growth.CUSTOMER_COHORT_RETENTION_SQL, False),
+    (growth.customer_rfm_scores, growth.CUSTOMER_RFM_SCORES_SQL, False),
+    (growth.year_over_year, growth.SALES_YEAR_OVER_YEAR_SQL, False),
+    (growth.product_pairs, growth.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     (quality.orders_bad_values, quality.ORDERS_BAD_VALUES_SQL, False),
     (quality.orders_quarantine, quality.ORDERS_QUARANTINE_SQL, False),
     (quality.column_null_profile_query, quality.COLUMN_NULL_PROFILE_SQL, False),
@@ -51,6 +55,10 @@ def test_report_matches_oracle(spark, sf001, query, sql, ordered):
 
 
 ODD_CASES = [
+    (growth.customer_cohort_retention, growth.CUSTOMER_COHORT_RETENTION_SQL),
+    (growth.customer_rfm_scores, growth.CUSTOMER_RFM_SCORES_SQL),
+    (growth.year_over_year, growth.SALES_YEAR_OVER_YEAR_SQL),
+    (growth.product_pairs, growth.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (silver.silver_orders_enriched_as_written, silver.SILVER_AS_WRITTEN_SQL),
     (gold.gold_sales_by_category_as_written, gold.SALES_BY_CATEGORY_AS_WRITTEN_SQL),
     (gold.gold_regional_performance_as_written, gold.REGIONAL_PERFORMANCE_AS_WRITTEN_SQL),

@@ -10,7 +10,9 @@ value still combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,7 +150,11 @@ def column_null_profile(raw_orders: DataFrame) -> DataFrame:
 
 def duplicate_order_lines(raw_orders: DataFrame) -> DataFrame:
     """Groups of lines equal in all 21 business columns that arrived more than once."""
-    per_file = raw_orders.groupBy(*ORDER_COLUMNS, "source_file").agg(
+    # Only lines whose hash occurs twice are compared, and shuffled, in full.
+    digest = F.xxhash64(*ORDER_COLUMNS)
+    repeated = raw_orders.groupBy(digest.alias("digest")).agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    suspects = raw_orders.withColumn("digest", digest).join(repeated, "digest", "left_semi")
+    per_file = suspects.groupBy(*ORDER_COLUMNS, "source_file").agg(
         F.count(F.lit(1)).alias("n")
     )
     return (
@@ -267,10 +273,15 @@ def reload_quality_comparison(export_orders: DataFrame, reload_orders: DataFrame
     column, the sign that it should not become the current silver version.
     """
     def rates(df: DataFrame, prefix: str) -> DataFrame:
-        return column_null_profile(df).select(
-            "column",
-            F.try_divide(F.col("nulls"), F.col("rows")).alias(f"{prefix}_null_rate"),
-            F.try_divide(F.col("bad"), F.col("rows")).alias(f"{prefix}_bad_rate"),
+        counts = df.agg(
+            F.count("*").alias("rows"),
+            *(F.struct(F.count_if(F.col(c).isNull()).alias("nulls"), F.count_if(_fails(c)).alias("bad")).alias(c) for c in ORDER_COLUMNS),
+        )
+        columns = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("found")) for c in ORDER_COLUMNS)))
+        return counts.select("rows", columns.alias("of")).select(
+            "of.column",
+            F.try_divide(F.col("of.found.nulls"), F.col("rows")).alias(f"{prefix}_null_rate"),
+            F.try_divide(F.col("of.found.bad"), F.col("rows")).alias(f"{prefix}_bad_rate"),
         )
 
     joined = rates(export_orders, "export").join(rates(reload_orders, "reload"), on="column")
@@ -288,27 +299,23 @@ def restated_lines(export_orders: DataFrame, reload_orders: DataFrame) -> DataFr
     """Lines of a re-export whose key (row_id, order_id) the export holds but whose
     business values match none of the export's lines with that key.
 
-    Both sides are reduced to distinct business rows first, and the comparison is a
-    null-safe anti join, so copies of a line are never paired with each other.
-    `export_variants` counts the export's distinct versions of the key; when there is
-    exactly one, `changed_columns` names the columns that differ from it (in source
-    order, comma-joined), else it is NULL.
+    Both sides are reduced to distinct business rows together, which are then compared by
+    key, so each table is read once. `export_variants` counts the export's distinct versions
+    of the key; when there is exactly one, `changed_columns` names the columns that differ
+    from it (in source order, comma-joined), else it is NULL.
     """
-    export = export_orders.select(*ORDER_COLUMNS).distinct()
-    reload = reload_orders.select(*ORDER_COLUMNS).distinct()
-    same_row = [reload[c].eqNullSafe(export[c]) for c in ORDER_COLUMNS]
-    changed = reload.join(export, on=same_row, how="left_anti")
-    variants = export.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("export_variants"))
-    keyed = changed.join(variants, on=LINE_KEY, how="inner")
-    single = export.join(variants.where(F.col("export_variants") == 1).select(*LINE_KEY), on=LINE_KEY)
-    base = single.select(*LINE_KEY, *[F.col(c).alias(f"export_{c}") for c in ORDER_COLUMNS if c not in LINE_KEY])
-    compared = keyed.join(base, on=LINE_KEY, how="left")
-    names = [
-        F.when(~F.col(c).eqNullSafe(F.col(f"export_{c}")), F.lit(c))
-        for c in ORDER_COLUMNS
-        if c not in LINE_KEY
-    ]
-    return compared.select(
+    sides = (df.select(*ORDER_COLUMNS, F.lit(mine).alias("exported")) for df, mine in ((export_orders, True), (reload_orders, False)))
+    keyed = reduce(DataFrame.unionByName, sides).where(" AND ".join(f"{c} IS NOT NULL" for c in LINE_KEY))
+    rows = keyed.groupBy(*ORDER_COLUMNS).agg(F.max("exported").alias("exported"))
+    others = [c for c in ORDER_COLUMNS if c not in LINE_KEY]
+    of_key = Window.partitionBy(*LINE_KEY)
+    versions = rows.select(
+        "*",
+        F.count_if("exported").over(of_key).alias("export_variants"),
+        F.max(F.when(F.col("exported"), F.struct(*others))).over(of_key).alias("export"),
+    )
+    names = [F.when(~F.col(c).eqNullSafe(F.col(f"export.{c}")), F.lit(c)) for c in others]
+    return versions.where("NOT exported AND export_variants > 0").select(
         *LINE_KEY,
         "export_variants",
         F.when(F.col("export_variants") == 1, F.concat_ws(",", *names)).alias("changed_columns"),

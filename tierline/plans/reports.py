@@ -155,9 +155,9 @@ def ship_delay_by_mode(silver: DataFrame) -> DataFrame:
 
 def sales_by_segment_region(silver: DataFrame) -> DataFrame:
     """Sales, profit, distinct customers and orders per segment and region."""
-    return silver.groupBy("segment", "region").agg(
-        rounded_sum("sales").alias("total_sales"),
-        rounded_sum("profit").alias("total_profit"),
+    return _per_order(silver, ["segment", "region", "customer_id"]).groupBy("segment", "region").agg(
+        merge_sum("sales").alias("total_sales"),
+        merge_sum("profit").alias("total_profit"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("order_id").alias("total_orders"),
     )
@@ -256,12 +256,14 @@ def customer_first_last_order(silver: DataFrame) -> DataFrame:
     """First and last order date, orders and active years per customer."""
     return (
         silver.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_id", F.year("order_date").alias("year"))
+        .agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
         .groupBy("customer_id")
         .agg(
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
+            F.min("first").alias("first_order_date"),
+            F.max("last").alias("last_order_date"),
             F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct(F.year("order_date")).alias("active_years"),
+            F.count_distinct("year").alias("active_years"),
         )
     )
 
