@@ -19,6 +19,7 @@ One writer at a time is assumed; the log is small and is read on the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -139,9 +140,13 @@ class VersionedTable:
         merge_schema: bool = True,
         operation: str = WRITE,
         restored_from: int | None = None,
-    ) -> int:
+        accept: Callable[[DataFrame], bool] | None = None,
+    ) -> int | None:
         """Store `df` as the next version and return its number.
 
+        `accept` sees the stored rows before they become a version; if it refuses
+        them, the table stays as it was and the result is None.
+
         With `merge_schema`, the new version keeps the columns of the current one
         and adds the new columns; a type change of an existing column is an error.
         """
@@ -151,6 +156,8 @@ class VersionedTable:
             current = self.read_version(entries[-1].version).schema
             df = align_to(df, merged_schema(current, df.schema))
         data_path, row_count = self._store(df, version)
+        if accept is not None and not accept(self.spark.read.parquet(data_path)):
+            return None
         self._append_log(version, operation, restored_from, row_count, self._now(entries), data_path)
         return version
 
