@@ -139,6 +139,15 @@ def test_entropy_finds_random_strings_only(spark):
     assert redacted == ["ghp [SECRET]", "[SECRET] then", *clean]
 
 
+def test_a_secret_joined_to_a_known_one_is_found(spark):
+    # Made-up credentials.
+    access, key = "AKIA" + "Q7" * 8, "wJ4rXUtn7EMIxK7MDENGbPx8fiCYzT2qLs9Vh3Rd"
+    texts = [f"use {access}/{key} here", f"use {key}/{access} here", f"use {access} here"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in secrets.redact_secrets(df).orderBy("doc_id").collect()] == ["use [SECRET] here"] * 3
+    assert [r.n_entropy for r in secrets.secret_digest(df).orderBy("doc_id").collect()] == [1, 1, 0]
+
+
 def test_packing_places_everything_without_conflicts(docs, rows):
     capacity = 500
     found = packing.pack(docs, capacity).collect()

@@ -76,6 +76,14 @@ def high_entropy(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def covered(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
+    """Whether `spans` together hold every character from `start` to `end`."""
+    for s, e, _ in sorted(spans):
+        if s <= start < e:
+            start = e
+    return start >= end
+
+
 def find_secrets(text: str, encoded: bytes) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the secrets in a text, by start, then as KINDS lists them."""
     found = []
@@ -93,7 +101,7 @@ def find_secrets(text: str, encoded: bytes) -> list[tuple[int, int, str]]:
             continue
         for start, end in high_entropy(m[0]):
             start, end = start + m.start(), end + m.start()
-            if not any(start < e and s < end for s, e, _ in known):
+            if not covered(start, end, known):
                 found.append((start, end, "entropy"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
@@ -116,8 +124,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """Each row of `docs` in a column `row`, with its `spans` and its `clean` text.
 
     Spans have start and end (in code points, end exclusive) and kind: assign, access and hex
-    are fixed patterns, entropy a suspicious string that none of these touches. `clean` is
-    the text with its secrets replaced. A NULL text has no spans and stays NULL.
+    are fixed patterns, entropy a suspicious string that these don't cover whole, so spans
+    may overlap. `clean` is the text with its secrets replaced. A NULL text has no spans and
+    stays NULL.
     """
     from pyspark.sql.types import StructType
 
