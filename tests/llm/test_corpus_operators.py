@@ -298,6 +298,22 @@ def test_mixing_reaches_its_targets(spark):
     assert mixed.columns == df.columns and mixed.where("doc_id < 600").distinct().count() > 330
 
 
+def test_mixing_knows_rare_toxic_words_of_a_small_language(spark):
+    rng = random.Random(6)
+    # Made-up insults, each in few documents.
+    insults = {"en": ["idiot", "scum"], "xx": [f"zz{w}" for w in WORDS[:20]]}
+    data = []
+    for i in range(3000):
+        lang, toxic = "xx" if i % 5 == 0 else "en", rng.random() < 0.2
+        text = rng.choices(WORDS, k=60) + (rng.choices(insults[lang], k=4) if toxic else [])
+        data.append((i, " ".join(text), lang, int(toxic)))
+    df = spark.createDataFrame(data, "doc_id long, text string, lang string, toxic int")
+    labels = df.where("doc_id < 2000").select("doc_id", F.lit(1).alias("quality"), "toxic")
+    rates = mixing.mixing_rates(df.drop("toxic"), labels, {"good": 0.99, "toxic": 0.01}).withColumnRenamed("toxic", "found")
+    new = rates.join(df, "doc_id").where("doc_id >= 2000 AND lang = 'xx'").collect()
+    assert sum((r.found > 0.5) == bool(r.toxic) for r in new) > 0.95 * len(new)
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicates, near_duplicates.drop_near_duplicates, quality.quality_verdicts, quality.keep_good, secrets.secret_digest,
     secrets.redact_secrets, packing.pack, sharding.shard_documents, scoring.score_documents,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from math import inf, log
+from math import inf
 from operator import add, mul
 
 import numpy as np
@@ -22,10 +22,15 @@ from tierline.llm.graph import saved
 DOMAINS = ("good", "poor", "toxic")
 # White space, commas and full stops separate tokens; each symbol is a token.
 SEPARATOR = r"[\s,.]+|(?=[!#$%&*|])"
-# Labelled documents that the classifier is fitted on, about, and the most tokens that it looks for.
-TRAINING_DOCUMENTS, VOCABULARY = 20_000, 60
-# It looks for tokens that this part of a domain's documents hold, and so many times the part of the other documents.
-LEAST_PART, LEAST_LIFT = 0.1, 4.0
+# Labelled documents of each language that the classifier is fitted on, about.
+TRAINING_DOCUMENTS = 10_000
+# Languages with fewer labelled documents share a model that is fitted on all languages.
+LEAST_DOCUMENTS = 200
+# A token tells of a domain if it is so many times as frequent there as elsewhere, and if chance alone
+# would do that to fewer than one token in a million: a Poisson tail bound, as a natural logarithm.
+LEAST_LIFT, LEAST_SURPRISE = 4.0, 13.8
+# Documents with a token's average chance that are added to each domain, so that rare tokens don't weigh too much.
+ADDED_DOCUMENTS = 5.0
 # The log odds of a document's domains stay within this bound, which keeps memberships soft.
 MOST_EVIDENCE = 6.0
 STEPS, TOLERANCE = 15, 1e-3
@@ -33,57 +38,97 @@ STEPS, TOLERANCE = 15, 1e-3
 
 @dataclass
 class Classifier:
-    """A Bernoulli naive Bayes model: tokens, and by domain its base score and what each token adds to it."""
+    """A Bernoulli naive Bayes model for each scope: a language, or 0 for all.
 
-    tokens: list[str]
-    base: dict[str, float]
-    added: dict[str, list[float]]
+    That a telling token is absent says the more, the longer the document. `base` (scope,
+    `prior_` and `absent_` of each domain) has the domains' log shares and what each distinct
+    token of a document without telling ones adds; `added` (scope, token, and the domains) is
+    what each telling token adds beyond that.
+    """
 
+    languages: list[str]
+    base: DataFrame
+    added: DataFrame
 
-def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Fits on about TRAINING_DOCUMENTS of the labelled `docs`, drawn by doc_id."""
+
+def scope(docs: DataFrame, languages: list[str]) -> Column:
+    """The place of a document's language in `languages`, from 1, or 0: a number, so that grouping needs no sort."""
+    if "lang" not in docs.columns or not languages:
+        return F.lit(0).cast("long")
+    return F.coalesce(F.array_position(F.array(*map(F.lit, languages)), F.col("lang").cast("string")), F.lit(0)).cast("long")
+
+
+def distinct_tokens(text: str) -> Column:
+    return F.array_distinct(F.array_remove(F.split(F.lower(text), SEPARATOR), ""))
+
+
+def training_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[str]]:
+    """(doc_id, domain) of about TRAINING_DOCUMENTS of each language, and the languages with enough of them."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     known = labels.select(F.col("doc_id").cast("long"), domain.alias("domain")).where("domain IS NOT NULL AND doc_id IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.min("domain").alias("domain"))
-    part = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
-    known = saved(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)))
-    sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
-    size = {d: sizes.get(d, 0) for d in DOMAINS}
-    every = sum(size.values())
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
-    held = texts.select("domain", F.explode(F.array_distinct(F.split(F.lower("text"), SEPARATOR))).alias("token"))
-    counts = held.where("token <> ''").groupBy("token").agg(*(F.count_if(F.col("domain") == d).alias(d) for d in DOMAINS))
-    total = reduce(add, map(F.col, DOMAINS))
-    gains = []
-    for d in DOMAINS:
-        own, other = F.col(d) / max(1, size[d]), (total - F.col(d) + 1) / (every - size[d] + 1)
-        gains.append(F.when((own >= LEAST_PART) & (own >= other * LEAST_LIFT), own * F.log(own / other)).otherwise(0.0))
-    telling = counts.withColumn("gain", F.greatest(*gains)).where("gain > 0").orderBy(F.desc("gain"), "token").limit(VOCABULARY).collect()
-    chance = {d: [(r[d] + 0.5) / (size[d] + 1) for r in telling] for d in DOMAINS}
-    return Classifier(
-        [r["token"] for r in telling],
-        {d: log((size[d] + 1) / (every + 3)) + sum(log(1 - min(p, 0.999)) for p in chance[d]) for d in DOMAINS},
-        {d: [log(p / (1 - min(p, 0.999))) for p in chance[d]] for d in DOMAINS},
-    )
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    known = saved(known.join(docs.select(F.col("doc_id").cast("long"), lang.alias("lang")), "doc_id").groupBy("doc_id", "domain").agg(F.min("lang").alias("lang")))
+    sizes = known.groupBy("lang").count()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < TRAINING_DOCUMENTS * 1_000_000
+    large = [r["lang"] for r in sizes.where((F.col("count") >= LEAST_DOCUMENTS) & (F.col("lang") != "")).collect()]
+    return saved(known.join(F.broadcast(sizes), "lang").where(drawn).select("doc_id", "domain")), large
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Fits on the labelled `docs`. Tokens are chosen and weighed within each scope, so that those of small languages count."""
+    known, languages = training_documents(docs, labels)
+    texts = docs.join(F.broadcast(known.withColumnRenamed("doc_id", "of")), F.col("doc_id").cast("long") == F.col("of"))
+    texts = texts.select(scope(docs, languages).alias("scope"), "domain", distinct_tokens("text").alias("tokens"))
+
+    def by_domain(rows: DataFrame, value: Column, prefix: str, *keys: str) -> DataFrame:
+        """Sums of `value` for each domain, by scope and `keys`."""
+        own = saved(rows.groupBy("scope", *keys).agg(*(F.sum(F.when(F.col("domain") == d, value).otherwise(0)).alias(prefix + d) for d in DOMAINS)))
+        every = own.groupBy(*keys).agg(*(F.coalesce(F.sum(prefix + d), F.lit(0)).alias(prefix + d) for d in DOMAINS))
+        return own.where("scope <> 0").unionByName(every.withColumn("scope", F.lit(0).cast("long")))
+
+    total = lambda prefix="": reduce(add, (F.col(prefix + d) for d in DOMAINS))
+    sizes = by_domain(texts, F.lit(1), "docs_").join(by_domain(texts, F.coalesce(F.size("tokens"), F.lit(0)), "tokens_"), "scope")
+    held = by_domain(texts.select("scope", "domain", F.explode("tokens").alias("token")), F.lit(1), "", "token")
+    held = held.join(F.broadcast(sizes), "scope")
+    telling = F.lit(False)
+    for d in DOMAINS[1:]:  # good documents are those without such tokens
+        expected = (total() - F.col(d) + 1) / (total("docs_") - F.col(f"docs_{d}") + 1) * F.col(f"docs_{d}")
+        surprise = F.when(F.col(d) > 0, F.col(d) * F.log(F.col(d) / expected) - F.col(d) + expected)
+        telling |= (F.col(d) >= expected * LEAST_LIFT) & (surprise >= LEAST_SURPRISE)
+    # Chances and lengths lean on those of all domains, the more so in a small domain.
+    leaning = lambda own, every, d: (F.col(own) + every / total("docs_") * ADDED_DOCUMENTS) / (F.col(f"docs_{d}") + ADDED_DOCUMENTS)
+    length = lambda d: F.greatest(leaning(f"tokens_{d}", total("tokens_"), d), F.lit(1.0))
+    chance = lambda d: F.least(leaning(d, total(), d), F.lit(0.999))
+    odds = [(F.log(chance(d) / (1 - chance(d))) - F.log(length(d))).alias(d) for d in DOMAINS]
+    absent = [(F.log1p(-chance(d)) / length(d)).alias(f"absent_{d}") for d in DOMAINS]
+    added = saved(held.where(telling).select("scope", "token", *odds, *absent))
+    absent = added.groupBy("scope").agg(*(F.sum(f"absent_{d}").alias(f"absent_{d}") for d in DOMAINS))
+    prior = [F.log((F.col(f"docs_{d}") + 1) / (total("docs_") + len(DOMAINS))).alias(f"prior_{d}") for d in DOMAINS]
+    base = saved(sizes.select("scope", *prior).join(absent, "scope", "left").fillna(0.0))
+    return Classifier(languages, base, added.select("scope", "token", *DOMAINS))
 
 
 def memberships(docs: DataFrame, model: Classifier) -> DataFrame:
     """doc_id, n_tokens and a probability for each domain, for each distinct doc_id."""
-    words = docs.select(F.col("doc_id").cast("long"), F.explode_outer(F.split(F.lower("text"), SEPARATOR)).alias("token"))
-    bits = F.lit(0)
-    if model.tokens:
-        listed = F.array(*map(F.lit, model.tokens))
-        table = docs.sparkSession.range(1).select(F.posexplode(listed).alias("at", "known"))
-        table = table.select("known", F.expr("shiftleft(1L, at)").alias("bit"))
-        words, bits = words.join(F.broadcast(table), F.col("token") == F.col("known"), "left"), F.col("bit")
-    found = words.groupBy("doc_id").agg(F.count_if(F.col("token") != "").alias("n_tokens"), F.coalesce(F.bit_or(bits.cast("long")), F.lit(0)).alias("bits"))
-
-    def score(d: str) -> Column:
-        each = [F.getbit("bits", F.lit(i)) * F.lit(value) for i, value in enumerate(model.added[d])]
-        return reduce(add, each, F.lit(model.base[d])).alias(d)
-
-    scored = found.select("doc_id", "n_tokens", *map(score, DOMAINS))
+    words = F.array_remove(F.split(F.lower("text"), SEPARATOR), "")
+    # Counted before the tokens are unfolded, so once for each text.
+    texts = docs.select(F.col("doc_id").cast("long"), scope(docs, model.languages).alias("scope"), words.alias("words"))
+    texts = texts.select("doc_id", "scope", F.coalesce(F.array_size("words"), F.lit(0)).alias("n"), F.array_distinct("words").alias("tokens"))
+    texts = texts.select("doc_id", "scope", "n", F.posexplode_outer("tokens").alias("at", "token"))
+    found = (
+        texts.join(F.broadcast(model.added), ["scope", "token"], "left")
+        .groupBy("doc_id")
+        .agg(
+            F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("n")).otherwise(0)).alias("n_tokens"),
+            F.count("token").alias("distinct"),
+            F.max("scope").alias("scope"),
+            *(F.coalesce(F.sum(d), F.lit(0.0)).alias(f"added_{d}") for d in DOMAINS),
+        )
+    )
+    scored = found.join(F.broadcast(model.base), "scope", "left")
+    score = lambda d: F.col(f"prior_{d}") + F.col("distinct") * F.col(f"absent_{d}") + F.col(f"added_{d}")
+    scored = scored.select("doc_id", "n_tokens", *(score(d).alias(d) for d in DOMAINS))
     odds = [F.exp(F.greatest(F.col(d) - F.greatest(*DOMAINS), F.lit(-MOST_EVIDENCE))).alias(d) for d in DOMAINS]
     scored = scored.select("doc_id", "n_tokens", *odds)
     return scored.select("doc_id", "n_tokens", *((F.col(d) / reduce(add, map(F.col, DOMAINS))).alias(d) for d in DOMAINS))
