@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.llm import mixing, near_duplicates, neighbours, packing, quality, scoring, secrets, sharding
+from tierline.llm import mixing, near_duplicates, neighbours, packing, personal, quality, scoring, secrets, sharding
 
 # Shares of all tokens by domain, and how far repetition may take their total.
 TARGET_SHARES = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
@@ -54,3 +54,8 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under models of the others."""
     return scoring.score_documents(read(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal.personal_data_digest(read(spark, folder, "documents"))
