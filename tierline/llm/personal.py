@@ -34,6 +34,8 @@ REACH = 80
 # A pattern counts if this part of its uses is followed by identifiers, of which so many differ.
 LEAST_CONFIDENCE, LEAST_IDENTIFIERS = 0.5, 3
 ROUNDS = 4
+# So many patterns (16 bytes each) are sent to all tasks at most; more are joined by a shuffle of counted words.
+FEW_PATTERNS = 1 << 20
 BLOCK = 256
 
 SPAN = "struct<start: long, end: long, found: string, before: string>"
@@ -98,10 +100,11 @@ VALID = {
 
 
 def patterns(before: Column) -> Column:
-    """The last word, and the last two, of the text before an identifier."""
+    """Hashes of the last word, and of the last two, of the text before an identifier."""
     last = F.regexp_extract(before, rf"([^{SPACE}]+)[{SPACE}]*$", 1)
     two = F.regexp_extract(before, rf"([^{SPACE}]+[{SPACE}]+[^{SPACE}]+)[{SPACE}]*$", 1)
-    return F.filter(F.array(F.lower(last), F.regexp_replace(F.lower(two), f"[{SPACE}]+", " ")), lambda p: p != "")
+    found = F.filter(F.array(F.lower(last), F.regexp_replace(F.lower(two), f"[{SPACE}]+", " ")), lambda p: p != "")
+    return F.transform(found, lambda p: F.xxhash64(p))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -121,8 +124,14 @@ def scanned(docs: DataFrame) -> DataFrame:
 def pattern_uses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often each `wanted` pattern is in all texts, whatever follows it."""
     words = F.split(F.lower(F.trim(F.regexp_replace("text", f"[{SPACE}]+", " "))), " ")
-    both = let(words, lambda w: F.concat(w, F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda one, two: F.concat(one, F.lit(" "), two))))
-    return docs.select(F.explode(both).alias("pattern")).join(wanted, "pattern").groupBy("pattern").agg(F.count("*").alias("uses"))
+    both = let(words, lambda w: F.concat(
+        F.transform(w, lambda one: F.xxhash64(one)),
+        F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda one, two: F.xxhash64(F.concat(one, F.lit(" "), two))),
+    ))
+    used = docs.select(F.explode(both).alias("pattern"))
+    if wanted.count() <= FEW_PATTERNS:
+        return used.join(F.broadcast(wanted), "pattern").groupBy("pattern").agg(F.count("*").alias("uses"))
+    return used.groupBy("pattern").agg(F.count("*").alias("uses")).join(wanted, "pattern")
 
 
 def trusted_patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -134,7 +143,8 @@ def trusted_patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
     edges = spans.select(F.explode(patterns(F.col("s.before"))).alias("pattern"), F.xxhash64("s.found").alias("identifier"), "s.seed")
     edges = saved(edges.groupBy("pattern", "identifier", "seed").agg(F.count("*").alias("n")))
     # Patterns that would not count even if all that follows them were identifiers need no scoring.
-    able = edges.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("differing")).where(F.col("differing") >= LEAST_IDENTIFIERS)
+    able = edges.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("differing")))
+    able = saved(able.where(F.col("differing") >= LEAST_IDENTIFIERS))
     able = pattern_uses(docs, able.select("pattern")).join(able, "pattern").where(F.col("followed") >= LEAST_CONFIDENCE * F.col("uses"))
     edges = saved(edges.join(able.select("pattern", "uses"), "pattern"))
 
