@@ -143,7 +143,7 @@ def trusted_patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
     edges = spans.select(F.explode(patterns(F.col("s.before"))).alias("pattern"), F.xxhash64("s.found").alias("identifier"), "s.seed")
     edges = saved(edges.groupBy("pattern", "identifier", "seed").agg(F.count("*").alias("n")))
     # Patterns that would not count even if all that follows them were identifiers need no scoring.
-    able = edges.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("differing")))
+    able = edges.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("differing"))
     able = saved(able.where(F.col("differing") >= LEAST_IDENTIFIERS))
     able = pattern_uses(docs, able.select("pattern")).join(able, "pattern").where(F.col("followed") >= LEAST_CONFIDENCE * F.col("uses"))
     edges = saved(edges.join(able.select("pattern", "uses"), "pattern"))
