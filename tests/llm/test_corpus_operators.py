@@ -252,6 +252,33 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(found[i].component_id == min(np.flatnonzero(linked[i])) for i in range(300, 360))
 
 
+def test_pairs_beside_a_large_group_are_found(spark, monkeypatch):
+    # Cells as narrow as those of millions of vectors.
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 0.05)
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=(400, 24))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    across = rng.normal(size=one.shape)
+    across -= (across * one).sum(1)[:, None] * one
+    across /= np.linalg.norm(across, axis=1)[:, None]
+    pairs = np.concatenate([one, 0.96 * one + np.sqrt(1 - 0.96**2) * across])
+    group = np.concatenate([np.repeat(pairs[:1], 300, 0), pairs[0] + rng.normal(size=(300, 24)) * 0.01])
+    vectors = np.concatenate([pairs, group])
+    linked = (u := vectors / np.linalg.norm(vectors, axis=1)[:, None]) @ u.T >= 0.95
+    data = [(i, list(map(float, v))) for i, v in enumerate(vectors)] + [(5000, [1.0, 2.0])]
+    found = {r.vec_id: r.n_links for r in neighbours.near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    right = [found[i] == linked[i].sum() - 1 for i in range(len(vectors))]
+    assert np.mean(right[:800]) >= 0.95 and np.mean(right[800:]) >= 0.95
+    assert all(found[i] <= linked[i].sum() - 1 for i in range(len(vectors))) and found[5000] == 0
+
+
+def test_incomplete_links_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_ROUNDS", 1)
+    monkeypatch.setattr(neighbours, "passes", lambda truth, known: False)
+    with pytest.raises(RuntimeError):
+        neighbours.near_duplicate_vectors(spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<double>"))
+
+
 def test_preferences(spark):
     # Made-up chat turns.
     shared = [(0, "system", "be brief"), (1, "user", "hi <|end|>"), (2, "assistant", None)]

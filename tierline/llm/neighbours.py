@@ -2,9 +2,10 @@
 
 Each vector keeps a short list of its nearest neighbours. The lists start from cells of
 random hyperplanes, and a round of descent compares the neighbours of each vector with
-each other. More rounds follow until a brute-force audit of some vectors finds
-enough of their links. Lists are too short for groups of many copies, so in the end the
-vectors of each connected component are compared block by block, which counts every link.
+each other. A list that is full of links is made longer. Rounds go on until a brute-force audit
+finds enough of the links of both kinds of vectors, those with few links and those with many. In the
+end the vectors of each connected component are compared block by block, which counts every
+link, also where a group is larger than any list. Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from tierline.llm.graph import connected_components, saved
 
-LIST_SIZE = 6
+# A list starts with this size and may grow to the other; components make up for what longer lists would hold.
+LIST_SIZE, LONGEST_LIST = 6, 96
 # New cells in each round, and the vectors in a cell on average.
 TABLES, CELL_SIZE = 6, 64
-MOST_ROUNDS = 6
-# Vectors whose links are counted by brute force after each round, at most, and the part that must be known.
-AUDITED, LEAST_RECALL = 400, 0.97
+# Vectors whose links are counted by brute force, at most, and the part that must be known, on average by vector.
+AUDITED, LEAST_RECALL = 2000, 0.97
+# Ten million vectors need about four rounds, and each factor of ten about two more.
+MOST_ROUNDS = 30
 # The most vectors that are compared at once, and the vectors in a task, on average.
 BLOCK, TASK_ROWS = 1024, 20_000
 
@@ -91,16 +94,19 @@ def compared(placed: DataFrame, rows: int) -> DataFrame:
     return placed.withColumn("task", task).groupBy("task").applyInArrow(nearest_within, LISTS)
 
 
-def shortened(lists: DataFrame) -> DataFrame:
-    """The LIST_SIZE nearest of each vector's neighbours."""
-    once = lists.groupBy("vec_id", "neighbour").agg(F.max("similarity").alias("similarity"))
+def shortened(lists: DataFrame, least: float) -> DataFrame:
+    """The nearest of each vector's neighbours: LIST_SIZE, or twice the links that its `held` list had if those are more."""
+    held = F.count_if(F.col("held") & (F.col("similarity") >= least)).over(Window.partitionBy("vec_id"))
+    once = lists.groupBy("vec_id", "neighbour").agg(F.max("similarity").alias("similarity"), F.max("held").alias("held"))
     rank = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("similarity"), "neighbour"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= LIST_SIZE).drop("rank")
+    size = F.greatest(F.lit(LIST_SIZE), F.least(2 * held, F.lit(LONGEST_LIST)))
+    return once.withColumn("rank", rank).withColumn("size", size).where("rank <= size").select("vec_id", "neighbour", "similarity")
 
 
 def linked_within(table: pa.Table, least: float) -> pa.Table:
-    """For each row of a pair of blocks, how many rows of the other block (or of its own) it links with."""
+    """For each row of a pair of blocks, with how many rows of the other block (or of its own) it links, and for how many vectors they stand."""
     ids, block, units = table["vec_id"].to_numpy(), table["block"].to_numpy(), matrix(table["unit"], table.num_rows)
+    equals = np.stack([np.ones(len(ids), np.int64), table["equals"].to_numpy()], 1)
     keys = np.stack([table[c].to_numpy() for c in ("component", "low", "high")])
     order, found = np.lexsort(keys), []
     for rows in np.split(order, np.flatnonzero((np.diff(keys[:, order]) != 0).any(0)) + 1):
@@ -110,21 +116,22 @@ def linked_within(table: pa.Table, least: float) -> pa.Table:
         if low == high:
             np.fill_diagonal(linked, False)
         else:
-            found.append((ids[other], linked.sum(0)))
-        found.append((ids[one], linked.sum(1)))
-    return pa.table({"vec_id": np.concatenate([x[0] for x in found]), "n": np.concatenate([x[1] for x in found])})
+            found.append((ids[other], linked.T @ equals[one]))
+        found.append((ids[one], linked @ equals[other]))
+    counts = np.concatenate([x[1] for x in found])
+    return pa.table({"vec_id": np.concatenate([x[0] for x in found]), "differing": counts[:, 0], "n": counts[:, 1]})
 
 
 def count_links(units: DataFrame, components: DataFrame, least: float) -> DataFrame:
-    """vec_id and n_links: the links of each vector within its component."""
+    """vec_id, n_links and `differing`: the links of each vector within its component, and those with equal ones counted once."""
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = components.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.col("id").alias("vec_id"), "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
     task = F.pmod(F.xxhash64("component", "low", "high"), F.lit(1 + pairs.count() // (4 * BLOCK)))
-    counted = pairs.join(units, "vec_id").groupBy(task.alias("task")).applyInArrow(lambda t: linked_within(t, least), "vec_id long, n long")
-    return counted.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    counted = pairs.join(units, "vec_id").groupBy(task.alias("task")).applyInArrow(lambda t: linked_within(t, least), "vec_id long, differing long, n long")
+    return counted.groupBy("vec_id").agg(F.sum("n").alias("n_links"), F.sum("differing").alias("differing"))
 
 
 def true_links(units: DataFrame, least: float) -> dict[int, int]:
@@ -142,7 +149,23 @@ def true_links(units: DataFrame, least: float) -> dict[int, int]:
     if not drawn:
         return {}
     counts = units.mapInArrow(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
-    return {r["vec_id"]: r["n"] - 1 for r in counts.collect()}
+    return {r["vec_id"]: r["n"] - 1 for r in counts.collect() if r["n"] > 1}
+
+
+def passes(truth: dict[int, int], known: dict[int, int]) -> bool:
+    """Whether enough links are known, on average, of the vectors with few links and of those with many."""
+    for few in (True, False):
+        parts = [known.get(vec_id, 0) / n for vec_id, n in truth.items() if (n <= LIST_SIZE) == few]
+        if parts and sum(parts) < LEAST_RECALL * len(parts):
+            return False
+    return True
+
+
+def distinct_vectors(units: DataFrame) -> DataFrame:
+    """One row for each vector of `units`: its smallest vec_id and how many rows equal it. Short vectors are filled up with zeros."""
+    width = units.agg(F.max(F.size("unit"))).first()[0] or 0
+    filled = F.concat("unit", F.array_repeat(F.lit(0.0), width - F.size("unit")))
+    return units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("equals")).select("vec_id", "equals", filled.alias("unit"), F.xxhash64("unit").alias("key"), F.xxhash64(F.lit(1), "unit").alias("other_key"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -151,31 +174,38 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     Returns vec_id, n_links (other vectors that it links with), component_id (smallest
     vec_id that links lead to) and kept (the vector is that one). NULL, empty and zero vectors
     and those with NULL or non-finite components link with nothing, nor do rows without
-    vec_id, which are kept. Of rows that share a vec_id, one is compared. All vectors must
-    have one length. Further columns are ignored.
+    vec_id, which are kept. Of rows that share a vec_id, one is compared. Shorter vectors count as filled
+    up with zeros. Further columns are ignored. Raises an error if the audit still fails after MOST_ROUNDS.
     """
-    units = saved(unit_vectors(vectors))
-    rows = units.count()
+    every = saved(unit_vectors(vectors))
+    distinct = saved(distinct_vectors(every))
+    units, rows = distinct.select("vec_id", "unit"), distinct.count()
     bits, truth, lists = max(0, int(np.log2(max(1, rows / CELL_SIZE)))), true_links(units, least), None
+    new, old = F.lit(False).alias("held"), F.lit(True).alias("held")
     for seed in range(MOST_ROUNDS):
-        found = compared(cells(units, bits, seed), rows * TABLES)
-        lists = saved(shortened(found if lists is None else found.unionByName(lists)))
+        found = compared(cells(units, bits, seed), rows * TABLES).select("*", new)
+        lists = saved(shortened(found if lists is None else found.unionByName(lists.select("*", old)), least))
         # Neighbours of neighbours: a vector's place is visited by itself and by those in its list, or that list it.
         around = [("vec_id", "neighbour"), ("neighbour", "vec_id"), ("vec_id", "vec_id")]
         visits = reduce(DataFrame.unionByName, (lists.select(F.col(a).alias("place"), F.col(b).alias("vec_id")) for a, b in around))
-        descended = compared(visits.distinct().join(units, "vec_id"), rows * LIST_SIZE * 2)
-        lists = saved(shortened(descended.unionByName(lists)))
+        descended = compared(visits.distinct().join(units, "vec_id"), rows * LIST_SIZE * 2).select("*", new)
+        lists = saved(shortened(descended.unionByName(lists.select("*", old)), least))
         components = connected_components(lists.where(F.col("similarity") >= least).select(F.col("vec_id").alias("a"), F.col("neighbour").alias("b")))
         heads = components.select(F.col("component").alias("id"), "component").distinct()
         components = saved(components.unionByName(heads))
-        links = saved(count_links(units, components, least))
-        known = {r["vec_id"]: r["n_links"] for r in links.where(F.col("vec_id").isin(list(truth))).collect()}
-        if sum(known.get(v, 0) for v in truth) >= LEAST_RECALL * sum(truth.values()):
+        links = saved(count_links(distinct.select("vec_id", "unit", "equals"), components, least))
+        known = {r["vec_id"]: r["differing"] for r in links.where(F.col("vec_id").isin(list(truth))).collect()}
+        if passes(truth, known):
             break
-    ids = vectors.select(F.col("vec_id").cast("long"))
-    joined = ids.join(links, "vec_id", "left").join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return joined.select(
+    else:
+        raise RuntimeError(f"links of too many vectors are missing after {MOST_ROUNDS} rounds")
+    found = distinct.join(links, "vec_id", "left").join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
+        "key", "other_key", (F.coalesce("n_links", F.lit(0)) + F.col("equals") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
+    )
+    keyed = every.select("vec_id", F.xxhash64("unit").alias("key"), F.xxhash64(F.lit(1), "unit").alias("other_key"))
+    found = keyed.join(found, ["key", "other_key"]).select("vec_id", "n_links", "component_id")
+    component = F.coalesce("component_id", "vec_id")
+    return vectors.select(F.col("vec_id").cast("long")).join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
