@@ -306,6 +306,82 @@ def test_licences(spark):
     ]
 
 
+WRAPPED = """#!/bin/sh
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+echo done
+"""
+WHOLE_MIT = """MIT License
+
+Copyright (c) 2020 Acme
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+THIRD = """3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+WHOLE_APACHE = """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.
+"""
+
+
+@pytest.mark.parametrize("text, licence", [
+    (WRAPPED, "GPL-3.0"), (WRAPPED.replace("version 3", "version 2"), "GPL-2.0"), (WHOLE_MIT, "MIT"), (WHOLE_APACHE, "Apache-2.0"),
+    (BSD + DISCLAIMER, "BSD-2-Clause"), (BSD + THIRD + DISCLAIMER, "BSD-3-Clause"), ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "GPL-3.0"),
+    ("// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"), ("The MIT License", "MIT"),
+    ("Copyright 2020 Acme. Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("the licence of the software is a work in public", None),
+])
+def test_licence_texts_and_headers(text, licence):
+    assert licenses.Matcher(licenses.TEMPLATES, 0.75).best(text.encode())[1] == licence
+
+
+def test_stretches_equal_a_plain_cosine():
+    rng = random.Random(2)
+    templates = [("one", "a b c d e a"), ("two", "a b f"), ("three", "g a h i j k l m")]
+    matcher = licenses.Matcher(templates, 0.5)
+    having = Counter(w for _, t in templates for w in set(t.split()))
+    idf = lambda w: np.log(4 / (1 + having[w])) + 1
+    weigh = lambda words: {w: n * idf(w) for w, n in Counter(words).items()}
+    for _ in range(300):
+        words = rng.choices("abcdefghijklmxyz", k=rng.choice([1, 3, 9, 40]))
+        scores = {}
+        for name, template in templates:
+            own, size = weigh(template.split()), len(template.split())
+            for at in range(max(1, len(words) - size + 1)):
+                part = weigh(words[at : at + size])
+                dot = sum(part.get(w, 0) * v for w, v in own.items())
+                cosine = dot / np.sqrt(sum(v * v for v in own.values()) * sum(v * v for v in part.values()))
+                scores[name] = max(scores.get(name, 0), cosine)
+        similarity, name = matcher.best(" ".join(words).encode())
+        best = max(scores.values())
+        assert abs(similarity - best * (best >= 0.5)) < 1e-6 and (name is None or abs(scores[name] - best) < 1e-6)
+
+
 def test_mixing_reaches_its_targets(spark):
     rng = random.Random(4)
     kinds = [rng.choice(["good", "good", "good", "poor", "toxic"]) for _ in range(600)]

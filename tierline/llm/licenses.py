@@ -1,15 +1,17 @@
 """Licences of files: TF-IDF cosine to templates, then inheritance from directories.
 
-Whole files, and each line of them, are compared with notices of well-known licences. A
-file without one takes the licence of the licence file in its nearest ancestor directory.
+Every stretch of a file is compared with notices and beginnings of well-known licences of the same
+number of words, across line breaks and comment marks. A file without one takes
+the licence of the licence file in its nearest ancestor directory.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import log, sqrt
+from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +19,36 @@ from pyspark.sql import functions as F
 from tierline.llm.graph import saved
 from tierline.llm.text import text_bytes
 
-# Usual notices and opening paragraphs, by SPDX identifier.
+# Titles, notices, and parts that only one licence text has, by SPDX identifier.
 TEMPLATES = [
+    ("MIT", "MIT License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 ]
+# The tag that names a licence in the first lines of a source file.
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict(TEMPLATES)]
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 TO_SPACE = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in range(256))
 
@@ -44,65 +58,76 @@ def terms(text: bytes) -> list[bytes]:
     return text.lower().translate(TO_SPACE).split()
 
 
-VOCABULARY = frozenset(term for _, text in TEMPLATES for term in terms(text.encode()))
-
-
-def document_frequencies(files: DataFrame) -> tuple[dict[bytes, int], int]:
-    """In how many of all `files` each word of the templates is, and the number of files."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in text_bytes(batch["text"]):
-                counts.update(VOCABULARY.intersection(terms(text)))
-                counts[b""] += 1
-        yield pa.RecordBatch.from_pydict({"term": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-
-    counts = files.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "term binary, n long")
-    found = {bytes(r["term"]): r["n"] for r in counts.groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return found, found.pop(b"", 0)
+def squared_norms(words: list[bytes], squares: np.ndarray, size: int) -> np.ndarray:
+    """The squared TF-IDF length of each stretch of `size` words, from their squared weights."""
+    counts: Counter = Counter()
+    total, out = 0.0, []
+    for at, word in enumerate(words):
+        total += squares[at] * (2 * counts[word] + 1)
+        counts[word] += 1
+        if at >= size:
+            old = words[at - size]
+            counts[old] -= 1
+            total -= squares[at - size] * (2 * counts[old] + 1)
+        if at >= size - 1:
+            out.append(total)
+    return np.array(out)
 
 
 class Matcher:
-    """Finds the template that a text is most similar to."""
+    """Finds the template that a stretch of a text is most similar to.
+
+    Words are weighted by how few templates have them, others like the rarest, so
+    that the licence of a file does not depend on the files beside it.
+    """
 
-    def __init__(self, frequencies: dict[bytes, int], files: int, least: float):
-        self.least, self.rarest = least, log(1 + files) + 1
-        self.weights = {term: log((1 + files) / (1 + frequencies.get(term, 0))) + 1 for term in VOCABULARY}
+    def __init__(self, templates: list[tuple[str, str]], least: float):
+        counts = [Counter(terms(text.encode())) for _, text in templates]
+        having = Counter(term for own in counts for term in own)
+        self.places = {term: place for place, term in enumerate(having)}
+        idf = [log((1 + len(templates)) / (1 + n)) + 1 for n in [*having.values(), 0]]
+        self.least, self.weights = least, np.array(idf)
         self.templates, self.telling = [], set()
-        for name, text in TEMPLATES:
-            vector = {term: n * self.weights[term] for term, n in Counter(terms(text.encode())).items()}
-            norm = sqrt(sum(v * v for v in vector.values()))
-            vector = {term: v / norm for term, v in vector.items()}
-            self.templates.append((name, vector))
+        for (name, _), own in zip(templates, counts, strict=True):
+            vector = np.zeros(len(idf))
+            for term, n in own.items():
+                vector[self.places[term]] = n * idf[self.places[term]]
+            vector /= np.sqrt(vector @ vector)
+            self.templates.append((name, sum(own.values()), vector))
             # Without any of the heaviest terms of a template, the others can't reach the least similarity.
             rest = 1.0
-            for term in sorted(vector, key=vector.get, reverse=True):
+            for term in sorted(own, key=lambda term: vector[self.places[term]], reverse=True):
                 if rest < least * least:
                     break
                 self.telling.add(term)
-                rest -= vector[term] ** 2
-
-    def match(self, words: list[bytes]) -> tuple[float, str | None]:
-        counts = Counter(words)
-        vector = {term: n * self.weights.get(term, self.rarest) for term, n in counts.items()}
-        norm = sqrt(sum(v * v for v in vector.values())) or 1.0
-        scores = ((sum(vector.get(term, 0.0) * v for term, v in template.items()) / norm, name) for name, template in self.templates)
-        return max(scores, key=lambda found: found[0])
+                rest -= vector[self.places[term]] ** 2
 
     def best(self, text: bytes) -> tuple[float, str | None]:
-        """The best match of the whole text or of a line, or (0, None) if none is similar enough."""
+        """The best match of a stretch of the text as long as its template, or (0, None) if none is similar enough."""
         words = terms(text)
         if self.telling.isdisjoint(words):
             return 0.0, None
-        lines = (terms(line) for line in text.split(b"\n"))
-        found = max((self.match(x) for x in (words, *lines) if not self.telling.isdisjoint(x)), key=lambda x: x[0], default=(0.0, None))
-        return found if found[0] >= self.least else (0.0, None)
+        places = np.array([self.places.get(word, -1) for word in words])
+        weights = self.weights[places]
+        squares = weights * weights
+        total = np.append(0.0, np.cumsum(squares))
+        found: tuple[float, str | None] = (0.0, None)
+        for name, size, vector in self.templates:
+            size = min(size, len(words))
+            shared = np.append(0.0, np.cumsum(weights * vector[places]))
+            dots = shared[size:] - shared[:-size]
+            # Repeated words only make a stretch longer, so its similarity is at most this.
+            if (dots / np.sqrt(total[size:] - total[:-size])).max() < max(self.least, found[0]) - 1e-9:
+                continue
+            similarity = float((dots / np.sqrt(squared_norms(words, squares, size))).max())
+            if similarity >= self.least - 1e-9 and similarity > found[0] + 1e-9:
+                found = min(similarity, 1.0), name
+        return found
 
 
 def own_licences(files: DataFrame, least: float) -> DataFrame:
     """path, doc_id, licence and similarity by each file's own text."""
-    matcher = Matcher(*document_frequencies(files), least)
+    matcher = Matcher(TEMPLATES, least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
