@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
-from math import log10
+from math import exp, lgamma, log, log10, pi
 from zlib import crc32
 
 import numpy as np
@@ -222,18 +222,59 @@ def test_scores(docs, rows):
     assert unseen and max(unseen) < 3.5
 
 
-def test_context_tree_gives_probabilities():
-    codes, _ = scoring.grams([b"abracadabra" * 9, b"", b"abba"])
-    contexts, counts = [], []
-    for depth in range(3):
-        own = np.unique((codes >> 8) & ((1 << 8 * depth) - 1))
-        contexts.append(own)
-        counts.append(np.zeros((len(own), 256), np.int64))
-        np.add.at(counts[-1], (np.searchsorted(own, (codes >> 8) & ((1 << 8 * depth) - 1)), codes & 255), 1)
-    tree = scoring.ContextTree.fit(contexts, counts)
-    for scores in tree.scores:
-        assert np.allclose((10.0 ** scores.astype(float)).sum(1), 1, atol=1e-3)
-    assert 10 ** tree.score(np.array([(ord("a") << 16) | (ord("b") << 8) | ord("r")]))[0] > 0.7
+def plain_tree_score(texts: list[bytes], text: bytes) -> float:
+    """The log10 probability of `text` by one context tree for each decision, walked node by node."""
+    def steps(text: bytes):
+        data = bytes(5) + text + bytes(1)
+        for at in range(5, len(data)):
+            for level in range(8):
+                yield (level, data[at] >> (8 - level)), data[at - 5 : at], (data[at] >> (7 - level)) & 1
+
+    counts = defaultdict(lambda: [0, 0])
+    for learnt in texts:
+        for decision, before, bit in steps(learnt):
+            for depth in range(6):
+                counts[decision, before[5 - depth :]][bit] += 1
+    children = defaultdict(list)
+    for decision, context in counts:
+        if context:
+            children[decision, context[1:]].append((decision, context))
+
+    def logs(node) -> tuple[float, float]:
+        """Of the node's own estimator, and weighted with the nodes below."""
+        zeros, ones = counts[node]
+        own = lgamma(zeros + 0.5) + lgamma(ones + 0.5) - log(pi) - lgamma(zeros + ones + 1)
+        if len(node[1]) == 5:
+            return own, own
+        return own, np.logaddexp(own, sum(logs(child)[1] for child in children[node])) - log(2)
+
+    total = 0.0
+    for decision, before, bit in steps(text):
+        chance, left, last = 0.0, 1.0, 0.5
+        for depth in range(6):
+            node = decision, before[5 - depth :]
+            if node not in counts:
+                break
+            own, weighted = logs(node)
+            stop = 1.0 if depth == 5 else exp(own - log(2) - weighted)
+            last = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+            chance, left = chance + left * stop * last, left * (1 - stop)
+        chance += left * last
+        total += log10(chance if bit else 1 - chance)
+    return total
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 5])
+def test_tree_scores_equal_a_plain_tree(spark, monkeypatch, frequent):
+    monkeypatch.setattr(scoring, "FREQUENT_RUNS", frequent)
+    monkeypatch.setattr(scoring, "TASK_RUNS", 20)
+    texts = ["abracadabra " * 3, "abba", "", "Über abra", "cadabra öö", None, "zzz", "abra abba", "bar", "crab", "a b r a"]
+    found = scoring.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    lower = [(t or "").encode().lower() for t in texts]
+    learnt = [lower[r.doc_id] for r in found if not r.held_out]
+    assert 0 < len(learnt) < len(texts)
+    for r in found:
+        assert abs(r.score - plain_tree_score(learnt, lower[r.doc_id])) < 1e-6
 
 
 def test_vector_links_equal_all_pairs(spark):
