@@ -107,6 +107,21 @@ def test_outliers_of_a_group_are_rejected_and_others_kept(spark):
     assert kept == set(range(400))
 
 
+def test_robust_estimate_equals_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(900, 5)) @ rng.normal(size=(5, 5)), rng.normal(size=(100, 5)) + 12])
+    rows = spark.createDataFrame([("g", list(map(float, v))) for v in x], "`group` string, x array<double>")
+    quartiles = np.quantile(x, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    width, floor = (quartiles[2] - quartiles[0]) / 1.349, np.eye(5) * quality.LEAST_SPREAD**2
+    mean, inverse = quartiles[1], np.linalg.inv(np.diag(width**2) + floor)
+    for _ in range(quality.STEPS):
+        distance = np.einsum("ni,ij,nj->n", x - mean, inverse, x - mean)
+        core = x[distance <= np.quantile(distance, quality.CORE, method="inverted_cdf")]
+        mean, inverse = core.mean(0), np.linalg.inv(np.cov(core.T, bias=True) + floor)
+    found = quality.estimates(rows).first()
+    assert np.allclose(found["mean"], mean, atol=0.02) and np.allclose(np.reshape(found["inverse"], (5, 5)), inverse, rtol=0.05, atol=0.05)
+
+
 def test_secrets_by_pattern(spark):
     # Made-up credentials.
     texts = [
@@ -167,11 +182,21 @@ def test_packing_places_everything_without_conflicts(docs, rows):
         for r in held:
             assert r.offset == at
             at += r.end - r.start
-        assert at <= capacity
+        assert at <= capacity and all(len(r.content) == r.end - r.start for r in held)
         named = [source[r.doc_id] for r in held if source[r.doc_id] is not None]
         assert len(named) == len(set(named))
 
 
+def test_packing_keeps_texts_and_does_not_depend_on_order(docs, rows):
+    one, other = ({tuple(r) for r in packing.pack(d, 300).collect()} for d in (docs, docs.orderBy(F.rand(1))))
+    assert one == other
+    texts = defaultdict(list)
+    for r in sorted(one, key=lambda r: r[4]):
+        texts[r[3]].append(r[6])
+    seen = Counter(r[0] for r in rows)
+    assert all(b"".join(texts[doc_id]) == (text or "").encode() + b"\0" for doc_id, text, *_ in rows if seen[doc_id] == 1)
+
+
 def test_packing_takes_the_tightest_compatible_bin():
     rng = random.Random(1)
     bins, free, marks = packing.Bins(100, 400, 70), [], []
@@ -440,6 +465,9 @@ def test_mixing_reaches_its_targets(spark):
     assert right > 285
     mixed = mixing.mix(df, labels, targets, 1.2)
     assert mixed.columns == df.columns and mixed.where("doc_id < 600").distinct().count() > 330
+    names = ["domain", "copies", "of", "row", "rate", "scope", "tokens", "lang"]
+    wide = df.limit(50).select("*", *(F.lit("x").alias(name) for name in names))
+    assert mixing.mix(wide, labels, targets).columns == wide.columns
 
 
 def test_mixing_knows_rare_toxic_words_of_a_small_language(spark):

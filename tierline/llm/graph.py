@@ -1,4 +1,4 @@
-"""Connected components of an edge table."""
+"""Connected components of an edge table, and helpers for stored tables."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def to_all_tasks(df: DataFrame, most: int = 1 << 20) -> DataFrame:
+    """`df`, which is stored, with the hint to send it to all tasks if it has at most `most` rows."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node of the undirected `edges` (a, b) that has a smaller
     node in its component; `component` is the smallest node.

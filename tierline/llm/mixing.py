@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.graph import saved
+from tierline.llm.graph import saved, to_all_tasks
 
 DOMAINS = ("good", "poor", "toxic")
 # White space, commas and full stops separate tokens; each symbol is a token.
@@ -72,14 +72,14 @@ def training_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, l
     sizes = known.groupBy("lang").count()
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < TRAINING_DOCUMENTS * 1_000_000
     large = [r["lang"] for r in sizes.where((F.col("count") >= LEAST_DOCUMENTS) & (F.col("lang") != "")).collect()]
-    return saved(known.join(F.broadcast(sizes), "lang").where(drawn).select("doc_id", "domain")), large
+    return saved(known.join(sizes, "lang").where(drawn).select("doc_id", "domain")), large
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Fits on the labelled `docs`. Tokens are chosen and weighed within each scope, so that those of small languages count."""
     known, languages = training_documents(docs, labels)
-    texts = docs.join(F.broadcast(known.withColumnRenamed("doc_id", "of")), F.col("doc_id").cast("long") == F.col("of"))
-    texts = texts.select(scope(docs, languages).alias("scope"), "domain", distinct_tokens("text").alias("tokens"))
+    texts = docs.select(F.col("doc_id").cast("long"), scope(docs, languages).alias("scope"), "text").join(to_all_tasks(known), "doc_id")
+    texts = texts.select("scope", "domain", distinct_tokens("text").alias("tokens"))
 
     def by_domain(rows: DataFrame, value: Column, prefix: str, *keys: str) -> DataFrame:
         """Sums of `value` for each domain, by scope and `keys`."""
@@ -184,6 +184,6 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], growth: float = 1.0) -> DataFrame:
     """The rows of `docs`, each as many times as `mixing_rates` has copies of it."""
     copies = mixing_rates(docs, labels, targets, growth).where("copies > 0").select(F.col("doc_id").alias("of"), "copies")
-    kept = docs.join(copies, docs["doc_id"].cast("long").eqNullSafe(F.col("of")))
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return kept.withColumn("copies", times).select(*(docs[c] for c in docs.columns))
+    rows = docs.select(F.struct("*").alias("row"))
+    kept = rows.join(copies, F.col("row.doc_id").cast("long").eqNullSafe(F.col("of")))
+    return kept.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

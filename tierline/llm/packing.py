@@ -13,8 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Documents in a cell, on average: enough for bins to fill up, small enough for one task.
-CELL_DOCUMENTS = 4000
+from tierline.llm.text import text_bytes
+
+# Documents and bytes in a cell, on average: enough for bins to fill up, small enough for one task.
+CELL_DOCUMENTS, CELL_BYTES = 4000, 1 << 26
+
+
+END = b"\0"
 
 
 class Bins:
@@ -63,8 +68,10 @@ def mark_numbers(column: pa.ChunkedArray, first: int) -> tuple[np.ndarray, int]:
 
 
 def pack_cell(table: pa.Table, capacity: int) -> pa.Table:
-    """Bins for the rows of one cell (cell, doc_id, size, source, cluster)."""
-    sizes = table["size"].to_numpy()
+    """Bins for the rows of one cell (cell, doc_id, text, source, cluster), the same whatever their order."""
+    table = table.sort_by([(c, "ascending") for c in ("doc_id", "cluster", "source")])
+    texts = [text + END for text in text_bytes(table["text"])]
+    sizes = np.array([len(text) for text in texts])
     sources, used = mark_numbers(table["source"], 0)
     clusters, used = mark_numbers(table["cluster"], used)
     bins, whole, rows = Bins(capacity, len(sizes), used), 0, []
@@ -86,6 +93,7 @@ def pack_cell(table: pa.Table, capacity: int) -> pa.Table:
             "doc_id": table["doc_id"].take(found[:, 0]),
             "start": found[:, 2],
             "end": found[:, 3],
+            "content": pa.array([texts[i][start:end] for i, _, start, end, _ in found.tolist()], pa.binary()),
         }
     )
 
@@ -93,10 +101,11 @@ def pack_cell(table: pa.Table, capacity: int) -> pa.Table:
 def pack(docs: DataFrame, capacity: int = 4096) -> DataFrame:
     """Where each piece of each row of `docs` (doc_id, text, source) goes.
 
-    A sequence is `capacity` bytes: UTF-8 text, and one byte after each document that marks
+    A sequence is `capacity` bytes: UTF-8 text, and a zero byte after each document that marks
     its end. Documents that exceed it are cut; full pieces have a bin to themselves.
     Returns a row for each piece: cell and bin (together the sequence), offset in it,
-    doc_id, and start and end of the piece in the document's bytes, its end mark included.
+    doc_id, start and end of the piece in the document's bytes, and these bytes, `content`. The pieces of a
+    bin, joined by offset, are a training sequence.
 
     Two rows conflict if their sources are equal or their texts are equal but for white
     space and the case of ASCII letters. A NULL source conflicts with none. NULL and empty
@@ -106,12 +115,13 @@ def pack(docs: DataFrame, capacity: int = 4096) -> DataFrame:
     space = F.regexp_replace(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[ \t-\r]+", " ")
     items = docs.select(
         F.col("doc_id").cast("long"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.col("text").cast("binary").alias("text"),
         F.col("source").cast("string"),
         F.when(F.length("text") > 0, F.xxhash64(space)).alias("cluster"),
     )
-    cells = 1 + docs.select("doc_id").count() // CELL_DOCUMENTS
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    cells = 1 + max(rows // CELL_DOCUMENTS, size // CELL_BYTES)
     dealt = items.withColumn("cell", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(cells)))
     return dealt.groupBy("cell").applyInArrow(
-        lambda table: pack_cell(table, capacity), "cell long, bin long, offset long, doc_id long, start long, end long"
+        lambda table: pack_cell(table, capacity), "cell long, bin long, offset long, doc_id long, start long, end long, content binary"
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.graph import saved
+from tierline.llm.graph import saved, to_all_tasks
 from tierline.llm.text import text_bytes, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -33,9 +33,10 @@ LEAST_SPREAD = 0.08
 # Part of a group that its estimate rests on, and the chi-square value (5 degrees of freedom) below which as much lies.
 CORE, CORE_CHI2 = 0.75, 6.626
 STEPS = 4
-# A group needs this many documents and this part of all for an estimate of its own, which
-# bounds the number of groups; smaller sources are judged with the rest of their language.
-LEAST_ROWS, LEAST_SHARE = 200, 1e-4
+# A source needs this many documents for an estimate of its own; smaller ones are judged with the rest of their language.
+LEAST_ROWS = 200
+# Squared distance (chi-square with 5 degrees of freedom) that one normal vector in ten thousand exceeds.
+CUTOFF = 25.7
 
 
 def measures(text: bytes) -> tuple[int, ...]:
@@ -104,7 +105,7 @@ def _lang_key() -> Column:
 
 def with_group(rows: DataFrame, large: DataFrame) -> DataFrame:
     """`rows` with `group`: their source, else their language, else all, whichever is among the `large`."""
-    pair, lang = (F.broadcast(large.select(F.col("key").alias(c), F.col("key").alias(f"has_{c}"))) for c in ("pair", "lang_only"))
+    pair, lang = (to_all_tasks(large.select(F.col("key").alias(c), F.col("key").alias(f"has_{c}"))) for c in ("pair", "lang_only"))
     return (
         rows.withColumns({"pair": _pair_key(), "lang_only": _lang_key()})
         .join(pair, "pair", "left")
@@ -150,11 +151,11 @@ def estimates(rows: DataFrame) -> DataFrame:
     )
     for step in range(STEPS + 1):
         fit = saved(fit)
-        far = rows.join(F.broadcast(fit), "group").select("group", "x", distance2().alias("d"))
+        far = rows.join(to_all_tasks(fit), "group").select("group", "x", distance2().alias("d"))
         edge = saved(far.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("edge")))
         if step == STEPS:
             return saved(fit.join(edge, "group").select("group", "mean", "inverse", F.greatest(F.col("edge") / CORE_CHI2, F.lit(1.0)).alias("scale")))
-        core = far.join(F.broadcast(edge), "group").where("d <= edge")
+        core = far.join(to_all_tasks(edge), "group").where("d <= edge")
         sums = core.groupBy("group").agg(
             F.count("*").alias("n"),
             F.array(*(F.sum(F.col("x")[i]) for i in range(SIZE))).alias("sums"),
@@ -167,9 +168,8 @@ def estimates(rows: DataFrame) -> DataFrame:
 def fitted(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The groups large enough for an estimate of their own, and the estimates, from `stats` (lang, source, x)."""
     counts = saved(stats.groupBy(_pair_key().alias("key"), _lang_key().alias("lang_only")).agg(F.count("*").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
     languages = counts.groupBy(F.col("lang_only").alias("key")).agg(F.sum("n").alias("n"))
-    large = counts.select("key", "n").unionByName(languages).where(F.col("n") >= max(LEAST_ROWS, total * LEAST_SHARE))
+    large = counts.select("key", "n").unionByName(languages).where(F.col("n") >= LEAST_ROWS)
     large = saved(large.groupBy("key").agg(F.max("n").alias("n")).select("key"))
     return large, estimates(with_group(stats, large).select("group", "x"))
 
@@ -179,19 +179,19 @@ def judged(rows: DataFrame, fit: tuple[DataFrame, DataFrame], cutoff: float) ->
     large, groups = fit
     return (
         with_group(rows, large)
-        .join(F.broadcast(groups), "group", "left")
+        .join(to_all_tasks(groups), "group", "left")
         .withColumns({"base_failed": base_failed(), "distance2": distance2() / F.col("scale")})
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance2") <= cutoff, F.lit(True)))
         .drop("group", "mean", "inverse", "scale", "x")
     )
 
 
-def quality_verdicts(docs: DataFrame, cutoff: float = 41.0) -> DataFrame:
+def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Counts and verdict of every row of `docs` (doc_id, text, lang, source).
 
     base_failed: fewer than 10 words, or over a fifth of them in repeated windows of
     five. kept: not base_failed, and the squared distance from the row's group is at
-    most `cutoff`, which one normal vector in ten million exceeds. NULL and empty texts have no words and fail; a NULL language or source
+    most `cutoff`. NULL and empty texts have no words and fail; a NULL language or source
     is a value like any other. Further columns are ignored.
     """
     stats = measured(docs.select("doc_id", "text", "lang", "source"))
@@ -199,7 +199,7 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 41.0) -> DataFrame:
     return judged(stats, fitted(stats), cutoff).select("doc_id", *COUNTS[:5], "base_failed", "kept", "distance2")
 
 
-def keep_good(docs: DataFrame, cutoff: float = 41.0) -> DataFrame:
+def keep_good(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """The rows of `docs` that `quality_verdicts` keeps, with all their columns.
 
     The texts are measured twice, once for the estimates and once for the verdicts, so
