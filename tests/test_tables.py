@@ -24,6 +24,14 @@ def test_csv_roundtrip_keeps_every_field(spark, sf001):
     assert_matches_sql(got, storage.CSV_ROUNDTRIP_SQL, sf001)
 
 
+def test_csv_roundtrip_keeps_line_breaks_in_any_column(spark, sf0001, scratch):
+    # Corrupted on purpose: every fifth line has a break in each text column.
+    lines = read_feed(spark, sf0001, "order_lines_raw")
+    broken = [F.when(F.col("row_id").cast("long") % 5 == 0, F.concat(F.lit('a "b",\n'), c, F.lit("\n"))).otherwise(F.col(c)).alias(c) for c in ORDER_COLUMNS if c != "row_id"]
+    lines.select("row_id", *broken, "source_file", "file_time").write.parquet(f"{scratch}/order_lines_raw.parquet")
+    assert_matches_sql(storage.csv_roundtrip(spark, scratch), f"SELECT {', '.join(ORDER_COLUMNS)} FROM read_parquet('{scratch}/order_lines_raw.parquet/*.parquet')", scratch + "/none")
+
+
 def test_csv_edge_values(spark, scratch):
     # Made-up rows with quotes, commas, a line break, spaces and leading zeros.
     rows = [
@@ -34,7 +42,7 @@ def test_csv_edge_values(spark, scratch):
     df = spark.createDataFrame(rows, "name string, postal string, region string, cat string")
     path = os.path.join(scratch, "csv")
     write_csv(df, path)
-    back = read_csv(spark, path, multi_line=True)
+    back = read_csv(spark, path)
     assert back.schema == df.schema
     got = sorted((tuple(r) for r in back.collect()), key=str)
     want = sorted(rows, key=str)
@@ -265,7 +273,7 @@ def test_large_csv_file_is_read_by_several_tasks(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
     try:
-        back = read_csv(spark, path)
+        back = read_csv(spark, path, multi_line=False)
         assert back.rdd.getNumPartitions() > 3 and back.count() == 200_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)

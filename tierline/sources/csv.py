@@ -4,9 +4,9 @@ Writing quotes any field that holds a comma, a quote or a line break and doubles
 inner quotes; it keeps leading and trailing spaces (Spark's CSV writer trims them
 unless told otherwise). Reading uses the same quote and escape character, so a
 product name such as `Box 5" x 8", red` stays one field and the measures after it
-do not shift. Large files are read by several tasks, which takes each line break as the
-end of a row. Where quoted fields hold line breaks, pass `multi_line=True`: each file is
-then one task.
+do not shift. Quoted fields may hold line breaks, so each file is read by one task; writing
+starts a new file after MOST_ROWS rows. A single large file that is known to have no such
+field can be read by several tasks with `multi_line=False`.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 QUOTE = '"'
+# Rows in a written file, about 250 MB of order lines.
+MOST_ROWS = 1_000_000
 
 READ_OPTIONS = {
     "header": "true",
@@ -32,6 +34,7 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "maxRecordsPerFile": str(MOST_ROWS),
 }
 
 
@@ -40,7 +43,7 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     infer_types: bool = False,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read header CSV files.
 
