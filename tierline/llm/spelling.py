@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tierline.llm.graph import saved
+from tierline.llm.graph import saved, to_all_tasks
 from tierline.llm.text import text_bytes
 
 SHORTEST, LONGEST = 2, 4
 # A gram that more places of words have than this is made longer.
-FREQUENT = 64
+FREQUENT = 1024
 # Words shorter than this could lose all but one of their grams in an edit.
 LEAST_CHARS = 5
 LETTERS = "a-zÀ-ÿ"
@@ -54,7 +54,7 @@ def word_counts(docs: DataFrame, least_chars: int, least_count: int) -> DataFram
 
 
 def grams(words: DataFrame) -> DataFrame:
-    """word, n and `grams`: from each place of a word, its gram and how many places of all words have it."""
+    """word, n, `grams` from each place of the word and, for each of them, how many places of all words have it."""
     characters = F.split(F.concat(F.lit("^"), "word", F.lit("$")), "")
     longest = F.get(F.transform(F.array(characters), lambda c: F.transform(
         F.sequence(F.lit(1), F.size(c) - 1), lambda at: F.array_join(F.slice(c, at, F.lit(LONGEST)), "")
@@ -64,44 +64,46 @@ def grams(words: DataFrame) -> DataFrame:
     for size in range(SHORTEST, LONGEST):
         start = F.left("gram", F.lit(size))
         frequent = places.groupBy(start.alias("start")).agg(F.count("*").alias("places")).where(F.col("places") > FREQUENT)
-        frequent = frequent.select("start", F.lit(True).alias("frequent"))
-        places = places.withColumn("start", start).join(frequent, "start", "left")
+        frequent = saved(frequent.select("start", F.lit(True).alias("frequent")))
+        places = places.withColumn("start", start).join(to_all_tasks(frequent), "start", "left")
         places = places.withColumn("gram", F.when(F.col("frequent"), F.col("gram")).otherwise(F.col("start"))).drop("start", "frequent")
-    lists = places.groupBy("gram").agg(F.count("*").alias("places"))
+    lists = saved(places.groupBy("gram").agg(F.count("*").alias("places")))
     gram = F.struct("at", "gram", "places")
-    return places.join(lists, "gram").groupBy("word", "n").agg(F.sort_array(F.collect_list(gram)).alias("grams"))
+    cut = places.join(to_all_tasks(lists), "gram").groupBy("word", "n").agg(F.sort_array(F.collect_list(gram)).alias("cut"))
+    return cut.select("word", "n", F.col("cut.gram").alias("grams"), F.col("cut.places").alias("places"))
 
 
-def lookups(found: list[dict]) -> list[int]:
+def lookups(found: list[str], places: list[int]) -> list[int]:
     """The keys under which a word meets all words within one edit, from its grams in order of place.
 
     Of g grams, an edit affects a at most, so near words share g - a or more, and two or more
     of those are among the a + 2 rarest of each. A key is a pair of grams, whose list is much shorter than either's.
     """
-    covering = [0] * (len(found) + LONGEST)
-    seen: Counter = Counter()
-    tokens = []
-    for x in found:
-        for place in range(x["at"], x["at"] + len(x["gram"])):
-            covering[place] += 1
-        seen[x["gram"]] += 1
-        tokens.append((x["places"], x["gram"], seen[x["gram"]]))
-    rarest = sorted(tokens)[: max(covering) + 2]
-    return [xxh3_64_intdigest(f"{one[1]} {one[2]} {other[1]} {other[2]}") - (1 << 63) for one, other in combinations(rarest, 2)]
+    reach = [len(gram) for gram in found]
+    affected = max(sum(size > at - start for start, size in enumerate(reach[max(0, at - LONGEST + 1) : at + 1], max(0, at - LONGEST + 1))) for at in range(len(reach)))
+    if len(set(found)) < len(found):
+        seen: Counter = Counter()
+        for at, gram in enumerate(found):
+            found[at] = gram + " " * seen[gram]
+            seen[gram] += 1
+    rarest = [xxh3_64_intdigest(gram) for _, gram in sorted(zip(places, found, strict=True))[: affected + 2]]
+    return [(one * 3 + other) % (1 << 63) for one, other in combinations(rarest, 2)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): each word with each word one edit away."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.array(map(lookups, batch["grams"].to_pylist()), pa.list_(pa.int64()))
+            keys = pa.array(map(lookups, batch["grams"].to_pylist(), batch["places"].to_pylist()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], keys], ["word", "n", "keys"])
 
     keyed = saved(grams(words).mapInArrow(run, "word string, n long, keys array<long>")).select("word", "n", F.explode("keys").alias("key"))
-    other = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    close = (F.col("word") < F.col("near")) & (F.abs(F.char_length("word") - F.char_length("near")) <= 1)
-    pairs = keyed.join(other, "key").where(close & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n").distinct()
-    pairs = saved(pairs)
+    # Both sides are the same rows, so they are shuffled once.
+    one, other = keyed.alias("one"), keyed.alias("other")
+    word, near = F.col("one.word"), F.col("other.word")
+    close = (word < near) & (F.abs(F.char_length(word) - F.char_length(near)) <= 1) & (F.levenshtein(word, near, 1) == 1)
+    pairs = one.join(other, F.col("one.key") == F.col("other.key")).where(close)
+    pairs = saved(pairs.select("one.word", "one.n", near.alias("near"), F.col("other.n").alias("near_n")).distinct())
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
 
