@@ -29,7 +29,7 @@ FREQUENT = 1024
 LEAST_CHARS = 5
 LETTERS = "a-zÀ-ÿ"
 # Different words that a task counts before it passes them on.
-HELD_WORDS = 1 << 19
+HELD_WORDS = 1 << 17
 
 
 def word_counts(docs: DataFrame, least_chars: int, least_count: int) -> DataFrame:
