@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.graph import saved
-from tierline.llm.text import text_bytes, word_hashes
+from tierline.llm.text import MULTIPLIER, text_bytes, word_hashes
 
 # Bytes of context, and how many of them, the last ones, name a branch: a branch has at most 256 ** 2 whole contexts.
 DEPTH, BRANCH = 5, 3
@@ -198,21 +198,36 @@ def run_scores(counts: DataFrame) -> DataFrame:
     return placed.groupBy("task").applyInArrow(scores, "key long, uses long, score double")
 
 
-def most_used(scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and scores of the `most` rows of `scores` (key, uses, score) with most uses."""
-    found = scores.orderBy(F.desc("uses"), "key").limit(most).toArrow()
-    order = np.argsort(found["key"].to_numpy())
-    return found["key"].to_numpy()[order], found["score"].to_numpy()[order]
+class Table:
+    """Scores of the `most` rows of `scores` (key, uses, score) with most uses.
 
+    A slot for each hash of a key holds the place of the most used key with it. Others are
+    found by binary search, which takes longer.
+    """
 
-def looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are in the table, and their scores, 0 for others."""
-    own, scores = table
-    if not len(own):
-        return np.zeros(len(keys), bool), np.zeros(len(keys))
-    at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
-    found = own[at] == keys
-    return found, np.where(found, scores[at], 0.0)
+    def __init__(self, scores: DataFrame, most: int):
+        found = scores.orderBy(F.desc("uses"), "key").limit(most).toArrow()
+        order = np.argsort(found["key"].to_numpy())
+        self.keys, self.scores = found["key"].to_numpy()[order], found["score"].to_numpy()[order]
+        places = np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order))
+        self.bits = max(1, len(order)).bit_length() + 1
+        self.places = np.zeros(1 << self.bits, np.int32)
+        self.places[self.slots(self.keys[places[::-1]])] = places[::-1]
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * MULTIPLIER) >> np.uint64(64 - self.bits)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are in the table, and their scores, 0 for others."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = self.places[self.slots(keys)]
+        found = self.keys[at] == keys
+        rest = np.flatnonzero(~found)
+        at[rest] = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
+        found[rest] = self.keys[at[rest]] == keys[rest]
+        return found, np.where(found, self.scores[at], 0.0)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -228,7 +243,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = counts.where((F.col("kind") == WORD) & (F.col("n") > 0)).select("key", "uses", F.log10(F.col("n") + 1.0).alias("score"), "n")
     train, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     runs = saved(run_scores(counts.where(F.col("kind") == GRAM)))
-    model = docs.sparkSession.sparkContext.broadcast((most_used(words, FREQUENT_WORDS), most_used(runs, FREQUENT_RUNS)))
+    model = docs.sparkSession.sparkContext.broadcast((Table(words, FREQUENT_WORDS), Table(runs, FREQUENT_RUNS)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common_runs = model.value
@@ -237,13 +252,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
             sizes, known, base, scores, others = [], [], [], [], {WORD: [], GRAM: []}
             for part in pieces(texts):
                 codes, starts = grams(part)
-                found, values = looked_up(common_runs, codes)
+                found, values = common_runs.look_up(codes)
                 scores.append(np.add.reduceat(values, starts))
                 missing = np.flatnonzero(~found)
                 others[GRAM] += np.split(codes[missing], np.searchsorted(missing, starts[1:]))
             for text in texts:
                 hashes = hashed_words(text)
-                found, values = looked_up(common_words, hashes)
+                found, values = common_words.look_up(hashes)
                 sizes.append(len(hashes))
                 known.append(int(found.sum()))
                 base.append(float(values.sum()))
