@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions.calendar import month_index, utc_date
-from tierline.functions.convert import CONVERTERS, convert, fails_conversion
+from tierline.functions.convert import convert, fails_conversion
 from tierline.functions.measures import money_sql, rounded_sum
 from tierline.functions.names import normalized_names
 from tierline.operators.joins import lookup_join
@@ -108,43 +108,29 @@ def quarantine_load(
     return warehouse.read(QUARANTINE_TABLE)
 
 
-def _value_fails(column: Column, value: Column) -> Column:
-    """Whether `value` of the business column named by `column` fails its conversion."""
-    verdict = F.lit(False)
-    for c in CONVERTED_COLUMNS:
-        converted = CONVERTERS[ORDER_TYPES[c]](value)
-        verdict = F.when(column == c, value.isNotNull() & converted.isNull()).otherwise(verdict)
-    return verdict
-
-
 def column_null_profile(raw_orders: DataFrame) -> DataFrame:
     """Per business column: rows, NULLs, blanks, unconvertible values, distinct values.
 
-    Cells are counted per (column, value) first; each distinct value is then
-    classified once (NULL, blank, convertible or not), not once per row.
+    All but the distinct values are counted in one pass without a shuffle of rows. Distinct
+    values are told apart by 128 bits of hash, so long texts are not shuffled.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ORDER_COLUMNS])
-    per_value = (
-        raw_orders.select(F.explode(cells).alias("cell"))
-        .select("cell.column", "cell.value")
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bad", _value_fails(F.col("column"), F.col("value")))
-    )
-    position = {c: i for i, c in enumerate(ORDER_COLUMNS)}
-    order = F.create_map(*[x for c, i in position.items() for x in (F.lit(c), F.lit(i))])
-    return (
-        per_value.groupBy("column")
-        .agg(
-            F.sum("n").cast("long").alias("rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
-            F.sum(F.when(F.col("value").rlike(BLANK_PATTERN), F.col("n")).otherwise(0))
-            .cast("long")
-            .alias("blank"),
-            F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).cast("long").alias("bad"),
-            F.count("value").alias("distinct_values"),
+    found = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(c).alias("column"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col(c).isNull()).alias("nulls"),
+            F.count_if(F.col(c).rlike(BLANK_PATTERN)).alias("blank"),
+            F.count_if(_fails(c) if c in CONVERTED_COLUMNS else F.lit(False)).alias("bad"),
         )
-        .orderBy(order[F.col("column")])
+        for i, c in enumerate(ORDER_COLUMNS)
+    ]
+    counts = raw_orders.agg(F.array(*found).alias("found")).select(F.explode("found").alias("found")).select("found.*")
+    hashes = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("position"), F.xxhash64(c), F.xxhash64(F.lit(i), c))) for i, c in enumerate(ORDER_COLUMNS)]
+    values = raw_orders.select(F.explode(F.array_compact(F.array(*hashes))).alias("value")).distinct()
+    distinct = values.groupBy("value.position").agg(F.count("*").alias("distinct_values"))
+    return counts.join(distinct, "position", "left").orderBy("position").select(
+        "column", "rows", "nulls", "blank", "bad", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")
     )
 
 

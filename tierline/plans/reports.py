@@ -154,13 +154,18 @@ def ship_delay_by_mode(silver: DataFrame) -> DataFrame:
 
 
 def sales_by_segment_region(silver: DataFrame) -> DataFrame:
-    """Sales, profit, distinct customers and orders per segment and region."""
-    return _per_order(silver, ["segment", "region", "customer_id"]).groupBy("segment", "region").agg(
-        merge_sum("sales").alias("total_sales"),
-        merge_sum("profit").alias("total_profit"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_id").alias("total_orders"),
+    """Sales, profit, distinct customers and orders per segment and region.
+
+    Customers and orders are each counted over one row for each of them, and the two counts are put together by group.
+    """
+    group = ["segment", "region"]
+    customers = silver.groupBy(*group, "customer_id").agg(*partial_sum("sales", "sales"), *partial_sum("profit", "profit"))
+    totals = customers.groupBy(*group).agg(
+        merge_sum("sales").alias("total_sales"), merge_sum("profit").alias("total_profit"), F.count("customer_id").alias("customers")
     )
+    orders = silver.select(*group, "order_id").distinct().groupBy(*group).agg(F.count("order_id").alias("total_orders"))
+    columns = ["total_sales", "total_profit", "customers", "total_orders"]
+    return totals.unionByName(orders, allowMissingColumns=True).groupBy(*group).agg(*(F.max(c).alias(c) for c in columns))
 
 
 def customer_sales_totals(silver: DataFrame) -> DataFrame:
@@ -253,17 +258,22 @@ def return_rate_by_category(silver: DataFrame) -> DataFrame:
 
 
 def customer_first_last_order(silver: DataFrame) -> DataFrame:
-    """First and last order date, orders and active years per customer."""
+    """First and last order date, orders and active years per customer.
+
+    Lines are rolled up by order first. Each order brings the set of its years, nearly always a
+    single one, so a customer has no more different sets than there are years.
+    """
+    years = F.sort_array(F.collect_set(F.year("order_date")))
     return (
         silver.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "order_id", F.year("order_date").alias("year"))
-        .agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+        .groupBy("customer_id", "order_id")
+        .agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"), years.alias("years"))
         .groupBy("customer_id")
         .agg(
             F.min("first").alias("first_order_date"),
             F.max("last").alias("last_order_date"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("year").alias("active_years"),
+            F.count("order_id").alias("total_orders"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("years")))).cast("long").alias("active_years"),
         )
     )
 
