@@ -1,4 +1,4 @@
-"""Connected components of an edge table, and helpers for stored tables."""
+"""Helpers for stored tables."""
 
 from __future__ import annotations
 
@@ -17,34 +17,3 @@ def saved(df: DataFrame) -> DataFrame:
 def to_all_tasks(df: DataFrame, most: int = 1 << 20) -> DataFrame:
     """`df`, which is stored, with the hint to send it to all tasks if it has at most `most` rows."""
     return F.broadcast(df) if df.count() <= most else df
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(id, component) of every node of the undirected `edges` (a, b) that has a smaller
-    node in its component; `component` is the smallest node.
-
-    Alternates large-star and small-star rounds, which end in one star for each
-    component after a number of rounds logarithmic in its size. Loops, repeated edges
-    and NULL ends are ignored. No node's edges are ever gathered in one row.
-    """
-    high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = saved(edges.where("a <> b").select(high, low).distinct())
-    before = None
-    while (now := _digest(edges)) != before:
-        before = now
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = (
-            both.join(least, "a")
-            .where("b > a")
-            .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-            .distinct()
-        )
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        edges = saved(small.where("a <> b").distinct())
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-
-
-def _digest(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
