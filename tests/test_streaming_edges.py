@@ -10,9 +10,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from tierline.operators.multiset import multiset_equal
 from tierline.plans.bronze import BRONZE_ORDERS, ingest
+from tierline.plans.gold import REGIONAL_PERFORMANCE, read_category_mart, regional_performance, sales_by_category, update_marts
+from tierline.plans.silver import silver_from_feeds
 from tierline.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA
-from tierline.sources.tables import Warehouse
+from tierline.sources.tables import SchemaConflict, Warehouse, replace_parts
 from tierline.streaming.orders import (
     monthly_sales_result,
     order_line_stream,
@@ -78,6 +81,34 @@ def test_streamed_lines_join_the_batch_rows_once(spark, scratch):
     assert files == {"export_0.csv": 4, "export_1.csv": 2, "export_2.csv": 1}
 
 
+def test_a_repeated_batch_replaces_its_first_try(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    warehouse.overwrite(spark.range(3), "t")
+    warehouse.add(spark.range(10, 14), "t", "a-1")
+    warehouse.add(spark.range(20, 22), "t", "a-1")
+    assert sorted(r.id for r in warehouse.read("t").collect()) == [0, 1, 2, 20, 21]
+    with pytest.raises(SchemaConflict):
+        warehouse.add(spark.range(2).withColumn("more", F.lit(1)), "t", "a-2")
+
+
+def test_only_months_with_new_lines_are_computed_again(spark, sf0001, scratch):
+    silver, warehouse = silver_from_feeds(spark, sf0001), Warehouse(spark, scratch)
+    part = "order_date >= '2023-03-01' AND order_date < '2023-04-01'"
+    update_marts(silver.where(f"order_date IS NOT NULL AND NOT ({part})"), warehouse)
+    # A wrong figure planted in a month without new lines must stay as it is.
+    folder = warehouse.data_path(REGIONAL_PERFORMANCE)
+    other = warehouse.read(REGIONAL_PERFORMANCE).where("order_year = 2022 AND order_month = 5").withColumn("total_orders", F.lit(-1).cast("long"))
+    other.write.parquet(f"{scratch}/planted")
+    replace_parts(spark.read.parquet(f"{scratch}/planted"), folder, F.lit("month-2022-5"))
+    update_marts(silver, warehouse, [dt.date(2023, 3, 1), None])
+    got, whole = warehouse.read(REGIONAL_PERFORMANCE), regional_performance(silver)
+    planted = "order_year = 2022 AND order_month = 5"
+    assert {r.total_orders for r in got.where(planted).collect()} == {-1}
+    rest = f"NOT coalesce({planted}, false)"
+    assert multiset_equal(got.where(rest), whole.where(rest), whole.columns)
+    assert multiset_equal(read_category_mart(warehouse), sales_by_category(silver), read_category_mart(warehouse).columns)
+
+
 def test_rows_of_one_key_are_added_once_and_replaced_by_the_next_load(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     for key in ("a-1", "a-1", "a-2"):

@@ -14,6 +14,10 @@ Marts are stored sorted, with the group keys as tie-breakers so the order is tot
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ from tierline.functions.measures import mean_sql, merge_sum, money_sql, partial_
 from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.plans.silver import CLEAN_ORDERS_SQL, silver_clean_orders, silver_from_feeds, with_silver
 from tierline.session import new_work_dir
-from tierline.sources.tables import Warehouse
+from tierline.sources.tables import Warehouse, replace_parts
 
 SALES_BY_CATEGORY = "gold_sales_by_category"
 REGIONAL_PERFORMANCE = "gold_regional_performance"
@@ -104,6 +108,25 @@ def write_marts(silver: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]
     }
 
 
+def update_marts(silver: DataFrame, warehouse: Warehouse, months: list[date | None] | None = None) -> None:
+    """Bring both marts up to date after lines were added to `silver`.
+
+    `months` holds the first day of each month with new orders, and None for undated ones.
+    Only these months of the regional mart are computed again and replaced. That needs a
+    mart stored by month, so the first update, without `months`, stores all of it that way.
+    The few rows of the category mart all change with any new lines, so it is rewritten.
+    """
+    warehouse.overwrite(sales_by_category(silver), SALES_BY_CATEGORY)
+    part = F.concat_ws("-", F.lit("month"), "order_year", "order_month")
+    if months is None:
+        warehouse.overwrite(regional_performance(silver), REGIONAL_PERFORMANCE, part)
+    elif months:
+        day = F.col("order_date")
+        changed = [day.between(F.lit(month), F.last_day(F.lit(month))) if month else day.isNull() for month in months]
+        mart = regional_performance(silver.where(reduce(or_, changed)))
+        replace_parts(mart, warehouse.data_path(REGIONAL_PERFORMANCE), part)
+
+
 def read_category_mart(warehouse: Warehouse) -> DataFrame:
     """The stored category mart, sorted again (file order is not kept on read)."""
     return warehouse.read(SALES_BY_CATEGORY).orderBy(*category_order())

@@ -46,7 +46,7 @@ from tierline.plans.silver import SILVER_SQL, SILVER_TABLE, build_silver, write_
 from tierline.session import new_work_dir
 from tierline.sources.feeds import ORDER_LINES, ORDER_LINES_RELOAD, read_feed
 from tierline.sources.snapshots import UnknownVersion, VersionedTable
-from tierline.sources.tables import SchemaConflict, Warehouse
+from tierline.sources.tables import SchemaConflict, Warehouse, read_folder
 
 log = logging.getLogger(__name__)
 
@@ -192,16 +192,16 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def table_counts(spark: SparkSession, warehouse_root: str) -> dict[str, int]:
     """The rows that each table holds now."""
     tables = current_tables(Warehouse(spark, warehouse_root))
-    return {name: spark.read.parquet(*paths).count() for name, paths in tables.items()}
+    return {name: read_folder(spark, path).count() for name, path in tables.items()}
 
 
-def current_tables(warehouse: Warehouse) -> dict[str, list[str]]:
-    """The folders that hold the present rows of each table."""
+def current_tables(warehouse: Warehouse) -> dict[str, str]:
+    """The folder that holds the present rows of each table."""
     silver = VersionedTable(warehouse.spark, warehouse.path(SILVER_TABLE))
     version = silver.current_version()
     if version is None:
         raise UnknownVersion(f"{silver.root} has no versions yet")
-    return {name: silver.data_paths(version) if name == SILVER_TABLE else warehouse.data_paths(name) for name in TABLE_ORDER}
+    return {name: silver.data_path(version) if name == SILVER_TABLE else warehouse.data_path(name) for name in TABLE_ORDER}
 
 
 def layer_jobs(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -222,13 +222,14 @@ def layer_jobs(spark: SparkSession, raw_dir: str) -> DataFrame:
 def publish(spark: SparkSession, warehouse_root: str) -> list[str]:
     """Make the present rows of all tables readable by name in SQL; returns the names.
 
-    Each name is a view of the current database over the table's folders. Publish again
-    after a load or a restore; until then, the names show the earlier rows.
+    Each name is a view of the current database over the table's folder, streamed rows
+    included. Publish again after a load or a restore; until then, the names show the
+    earlier rows.
     """
     tables = current_tables(Warehouse(spark, warehouse_root))
-    for name, paths in tables.items():
-        parts = ("SELECT * FROM parquet.`{}`".format(path.replace("`", "``")) for path in paths)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+    for name, path in tables.items():
+        columns = ", ".join(f"`{column}`" for column in read_folder(spark, path).columns)
+        spark.sql("CREATE OR REPLACE VIEW {} AS SELECT {} FROM parquet.`{}`".format(name, columns, path.replace("`", "``")))
     return list(tables)
 
 

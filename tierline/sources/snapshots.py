@@ -3,15 +3,18 @@
 Every write stores its rows in a folder of its own and then appends one row to the
 version log. Readers resolve versions only through the log, so a write that fails
 before its log row leaves no visible version and the previous one stays current.
-Versions are numbered from 0 and never reused. Data folders are never changed once
-written, so a restore adds a version that points at the earlier version's folder:
-it copies no rows and erases nothing, whatever the table's size. An addition is a
-version too: it has the rows of the version before it and those in its own folder.
+Versions are numbered from 0 and never reused. A restore adds a version that points at
+the earlier version's folder: it copies no rows and erases nothing, whatever the table's
+size.
+
+Streams make no versions. Each of their micro-batches adds its rows to the version that is
+current, as a partition of that version's folder, and so to all versions that share the
+folder. `row_count` in the log is the number of rows a version was written with.
 
 Layout under the table folder:
 - ``data/<version>-<token>/``: the rows that one version wrote;
 - ``log/``: one row per version (version, operation, restored_from, row_count,
-  written_at, data_path, key).
+  written_at, data_path).
 
 One writer at a time is assumed; the log is small and is read on the driver.
 """
@@ -27,11 +30,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.sources.tables import align_to, merged_schema, same_columns
+from tierline.sources.tables import WHOLE, add_batch, align_to, merged_schema, read_folder
 
 WRITE = "WRITE"
 RESTORE = "RESTORE"
-ADD = "ADD"
 
 LOG_SCHEMA = T.StructType(
     [
@@ -41,7 +43,6 @@ LOG_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType()),
         T.StructField("written_at", T.TimestampType()),
         T.StructField("data_path", T.StringType()),
-        T.StructField("key", T.StringType()),
     ]
 )
 
@@ -94,22 +95,11 @@ class VersionedTable:
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one version; an unknown number is an error."""
-        return self.spark.read.parquet(*self.data_paths(version))
-
-    def data_paths(self, version: int) -> list[str]:
-        """The folders that hold the rows of one version."""
-        entries, found = {e.version: e for e in self.entries()}, []
-        while True:
-            if version not in entries:
-                raise UnknownVersion(f"{self.root} has no version {version}")
-            entry = entries[version]
-            if entry.operation == RESTORE:
-                version = entry.restored_from
-                continue
-            found.append(entry.data_path)
-            if entry.operation != ADD or version == 0:
-                return found[::-1]
-            version -= 1
+        return read_folder(self.spark, self.data_path(version))
+
+    def data_path(self, version: int) -> str:
+        """The folder that holds the rows of one version."""
+        return self._entry(version).data_path
 
     def version_at(self, at: datetime) -> int:
         """The newest version written at or before `at`; earlier than all is an error."""
@@ -156,34 +146,21 @@ class VersionedTable:
             current = self.read_version(entries[-1].version).schema
             df = align_to(df, merged_schema(current, df.schema))
         data_path, row_count = self._store(df, version)
-        if accept is not None and not accept(self.spark.read.parquet(data_path)):
+        if accept is not None and not accept(read_folder(self.spark, data_path)):
             return None
         self._append_log(version, operation, restored_from, row_count, self._now(entries), data_path)
         return version
 
-    def add(self, df: DataFrame, key: str) -> int:
-        """Add the rows of `df` to the current version as the next one, once for each `key`.
-
-        Returns the version that holds them. Columns that `df` lacks become NULL;
-        columns that the table lacks are an error.
-        """
-        entries = self.entries()
-        for entry in entries:
-            if entry.key == key:
-                return entry.version
-        last = entries[-1] if entries else None
-        if last is not None:
-            df = align_to(df, same_columns(self.read_version(last.version).schema, df.schema))
-        version = last.version + 1 if last else 0
-        data_path, added = self._store(df, version)
-        row_count = added + (last.row_count if last else 0)
-        self._append_log(version, ADD, None, row_count, self._now(entries), data_path, key)
-        return version
+    def add(self, df: DataFrame, key: str) -> None:
+        """Add the rows of `df` to the current version, once for each `key` (see `add_batch`)."""
+        if self.current_version() is None:
+            self.write(df.limit(0))
+        add_batch(df, self.data_path(self.current_version()), key)
 
     def _store(self, df: DataFrame, version: int) -> tuple[str, int]:
         """Write `df` to a new folder; returns it and the number of rows."""
         data_path = f"{self.root}/data/{version:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(data_path)
+        df.write.mode("errorifexists").parquet(f"{data_path}/{WHOLE}")
         # Parquet footers hold the row counts, so this reads no column data.
         return data_path, self.spark.read.parquet(data_path).count()
 
@@ -201,10 +178,10 @@ class VersionedTable:
         return new_version
 
     def same_data(self, left: int, right: int) -> bool:
-        """True when two versions read the very same data folders."""
-        return self.data_paths(left) == self.data_paths(right)
+        """True when two versions read the very same data folder."""
+        return self.data_path(left) == self.data_path(right)
 
-    def _append_log(self, version, operation, restored_from, row_count, written_us, data_path, key=None):
+    def _append_log(self, version, operation, restored_from, row_count, written_us, data_path):
         entry = self.spark.range(1).select(
             F.lit(version).cast("long").alias("version"),
             F.lit(operation).alias("operation"),
@@ -212,6 +189,5 @@ class VersionedTable:
             F.lit(row_count).cast("long").alias("row_count"),
             F.timestamp_micros(F.lit(written_us)).alias("written_at"),
             F.lit(data_path).alias("data_path"),
-            F.lit(key).cast("string").alias("key"),
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)

@@ -6,28 +6,25 @@ rows (a rerun never accumulates rows); a merge-schema write also keeps the union
 old and new columns.
 
 Each write goes to a folder of its own under the table's, and readers take the last one
-that was completed, together with the rows that streams have added to it since. A write
-that fails leaves the table as it was. Earlier loads stay in storage until its own rules
-for old files remove them.
+that was completed. A write that fails leaves the table as it was. Earlier loads stay in
+storage until its own rules for old files remove them.
+
+Such a folder is partitioned by a column that readers don't see. A whole load is one
+partition, and each micro-batch of a stream writes its own beside it with Spark's dynamic
+partition overwrite, so a batch that is repeated after a restart replaces itself.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 LOAD_PREFIX = "load-"
-ADDED_PREFIX = "added-"
-
-
-def _number(load: str | None) -> str:
-    """The number in the name of a load's folder; empty for a table that was never written as a whole."""
-    return load.removeprefix(LOAD_PREFIX) if load else ""
+PART = "table_part"
+WHOLE = f"{PART}=load"
 
 
 class SchemaConflict(ValueError):
@@ -69,6 +66,32 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all partitions of a load's folder."""
+    return spark.read.parquet(folder).drop(PART)
+
+
+def replace_parts(df: DataFrame, folder: str, part: Column) -> None:
+    """Write `df` to the partitions of `folder` that `part` names; other partitions stay as they are."""
+    writer = df.withColumn(PART, part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PART).parquet(folder)
+
+
+def add_batch(df: DataFrame, folder: str, key: str) -> None:
+    """Add the rows of `df` to `folder` as the partition `key`, replacing those of an earlier try.
+
+    Columns that `df` lacks become NULL; columns that the table lacks are an error. A batch
+    that was added to an earlier load of the table, beside `folder`, is left out: the later
+    load has replaced it.
+    """
+    spark, path = df.sparkSession, df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    siblings = path(path(folder).getParent(), f"*/{PART}={key}")
+    fs = siblings.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    holders = {found.getPath().getParent().getName() for found in fs.globStatus(siblings) or []}
+    if holders <= {path(folder).getName()}:
+        replace_parts(align_to(df, same_columns(read_folder(spark, folder).schema, df.schema)), folder, F.lit(key))
+
+
 class Warehouse:
     """A folder of Parquet tables, one sub-folder per table name."""
 
@@ -89,55 +112,51 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def _folders(self, name: str) -> dict[str, bool]:
-        """The folders of all writes and additions of a table, and whether each was completed."""
+    def _loads(self, name: str) -> dict[int, bool]:
+        """The numbers of all loads of a table, and whether each was completed."""
         sc = self.spark.sparkContext
-        folder = sc._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path = sc._jvm.org.apache.hadoop.fs.Path
+        folder = path(self.path(name))
         fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        loads = [status.getPath() for status in (fs.listStatus(folder) if fs.exists(folder) else [])]
         return {
-            status.getPath().getName(): fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            for status in (fs.listStatus(folder) if fs.exists(folder) else [])
-            if status.getPath().getName().startswith((LOAD_PREFIX, ADDED_PREFIX))
+            int(load.getName().removeprefix(LOAD_PREFIX)): any(fs.exists(path(load, done)) for done in ("_SUCCESS", f"{WHOLE}/_SUCCESS"))
+            for load in loads
+            if load.getName().startswith(LOAD_PREFIX)
         }
 
-    def data_paths(self, name: str) -> list[str]:
-        """The folders that hold the table's rows: the last completed write and what was added to it."""
-        done = sorted(folder for folder, complete in self._folders(name).items() if complete)
-        load = next((folder for folder in reversed(done) if folder.startswith(LOAD_PREFIX)), None)
-        added = [folder for folder in done if folder.startswith(f"{ADDED_PREFIX}{_number(load)}-")]
-        found = [f"{self.path(name)}/{folder}" for folder in ([load] if load else []) + added]
-        return found or [self.path(name)]
+    def _load_path(self, name: str, number: int) -> str:
+        return f"{self.path(name)}/{LOAD_PREFIX}{number:06d}"
+
+    def data_path(self, name: str) -> str:
+        """The folder that holds the table's present rows: that of the last completed load."""
+        done = [number for number, complete in self._loads(name).items() if complete]
+        return self._load_path(name, max(done)) if done else self.path(name)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the last completed write, and those added since."""
-        return self.spark.read.parquet(*self.data_paths(name))
+        """The rows of the last completed load, and those added since."""
+        return read_folder(self.spark, self.data_path(name))
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
 
-    def overwrite(self, df: DataFrame, name: str) -> None:
-        """Replace all rows of table `name` with `df`."""
-        loads = [int(_number(folder)) for folder in self._folders(name) if folder.startswith(LOAD_PREFIX)]
-        df.write.parquet(f"{self.path(name)}/{LOAD_PREFIX}{max(loads, default=-1) + 1:06d}")
-
-    def add(self, df: DataFrame, name: str, key: str) -> None:
-        """Add the rows of `df` to table `name`, once for each `key`.
+    def overwrite(self, df: DataFrame, name: str, part: Column | None = None) -> None:
+        """Replace all rows of table `name` with `df`.
 
-        A key whose rows were added completely is not added again, so a job that
-        restarts can repeat its last step. Columns that `df` lacks become NULL;
-        columns that the table lacks are an error.
+        With `part`, the rows are stored in the partitions that it names, which
+        `replace_parts` can then replace one by one.
         """
-        folders = self._folders(name)
-        label = re.compile(rf"{ADDED_PREFIX}[0-9]*-{re.escape(key)}-[0-9]+")
-        tries = [complete for folder, complete in folders.items() if label.fullmatch(folder)]
-        if any(tries):
-            return
-        current = self.schema_or_none(name)
-        if current is not None:
-            df = align_to(df, same_columns(current, df.schema))
-        loads = sorted(folder for folder, complete in folders.items() if complete and folder.startswith(LOAD_PREFIX))
-        load = _number(loads[-1] if loads else None)
-        df.write.parquet(f"{self.path(name)}/{ADDED_PREFIX}{load}-{key}-{len(tries)}")
+        folder = self._load_path(name, max(self._loads(name), default=-1) + 1)
+        if part is None:
+            df.write.parquet(f"{folder}/{WHOLE}")
+        else:
+            df.withColumn(PART, part).write.partitionBy(PART).parquet(folder)
+
+    def add(self, df: DataFrame, name: str, key: str) -> None:
+        """Add the rows of `df` to table `name`, once for each `key` (see `add_batch`)."""
+        if not self.exists(name):
+            self.overwrite(df.limit(0), name)
+        add_batch(df, self.data_path(name), key)
 
     def overwrite_merging_schema(self, df: DataFrame, name: str) -> None:
         """Replace the rows, keeping the old columns and adding the new ones.

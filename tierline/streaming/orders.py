@@ -4,8 +4,8 @@ Exports land as Parquet files in a landing folder. The file source reads them wi
 the declared raw schema (no inference), oldest file first, `files_per_batch` files
 per micro-batch, and records in its checkpoint which files it has taken, so a file
 is never taken twice and a restarted query resumes where it stopped. Each micro-batch
-is added to the table under the name of its stream and its number; one that is
-repeated after a restart is not added again. Batch loads and streams share tables.
+writes a partition of the table named after its stream and its number, so one that is
+repeated after a restart replaces itself. Batch loads and streams share tables.
 
 - `start_bronze_stream` adds every new line to bronze with the time its batch was
   processed as the load stamp.
@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierline.functions.convert import to_decimal, to_mdy_date
 from tierline.functions.measures import merge_sum, partial_sum
 from tierline.plans.bronze import BRONZE_ORDERS, with_stamp
-from tierline.plans.gold import write_marts
+from tierline.plans.gold import update_marts
 from tierline.plans.silver import LENIENT, SILVER_TABLE, clean_orders, clean_people, clean_returns, enrich
 from tierline.schemas import RAW_ORDER_SCHEMA
 from tierline.sources.snapshots import VersionedTable
@@ -101,20 +101,24 @@ def start_silver_stream(
     warehouse: Warehouse,
     checkpoint: str,
     lookups_path: str,
-    update_marts: bool = False,
+    with_marts: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep silver current: every landed line converted, flagged and given its manager.
 
-    With `update_marts`, both marts are rebuilt from silver after each micro-batch.
+    With `with_marts`, both marts follow after each micro-batch. The first one after a start
+    builds them from all of silver; later ones compute only the months with new lines again.
     """
     returned, managers = store_lookups(spark, raw_returns, raw_people, lookups_path)
-    silver = VersionedTable(spark, warehouse.path(SILVER_TABLE))
+    silver, built = VersionedTable(spark, warehouse.path(SILVER_TABLE)), []
 
     def add(lines: DataFrame, key: str) -> None:
-        silver.add(enrich(clean_orders(with_stamp(lines), LENIENT), returned, managers), key)
-        if update_marts:
-            write_marts(silver.read(), warehouse)
+        clean = clean_orders(with_stamp(lines), LENIENT)
+        silver.add(enrich(clean, returned, managers), key)
+        if with_marts:
+            months = clean.select(F.trunc("order_date", "month").alias("month")).distinct()
+            update_marts(silver.read(), warehouse, [row.month for row in months.collect()] if built else None)
+            built.append(key)
 
     return _start(stream, add, checkpoint, available_now)
 
