@@ -98,12 +98,12 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def meeting(signatures: np.ndarray, row: int, slot: int) -> np.ndarray:
-    """Which rows differ from `row` in few enough positions and meet it first under `slot`.
+def meeting(signatures: np.ndarray, one: np.ndarray, slot: int) -> np.ndarray:
+    """Which rows differ from the signature `one` in few enough positions and meet it first under `slot`.
 
     Slots number the keys of a row; each pair of rows is thus looked at in one bucket.
     """
-    differ = signatures != signatures[row]
+    differ = signatures != one
     chunks = differ.reshape(-1, CHUNKS, CHUNK_SIZE)
     first = (chunks.sum(2) <= 1).argmax(1)
     skipped = chunks[np.arange(len(chunks)), first].argmax(1)
@@ -132,38 +132,51 @@ def signatures_of(table: pa.Table) -> np.ndarray:
 
 
 def candidates(table: pa.Table) -> pa.Table:
-    """The rows that are within the signature distance of another row of their bucket."""
+    """The rows that are within the signature distance of another row of their bucket.
+
+    A row marked by an earlier one needs no search, so copies cost one search for all of them.
+    """
     signatures, found = signatures_of(table), np.zeros(table.num_rows, bool)
     for slot, rows, sides in buckets(table):
-        own = signatures[rows]
+        own, close = signatures[rows], np.zeros(len(rows), bool)
         for i in range(len(rows)):
-            near = meeting(own, i, slot) & ((sides < 0) | (sides != sides[i]))
-            near[i] = False
-            found[rows[i]] |= near.any()
+            if not close[i]:
+                near = meeting(own, own[i], slot) & ((sides < 0) | (sides != sides[i]))
+                near[i] = False
+                close |= near
+                close[i] = near.any()
+        found[rows] = close
     return table.filter(pa.array(found))
 
 
 def links(table: pa.Table, percent: int) -> pa.Table:
-    """Confirmed links (a, b) that connect whatever rows of a bucket the full sets connect."""
+    """Confirmed links (a, b) that connect whatever rows of a bucket the full sets connect.
+
+    A row is compared only with rows that no link joins to it yet, the last one that was
+    linked first. Most rows of a large group of copies are thus compared once.
+    """
     signatures, ids, found = signatures_of(table), table["doc_id"].to_numpy(), []
     lists = table["shingles"].combine_chunks()
     offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
     for slot, rows, sides in buckets(table):
         sets = [values[offsets[r] : offsets[r + 1]] for r in rows]
         sizes = np.array([len(x) for x in sets])
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
-        own, group = signatures[rows], np.arange(len(rows))
+        places = np.split(places, np.cumsum(sizes)[:-1])
+        own, group, held = signatures[rows], np.arange(len(rows)), np.zeros(len(distinct), bool)
+        last = {}
         for i in range(len(rows)):
-            near = meeting(own, i, slot) & ((sides < 0) | (sides != sides[i])) & (group != group[i])
-            if near.any():
-                held = np.zeros(len(distinct), np.int64)
-                held[places[starts[i] : starts[i] + sizes[i]]] = 1
-                common = np.add.reduceat(held[places], starts)
-                for k in np.flatnonzero(near & (common * 100 >= (sizes + sizes[i] - common) * percent)):
+            held[places[i]] = True
+            for others in (last.get(sides[i], np.arange(0)), np.arange(len(rows))):
+                others = others[(group[others] != group[i]) & ((sides[others] < 0) | (sides[others] != sides[i]))]
+                for k in others[meeting(own[others], own[i], slot)]:
                     if group[k] != group[i]:
-                        group[group == group[k]] = group[i]
-                        found.append((ids[rows[i]], ids[rows[k]]))
+                        common = np.count_nonzero(held[places[k]])
+                        if common * 100 >= (sizes[i] + sizes[k] - common) * percent:
+                            group[group == group[k]] = group[i]
+                            found.append((ids[rows[i]], ids[rows[k]]))
+                            last[sides[i]] = np.array([k])
+            held[places[i]] = False
     pairs = np.array(found, np.int64).reshape(-1, 2)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
