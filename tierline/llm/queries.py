@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.llm import mixing, near_duplicates, neighbours, packing, personal, quality, scoring, secrets, sharding
+from tierline.llm import mixing, near_duplicates, neighbours, packing, personal, quality, recall, scoring, secrets, sharding
 
 # Shares of all tokens by domain, and how far repetition may take their total.
 TARGET_SHARES = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
@@ -46,6 +46,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read(spark, folder, "documents"))
 
 
+def edited_document_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Which share of edited texts that stayed close to their original the near-duplicate search finds."""
+    return recall.near_duplicate_recall(read(spark, folder, "edited_documents"))
+
+
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicates of each embedding."""
     return neighbours.near_duplicate_vectors(read(spark, folder, "embeddings"))
