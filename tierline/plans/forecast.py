@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierline.functions.calendar import month_index
 from tierline.functions.measures import EXACT, is_number, money_sql, rounded_sum
 from tierline.plans.silver import CLEAN_ORDERS_SQL, silver_clean_orders
+from tierline.session import shared_root
 
 FORECAST_START = date(2025, 1, 1)
 
@@ -28,10 +29,13 @@ def forecast_sales(lines: DataFrame, start: date) -> DataFrame:
     """
     if start.day != 1:
         raise ValueError(f"{start} is not the first day of a month")
+    shared_root(lines.sparkSession)
     months_on = (month_index(F.col("order_date")) - month_index(F.lit(start))).alias("months_on")
     sold = lines.where("order_date IS NOT NULL AND sub_category IS NOT NULL").where(is_number(F.col("sales")))
     months = sold.groupBy("sub_category", months_on).agg(rounded_sum("sales", EXACT.scale).alias("sales"))
     months = months.select("*", F.floor(F.col("months_on") / 12).alias("year"), F.pmod("months_on", F.lit(12)).alias("place"))
+    # Stored, so that the lines are read once for all that follows.
+    months = months.checkpoint()
 
     past = months.where("year < 0").groupBy("sub_category").agg(F.least(F.lit(2), -F.min("year")).alias("years"))
     of_year = lambda year: F.sum(F.when(F.col("year") == year, F.col("sales")))
