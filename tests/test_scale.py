@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators.joins import flag_matches
+from tierline.plans import quality
+from tierline.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA
 from tierline.session import shared_root
 
 SKEW_SETTINGS = {
@@ -66,3 +70,20 @@ def test_silver_exact_without_broadcast(skew_session, sf001):
     s = silver.silver_from_feeds(skew_session, sf001, FIXED_LOAD_STAMP)
     assert_matches_sql(s, silver.SILVER_SQL, sf001)
     assert_matches_sql(gold.regional_performance(s), gold.REGIONAL_PERFORMANCE_SQL, sf001, ordered=True)
+
+
+def shuffles_with(df, column):
+    """How many shuffles of the plan of `df` carry `column`."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", plan))
+
+
+def test_duplicate_lines_shuffle_no_full_lines(skew_session, sf0001):
+    assert shuffles_with(quality.duplicate_order_lines_query(skew_session, sf0001), "product_name") == 0
+
+
+def test_lines_that_differ_in_which_column_is_null_are_no_duplicates(spark):
+    values = {**dict.fromkeys(RAW_ORDER_SCHEMA.names), "row_id": "1", "order_id": "A", "source_file": "x.csv"}
+    lines = [{**values, c: "same"} for c in ORDER_COLUMNS if c not in ("row_id", "order_id")]
+    found = quality.duplicate_order_lines(spark.createDataFrame([*lines, lines[0]], RAW_ORDER_SCHEMA))
+    assert [tuple(row) for row in found.collect()] == [("1", "A", 2, 1)]

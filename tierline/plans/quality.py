@@ -135,16 +135,19 @@ def column_null_profile(raw_orders: DataFrame) -> DataFrame:
 
 
 def duplicate_order_lines(raw_orders: DataFrame) -> DataFrame:
-    """Groups of lines equal in all 21 business columns that arrived more than once."""
-    # Only lines whose hash occurs twice are compared, and shuffled, in full.
-    digest = F.xxhash64(*ORDER_COLUMNS)
-    repeated = raw_orders.groupBy(digest.alias("digest")).agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    suspects = raw_orders.withColumn("digest", digest).join(repeated, "digest", "left_semi")
-    per_file = suspects.groupBy(*ORDER_COLUMNS, "source_file").agg(
-        F.count(F.lit(1)).alias("n")
+    """Groups of lines equal in all 21 business columns that arrived more than once.
+
+    Lines are told apart by their ids and 128 bits of hash over all columns, so that only
+    these are shuffled. The hash skips NULLs, so it also takes in which columns are NULL.
+    """
+    values = [part for c in ORDER_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
+    line = ["row_id", "order_id", "hash", "second_hash"]
+    hashed = raw_orders.select(
+        "row_id", "order_id", "source_file", F.xxhash64(*values).alias("hash"), F.xxhash64(F.lit(1), *values).alias("second_hash")
     )
+    per_file = hashed.groupBy(*line, "source_file").agg(F.count("*").alias("n"))
     return (
-        per_file.groupBy(*ORDER_COLUMNS)
+        per_file.groupBy(*line)
         .agg(F.sum("n").cast("long").alias("copies"), F.count("source_file").alias("files"))
         .where(F.col("copies") > 1)
         .select(
