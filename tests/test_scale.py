@@ -87,3 +87,7 @@ def test_lines_that_differ_in_which_column_is_null_are_no_duplicates(spark):
     lines = [{**values, c: "same"} for c in ORDER_COLUMNS if c not in ("row_id", "order_id")]
     found = quality.duplicate_order_lines(spark.createDataFrame([*lines, lines[0]], RAW_ORDER_SCHEMA))
     assert [tuple(row) for row in found.collect()] == [("1", "A", 2, 1)]
+
+
+def test_restated_lines_shuffle_full_lines_once(skew_session, sf0001):
+    assert shuffles_with(quality.restated_lines_query(skew_session, sf0001), "product_name") == 1

@@ -288,14 +288,14 @@ def restated_lines(export_orders: DataFrame, reload_orders: DataFrame) -> DataFr
     """Lines of a re-export whose key (row_id, order_id) the export holds but whose
     business values match none of the export's lines with that key.
 
-    Both sides are reduced to distinct business rows together, which are then compared by
-    key, so each table is read once. `export_variants` counts the export's distinct versions
-    of the key; when there is exactly one, `changed_columns` names the columns that differ
-    from it (in source order, comma-joined), else it is NULL.
+    Both sides are dealt by key together, so that one shuffle serves to reduce them to distinct
+    business rows and to compare these, and each table is read once. `export_variants` counts
+    the export's distinct versions of the key; when there is exactly one, `changed_columns`
+    names the columns that differ from it (in source order, comma-joined), else it is NULL.
     """
     sides = (df.select(*ORDER_COLUMNS, F.lit(mine).alias("exported")) for df, mine in ((export_orders, True), (reload_orders, False)))
     keyed = reduce(DataFrame.unionByName, sides).where(" AND ".join(f"{c} IS NOT NULL" for c in LINE_KEY))
-    rows = keyed.groupBy(*ORDER_COLUMNS).agg(F.max("exported").alias("exported"))
+    rows = keyed.repartition(*LINE_KEY).groupBy(*ORDER_COLUMNS).agg(F.max("exported").alias("exported"))
     others = [c for c in ORDER_COLUMNS if c not in LINE_KEY]
     of_key = Window.partitionBy(*LINE_KEY)
     versions = rows.select(
