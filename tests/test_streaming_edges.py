@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from tierline.operators.multiset import multiset_equal
 from tierline.plans.bronze import BRONZE_ORDERS, ingest
 from tierline.plans.gold import REGIONAL_PERFORMANCE, read_category_mart, regional_performance, sales_by_category, update_marts
-from tierline.plans.silver import silver_from_feeds
+from tierline.plans import silver as silver_plans
+from tierline.plans.silver import SILVER_TABLE, silver_from_feeds
 from tierline.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA
+from tierline.sources.snapshots import VersionedTable
 from tierline.sources.tables import SchemaConflict, Warehouse, replace_parts
 from tierline.streaming.orders import (
     monthly_sales_result,
     order_line_stream,
     start_bronze_stream,
     start_monthly_sales_stream,
+    start_silver_stream,
 )
 
 
@@ -119,3 +122,25 @@ def test_rows_of_one_key_are_added_once_and_replaced_by_the_next_load(spark, scr
     assert warehouse.read("t").count() == 3
     warehouse.add(spark.range(2), "t", "a-3")
     assert warehouse.read("t").count() == 5
+
+
+def test_a_micro_batch_is_joined_with_its_own_returned_orders_only(spark, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    t = dt.datetime(2021, 4, 1, 3, 0, tzinfo=dt.timezone.utc)
+    land(spark, landing, 1, t, [("3/31/2021", "10.00"), ("3/30/2021", "1.00")])
+    # Made-up marks: the lines of the export all belong to order "x".
+    marks = spark.createDataFrame([("Yes", "x"), *(("Yes", f"other-{i}") for i in range(100))], "returned string, order_id string")
+    people = spark.createDataFrame([("Ann", "x")], "person string, region string")
+    joined, flag_matches = [], silver_plans.flag_matches
+
+    def counted(df, keys, on, flag):
+        joined.append(keys.count())
+        return flag_matches(df, keys, on=on, flag=flag)
+
+    monkeypatch.setattr(silver_plans, "flag_matches", counted)
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
+    start_silver_stream(
+        spark, order_line_stream(spark, landing), marks, people, warehouse, os.path.join(scratch, "ckpt"), os.path.join(scratch, "lookups")
+    ).awaitTermination()
+    rows = VersionedTable(spark, warehouse.path(SILVER_TABLE)).read().collect()
+    assert joined == [1] and [(r.is_returned, r.regional_manager) for r in rows] == [(True, "Ann")] * 2

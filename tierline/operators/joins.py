@@ -34,6 +34,14 @@ def flag_matches(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFram
     )
 
 
+def keys_present(keys: DataFrame, df: DataFrame, on: str) -> DataFrame:
+    """The rows of `keys` whose key `df` holds: few for a small part of a large table.
+
+    Only the column `on` of `df` is shuffled. The hint keeps either side from being broadcast.
+    """
+    return keys.join(df.select(on).hint("merge"), on=on, how="left_semi")
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     """Left join `lookup` on `on`."""
     return df.join(lookup, on=on, how="left")

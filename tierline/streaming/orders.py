@@ -12,7 +12,8 @@ repeated after a restart replaces itself. Batch loads and streams share tables.
 - `start_silver_stream` converts, flags and attaches managers to each new line
   exactly as the batch silver job does. The return set and the manager lookup are
   written once as small tables before the stream starts, so each micro-batch joins
-  against stored lookups instead of recomputing them. It can bring the marts up to date.
+  against stored lookups instead of recomputing them. Of the return set, only the orders
+  of the micro-batch are broadcast. It can bring the marts up to date.
 - `start_monthly_sales_stream` keeps sales by export and order date, a few rows for each
   export. `monthly_sales_result` sums them by month, without the lines that came too late:
   those dated before a watermark, the latest order date of all exports written earlier
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.convert import to_decimal, to_mdy_date
 from tierline.functions.measures import merge_sum, partial_sum
+from tierline.operators.joins import keys_present
 from tierline.plans.bronze import BRONZE_ORDERS, with_stamp
 from tierline.plans.gold import update_marts
 from tierline.plans.silver import LENIENT, SILVER_TABLE, clean_orders, clean_people, clean_returns, enrich
@@ -114,7 +116,7 @@ def start_silver_stream(
 
     def add(lines: DataFrame, key: str) -> None:
         clean = clean_orders(with_stamp(lines), LENIENT)
-        silver.add(enrich(clean, returned, managers), key)
+        silver.add(enrich(clean, F.broadcast(keys_present(returned, clean, "order_id")), managers), key)
         if with_marts:
             months = clean.select(F.trunc("order_date", "month").alias("month")).distinct()
             update_marts(silver.read(), warehouse, [row.month for row in months.collect()] if built else None)
