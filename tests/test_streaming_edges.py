@@ -16,8 +16,9 @@ from tierline.plans.gold import REGIONAL_PERFORMANCE, read_category_mart, region
 from tierline.plans import silver as silver_plans
 from tierline.plans.silver import SILVER_TABLE, silver_from_feeds
 from tierline.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA
+from tierline.sources import tables
 from tierline.sources.snapshots import VersionedTable
-from tierline.sources.tables import SchemaConflict, Warehouse, replace_parts
+from tierline.sources.tables import SchemaConflict, Warehouse, read_folder, replace_parts
 from tierline.streaming.orders import (
     monthly_sales_result,
     order_line_stream,
@@ -144,3 +145,13 @@ def test_a_micro_batch_is_joined_with_its_own_returned_orders_only(spark, scratc
     ).awaitTermination()
     rows = VersionedTable(spark, warehouse.path(SILVER_TABLE)).read().collect()
     assert joined == [1] and [(r.is_returned, r.regional_manager) for r in rows] == [(True, "Ann")] * 2
+
+
+def test_adding_a_batch_lists_no_earlier_batches(spark, scratch, monkeypatch):
+    warehouse = Warehouse(spark, scratch)
+    for key in ("a-1", "a-2"):
+        warehouse.add(spark.range(2), "t", key)
+    whole_reads = []
+    monkeypatch.setattr(tables, "read_folder", lambda spark, folder: whole_reads.append(folder) or read_folder(spark, folder))
+    warehouse.add(spark.range(2), "t", "a-3")
+    assert whole_reads == [] and warehouse.read("t").count() == 6

@@ -71,6 +71,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).drop(PART)
 
 
+def folder_schema(spark: SparkSession, folder: str) -> T.StructType:
+    """The columns of a load's folder. Added partitions have those of the whole load, so only this one is listed."""
+    try:
+        return spark.read.parquet(f"{folder}/{WHOLE}").schema
+    except AnalysisException:
+        return read_folder(spark, folder).schema
+
+
 def replace_parts(df: DataFrame, folder: str, part: Column) -> None:
     """Write `df` to the partitions of `folder` that `part` names; other partitions stay as they are."""
     writer = df.withColumn(PART, part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -89,7 +97,7 @@ def add_batch(df: DataFrame, folder: str, key: str) -> None:
     fs = siblings.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     holders = {found.getPath().getParent().getName() for found in fs.globStatus(siblings) or []}
     if holders <= {path(folder).getName()}:
-        replace_parts(align_to(df, same_columns(read_folder(spark, folder).schema, df.schema)), folder, F.lit(key))
+        replace_parts(align_to(df, same_columns(folder_schema(spark, folder), df.schema)), folder, F.lit(key))
 
 
 class Warehouse:
@@ -108,7 +116,7 @@ class Warehouse:
 
     def schema_or_none(self, name: str) -> T.StructType | None:
         try:
-            return self.read(name).schema
+            return self.schema(name)
         except AnalysisException:
             return None
 
@@ -138,7 +146,7 @@ class Warehouse:
         return read_folder(self.spark, self.data_path(name))
 
     def schema(self, name: str) -> T.StructType:
-        return self.read(name).schema
+        return folder_schema(self.spark, self.data_path(name))
 
     def overwrite(self, df: DataFrame, name: str, part: Column | None = None) -> None:
         """Replace all rows of table `name` with `df`.
