@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.multiset import multiset_equal
 from tierline.plans.bronze import BRONZE_ORDERS, ingest
-from tierline.plans.gold import REGIONAL_PERFORMANCE, read_category_mart, regional_performance, sales_by_category, update_marts
+from tierline.plans.gold import REGIONAL_PERFORMANCE, extend_marts, read_category_mart, regional_performance, sales_by_category, update_marts
 from tierline.plans import silver as silver_plans
 from tierline.plans.silver import SILVER_TABLE, silver_from_feeds
 from tierline.schemas import ORDER_COLUMNS, RAW_ORDER_SCHEMA
@@ -155,3 +155,20 @@ def test_adding_a_batch_lists_no_earlier_batches(spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "read_folder", lambda spark, folder: whole_reads.append(folder) or read_folder(spark, folder))
     warehouse.add(spark.range(2), "t", "a-3")
     assert whole_reads == [] and warehouse.read("t").count() == 6
+
+
+def test_marts_grow_by_the_new_lines_alone(spark, sf0001, scratch):
+    silver, warehouse = silver_from_feeds(spark, sf0001).drop("_ingestion_timestamp"), Warehouse(spark, scratch)
+    silver.write.parquet(f"{scratch}/silver")
+    silver = spark.read.parquet(f"{scratch}/silver")
+    # Dealt by line, so that most orders have lines in several parts.
+    parts = [silver.where(F.pmod(F.xxhash64("row_id", "sales"), F.lit(3)).eqNullSafe(i)) for i in range(3)]
+    extend_marts(warehouse, parts[0])
+    extend_marts(warehouse, parts[1], parts[0])
+    extend_marts(warehouse, parts[2], parts[0].unionByName(parts[1]))
+    for got, whole in ((read_category_mart(warehouse), sales_by_category(silver)), (warehouse.read(REGIONAL_PERFORMANCE), regional_performance(silver))):
+        assert got.columns == whole.columns and multiset_equal(got, whole, whole.columns)
+    # Without new lines, earlier ones are not summed again: a made-up history changes nothing.
+    before = warehouse.read(REGIONAL_PERFORMANCE)
+    extend_marts(warehouse, silver.limit(0), silver.withColumn("sales", F.lit(1.0)))
+    assert multiset_equal(warehouse.read(REGIONAL_PERFORMANCE), before, before.columns)

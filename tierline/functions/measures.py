@@ -89,6 +89,25 @@ def merge_sum(name: str, scale: int = MONEY_SCALE) -> Column:
     return _nan_or(F.sum(f"{name}_nans"), total)
 
 
+def merge_mean(name: str, scale: int = DISCOUNT_SCALE) -> Column:
+    """The rounded mean from `partial_sum` and `<name>_count`, the number of values."""
+    count = F.sum(f"{name}_count")
+    mean = F.try_divide(F.try_sum(f"{name}_sum").try_cast(QUOTIENT), count)
+    return _nan_or(F.sum(f"{name}_nans"), _rounded(mean, F.sum(f"{name}_too_large"), F.try_divide(F.sum(f"{name}_total"), count), scale))
+
+
+def add_partials(name: str) -> list[Column]:
+    """Aggregates that add up the results of `partial_sum`, under the same names."""
+    total, value = F.try_sum(f"{name}_sum"), F.sum(f"{name}_total")
+    overflow = F.when(total.isNull() & value.isNotNull(), 1).otherwise(0)
+    return [
+        total.alias(f"{name}_sum"),
+        F.sum(f"{name}_nans").alias(f"{name}_nans"),
+        (F.sum(f"{name}_too_large") + overflow).alias(f"{name}_too_large"),
+        value.alias(f"{name}_total"),
+    ]
+
+
 def money(c: Column) -> Column:
     """Round an already aggregated double to 2 places."""
     return F.round(c, MONEY_SCALE)

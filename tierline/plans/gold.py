@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.calendar import with_calendar_columns
-from tierline.functions.measures import mean_sql, merge_sum, money_sql, partial_sum, rounded_mean, rounded_sum
+from tierline.functions.measures import add_partials, mean_sql, merge_mean, merge_sum, money_sql, partial_sum, rounded_mean, rounded_sum
 from tierline.plans.bronze import FIXED_LOAD_STAMP
 from tierline.plans.silver import CLEAN_ORDERS_SQL, silver_clean_orders, silver_from_feeds, with_silver
 from tierline.session import new_work_dir
@@ -31,6 +31,7 @@ from tierline.sources.tables import Warehouse, replace_parts
 SALES_BY_CATEGORY = "gold_sales_by_category"
 REGIONAL_PERFORMANCE = "gold_regional_performance"
 
+CATEGORY_KEYS = ["category", "sub_category"]
 REGIONAL_KEYS = ["region", "regional_manager", "order_year", "order_month"]
 
 
@@ -127,6 +128,62 @@ def update_marts(silver: DataFrame, warehouse: Warehouse, months: list[date | No
         replace_parts(mart, warehouse.data_path(REGIONAL_PERFORMANCE), part)
 
 
+def _group_sums(partials: DataFrame, keys: list[str]) -> DataFrame:
+    counts = ["discount_count", "orders", "returned_orders", "returned_lines"]
+    sums = [column for name in ("sales", "profit", "discount") for column in add_partials(name)]
+    return partials.groupBy(*keys).agg(*sums, *(F.sum(c).cast("long").alias(c) for c in counts))
+
+
+def _new_sums(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """What the lines marked `added` add to each group; the others show which orders a group had before."""
+    added, returned = F.col("added"), F.col("added") & F.col("is_returned")
+    per_order = lines.groupBy(*keys, "order_id").agg(
+        *(column for name in ("sales", "profit", "discount") for column in partial_sum(F.when(added, F.col(name)), name)),
+        F.count(F.when(added, F.col("discount"))).alias("discount_count"),
+        F.count_if(added).alias("lines"),
+        F.count_if(returned).alias("returned_lines"),
+        F.count_if(~added).alias("earlier"),
+        F.count_if(~added & F.col("is_returned")).alias("earlier_returned"),
+    )
+    known = F.col("order_id").isNotNull()
+    first = (known & (F.col("earlier") == 0)).cast("long")
+    first_returned = (known & (F.col("returned_lines") > 0) & (F.col("earlier_returned") == 0)).cast("long")
+    changed = per_order.where("lines > 0").withColumns({"orders": first, "returned_orders": first_returned})
+    return _group_sums(changed, keys)
+
+
+def extend_marts(warehouse: Warehouse, added: DataFrame, earlier: DataFrame | None = None) -> None:
+    """Bring both marts up to date after the lines `added` joined the `earlier` ones in silver.
+
+    The marts' exact sums and counts by group are kept in tables of their own, to which
+    those of the new lines are added. Of the earlier lines, only those of orders that got new
+    ones are grouped again, so that an order counts once. Without `earlier`, all is built anew.
+    """
+    lines = with_calendar_columns(added).withColumn("added", F.lit(True))
+    if earlier is not None:
+        orders = added.where("order_id IS NOT NULL").select(F.xxhash64("order_id").alias("order_hash")).distinct()
+        hashed = with_calendar_columns(earlier.where("order_id IS NOT NULL")).withColumn("order_hash", F.xxhash64("order_id"))
+        again = hashed.join(orders, "order_hash", "left_semi").drop("order_hash").withColumn("added", F.lit(False))
+        values = ["order_id", "sales", "profit", "discount", "is_returned", "added"]
+        lines = lines.unionByName(again).select(*CATEGORY_KEYS, *REGIONAL_KEYS, *values).persist()
+    for mart, keys in ((SALES_BY_CATEGORY, CATEGORY_KEYS), (REGIONAL_PERFORMANCE, REGIONAL_KEYS)):
+        sums = _new_sums(lines, keys)
+        if earlier is not None:
+            sums = _group_sums(sums.unionByName(warehouse.read(f"{mart}_sums")), keys)
+        warehouse.overwrite(sums, f"{mart}_sums")
+    if earlier is not None:
+        lines.unpersist()
+
+    money = [merge_sum("sales").alias("total_sales"), merge_sum("profit").alias("total_profit")]
+    orders = F.sum("orders").alias("total_orders")
+    returns = [F.sum(c).alias(c) for c in ("returned_orders", "returned_lines")]
+    categories = warehouse.read(f"{SALES_BY_CATEGORY}_sums").groupBy(*CATEGORY_KEYS)
+    categories = categories.agg(*money, merge_mean("discount").alias("average_discount"), orders)
+    regions = warehouse.read(f"{REGIONAL_PERFORMANCE}_sums").groupBy(*REGIONAL_KEYS).agg(*money, orders, *returns)
+    warehouse.overwrite(categories.orderBy(*category_order()), SALES_BY_CATEGORY)
+    warehouse.overwrite(regions.orderBy(*regional_order()), REGIONAL_PERFORMANCE)
+
+
 def read_category_mart(warehouse: Warehouse) -> DataFrame:
     """The stored category mart, sorted again (file order is not kept on read)."""
     return warehouse.read(SALES_BY_CATEGORY).orderBy(*category_order())

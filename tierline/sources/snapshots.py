@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.sources.tables import WHOLE, add_batch, align_to, merged_schema, read_folder
+from tierline.sources.tables import PART, WHOLE, add_batch, align_to, merged_schema, read_folder
 
 WRITE = "WRITE"
 RESTORE = "RESTORE"
@@ -153,9 +153,19 @@ class VersionedTable:
 
     def add(self, df: DataFrame, key: str) -> None:
         """Add the rows of `df` to the current version, once for each `key` (see `add_batch`)."""
-        if self.current_version() is None:
+        if not self.entries():
             self.write(df.limit(0))
-        add_batch(df, self.data_path(self.current_version()), key)
+        add_batch(df, self.entries()[-1].data_path, key)
+
+    def read_apart(self, key: str) -> tuple[DataFrame, DataFrame]:
+        """The current rows that were added under `key`, and all others."""
+        folder = self.entries()[-1].data_path
+        others = self.spark.read.parquet(folder).where(F.col(PART) != key).drop(PART)
+        try:
+            return self.spark.read.schema(others.schema).parquet(f"{folder}/{PART}={key}"), others
+        except AnalysisException:
+            # A batch without rows leaves no partition.
+            return others.limit(0), others
 
     def _store(self, df: DataFrame, version: int) -> tuple[str, int]:
         """Write `df` to a new folder; returns it and the number of rows."""

@@ -35,7 +35,7 @@ from tierline.functions.convert import to_decimal, to_mdy_date
 from tierline.functions.measures import merge_sum, partial_sum
 from tierline.operators.joins import keys_present
 from tierline.plans.bronze import BRONZE_ORDERS, with_stamp
-from tierline.plans.gold import update_marts
+from tierline.plans.gold import extend_marts
 from tierline.plans.silver import LENIENT, SILVER_TABLE, clean_orders, clean_people, clean_returns, enrich
 from tierline.schemas import RAW_ORDER_SCHEMA
 from tierline.sources.snapshots import VersionedTable
@@ -109,18 +109,18 @@ def start_silver_stream(
     """Keep silver current: every landed line converted, flagged and given its manager.
 
     With `with_marts`, both marts follow after each micro-batch. The first one after a start
-    builds them from all of silver; later ones compute only the months with new lines again.
+    or a new version builds them from all of silver; later ones add only their own lines.
     """
     returned, managers = store_lookups(spark, raw_returns, raw_people, lookups_path)
-    silver, built = VersionedTable(spark, warehouse.path(SILVER_TABLE)), []
+    silver, built = VersionedTable(spark, warehouse.path(SILVER_TABLE)), set()
 
     def add(lines: DataFrame, key: str) -> None:
         clean = clean_orders(with_stamp(lines), LENIENT)
         silver.add(enrich(clean, F.broadcast(keys_present(returned, clean, "order_id")), managers), key)
         if with_marts:
-            months = clean.select(F.trunc("order_date", "month").alias("month")).distinct()
-            update_marts(silver.read(), warehouse, [row.month for row in months.collect()] if built else None)
-            built.append(key)
+            version = silver.current_version()
+            extend_marts(warehouse, *(silver.read_apart(key) if version in built else [silver.read()]))
+            built.add(version)
 
     return _start(stream, add, checkpoint, available_now)
 
