@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import duck
+from tierline.operators.joins import flag_matches
 from tierline.operators.multiset import multiset_equal
 from tierline.plans import loads, silver
 from tierline.plans.quality import QUARANTINE_TABLE, _bad_sql
@@ -52,3 +54,30 @@ def test_merged_silver_has_the_latest_good_delivery_of_each_line(spark, sf0001,
     assert merged.columns == SILVER_COLUMNS
     assert multiset_equal(merged.select(*expected.columns), expected, expected.columns)
     assert warehouse.read(QUARANTINE_TABLE).count() == con.sql(f"SELECT count(*) FROM ({DELIVERIES}) WHERE bad").fetchall()[0][0]
+
+
+def test_a_merge_shuffles_full_lines_once(spark, sf0001):
+    """Also if too many orders were returned to send them to all tasks."""
+    lines, returns = (read_feed(spark, sf0001, name) for name in (ORDER_LINES, "return_marks_raw"))
+    returned = silver.clean_returns(returns).hint("merge")
+    plan = flag_matches(loads.latest_deliveries(lines), returned, on="order_id", flag="is_returned")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    shuffles = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len([line for line in shuffles if "REPARTITION_BY_COL" in line]) == 1
+    # The only other one brings the return marks together by order.
+    assert len(shuffles) == 2
+
+
+def test_merged_lines_keep_odd_texts(spark, scratch):
+    """Made-up lines with quotes, control characters, empty texts and NULLs; the second delivery has greater texts."""
+    odd = {"row_id": " 7", "order_id": 'a"\\,', "customer_name": '\t"[\x00\x01\n\u2028\U0001f600', "city": "", "quantity": "2"}
+    schema = ", ".join(f"{c} string" for c in [*ORDER_COLUMNS, "source_file", "file_time"])
+    rows = [[(odd | more | {"source_file": "f"}).get(c) for c in [*ORDER_COLUMNS, "source_file"]] + ["2024-01-01 00:00:00"] for more in ({"city": None}, {})]
+    lines = spark.createDataFrame(rows, schema).withColumn("file_time", F.to_timestamp("file_time"))
+    lookups = spark.createDataFrame([(odd["order_id"], "Yes")], "order_id string, returned string"), spark.createDataFrame([], "person string, region string")
+    warehouse = Warehouse(spark, scratch)
+    for i in (1, 0):
+        loads.merge_deliveries(warehouse, f"part {i}", lines.where(F.col("city").isNull() if i else F.col("city").isNotNull()), *lookups)
+    [row] = VersionedTable(spark, warehouse.path(silver.SILVER_TABLE)).read().collect()
+    assert (row.row_id, row.order_id, row.customer_name, row.city, row.state, row.quantity) == (7, odd["order_id"], odd["customer_name"], "", None, 2)
+    assert row.is_returned and row.regional_manager is None

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions.convert import convert
+from tierline.operators.joins import flag_matches, lookup_join
 from tierline.plans.bronze import FIXED_LOAD_STAMP, with_stamp
 from tierline.plans.gold import write_marts
-from tierline.plans.quality import LINE_KEY, QUARANTINE_TABLE, split_quarantine
-from tierline.plans.silver import SILVER_TABLE, build_silver, silver_from_feeds, write_silver
-from tierline.schemas import ORDER_COLUMNS
+from tierline.plans.quality import LINE_KEY, QUARANTINE_TABLE, bad_columns
+from tierline.plans.silver import LENIENT, SILVER_TABLE, clean_orders, clean_people, clean_returns, silver_from_feeds, write_silver
+from tierline.schemas import ORDER_COLUMNS, SILVER_COLUMNS
 from tierline.session import new_work_dir
 from tierline.sources.feeds import ORDER_LINES, ORDER_LINES_RELOAD, REGION_MANAGERS, RETURN_MARKS, read_feed
 from tierline.sources.snapshots import VersionedTable
@@ -51,6 +52,21 @@ def load_if_good(warehouse: Warehouse, candidate: DataFrame, min_share: float =
     return warehouse.spark.createDataFrame(found, "check_name string, current_value double, candidate_value double, passed boolean")
 
 
+def latest_deliveries(lines: DataFrame) -> DataFrame:
+    """Of all `lines` with one row_id and order_id, the latest: order_id and `line`, which has all columns.
+
+    The lines are shuffled once, by order, so that a join on order_id can follow without
+    another shuffle. Each travels as one text, about half as large as its columns.
+    """
+    others = [c for c in ORDER_COLUMNS if c != "order_id"]
+    number = convert("row_id", T.IntegerType()).alias("line_number")
+    packed = lines.select("order_id", number, "file_time", F.to_json(F.array(*others)).alias("texts")).repartition("order_id")
+    delivery = F.struct("file_time", F.from_json("texts", "array<string>").alias("texts")).alias("delivery")
+    latest = packed.select("order_id", "line_number", delivery).groupBy("order_id", "line_number").agg(F.max("delivery").alias("delivery"))
+    texts = {c: F.col("delivery.texts")[i].alias(c) for i, c in enumerate(others)}
+    return latest.select("order_id", F.struct(F.col("delivery.file_time"), *(texts.get(c, F.col(c)) for c in ORDER_COLUMNS)).alias("line"))
+
+
 def merge_deliveries(warehouse: Warehouse, name: str, lines: DataFrame, returns: DataFrame, people: DataFrame) -> int:
     """Merge a delivery of raw order lines, known by its `name`, into silver; returns the new version.
 
@@ -59,19 +75,20 @@ def merge_deliveries(warehouse: Warehouse, name: str, lines: DataFrame, returns:
     does not convert go to the quarantine table. The order of merging does not matter, nor
     does merging a delivery again.
     """
-    lines = lines.select(*ORDER_COLUMNS, "source_file", "file_time")
-    has_key = " AND ".join(f"{c} IS NOT NULL" for c in LINE_KEY)
-    good, bad = split_quarantine(lines)
-    unkeyed = good.where(f"NOT ({has_key})").withColumn("bad_columns", F.lit(""))
-    warehouse.add(bad.unionByName(unkeyed), QUARANTINE_TABLE, name)
-
-    delivered = F.struct("file_time", *ORDER_COLUMNS).alias("line")
-    lines = good.where(has_key).select(convert("row_id", T.IntegerType()).alias("line_number"), F.col("order_id").alias("order"), delivered)
+    people = clean_people(people)
+    tagged = bad_columns(lines.select(*ORDER_COLUMNS, "source_file", "file_time"))
+    good = " AND ".join(["bad_columns = ''", *(f"{c} IS NOT NULL" for c in LINE_KEY)])
+    warehouse.add(tagged.where(f"NOT ({good})"), QUARANTINE_TABLE, name)
+
+    lines = tagged.where(good).select("file_time", *ORDER_COLUMNS)
     if warehouse.exists(LATEST_DELIVERIES):
-        lines = lines.unionByName(warehouse.read(LATEST_DELIVERIES))
-    warehouse.overwrite(lines.groupBy("line_number", "order").agg(F.max("line").alias("line")), LATEST_DELIVERIES)
-    latest = with_stamp(warehouse.read(LATEST_DELIVERIES).select("line.*"), FIXED_LOAD_STAMP)
-    return write_silver(VersionedTable(warehouse.spark, warehouse.path(SILVER_TABLE)), build_silver(latest, returns, people))
+        lines = lines.unionByName(warehouse.read(LATEST_DELIVERIES).select("line.*"))
+    flagged = flag_matches(latest_deliveries(lines), clean_returns(returns), on="order_id", flag="is_returned")
+    warehouse.overwrite(flagged.select("line", "is_returned"), LATEST_DELIVERIES)
+
+    latest = with_stamp(warehouse.read(LATEST_DELIVERIES).select("line.*", "is_returned"), FIXED_LOAD_STAMP)
+    silver = lookup_join(clean_orders(latest, LENIENT, keep=["is_returned"]), people, on="region").select(*SILVER_COLUMNS)
+    return write_silver(VersionedTable(warehouse.spark, warehouse.path(SILVER_TABLE)), silver)
 
 
 def gated_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ never dedupes the manager list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,8 @@ LENIENT = "null"
 RETURNED_MARKER = "yes"
 
 
-def clean_orders(bronze_orders: DataFrame, on_error: str = STRICT) -> DataFrame:
-    """The 21 typed business columns plus the load stamp; no filter, no dedupe.
+def clean_orders(bronze_orders: DataFrame, on_error: str = STRICT, keep: Sequence[str] = ()) -> DataFrame:
+    """The 21 typed business columns, the load stamp and the columns in `keep`; no filter, no dedupe.
 
     `on_error="fail"` makes the query fail on the first value that does not
     convert; `on_error="null"` turns such values into NULL.
@@ -52,6 +53,7 @@ def clean_orders(bronze_orders: DataFrame, on_error: str = STRICT) -> DataFrame:
     return df.select(
         *[to_type(c, ORDER_TYPES.get(c, T.StringType())).alias(c) for c in ORDER_COLUMNS],
         F.col(STAMP),
+        *keep,
     )
 
 
