@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 from tests.conftest import data_root
-from tierline.llm.recall import near_duplicate_recall
+from tierline.llm.recall import near_duplicate_recall, sequences
 
 SCHEMA = "doc_id long, text string, edited_from long, lang string"
 
@@ -58,3 +59,12 @@ def test_odd_rows(spark):
     assert {r.similarity_from: r.planted_pairs for r in found} == planted(rows)
     assert sum(r.planted_pairs for r in found) == sum(r.found_pairs for r in found) == 2
     assert near_duplicate_recall(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_runs_of_a_long_text_take_time_in_proportion(spark):
+    """A made-up text of 60,000 words, which takes minutes if it is split again for each run."""
+    text = " ".join(map(str, range(60_000)))
+    began = time.monotonic()
+    [row] = spark.createDataFrame([(text,)], "text string").select(sequences("text").alias("runs")).selectExpr("size(runs) AS n", "runs[59995] AS last").collect()
+    assert (row.n, row.last) == (59_996, "59995 59996 59997 59998 59999")
+    assert time.monotonic() - began < 30

@@ -13,10 +13,14 @@ SHINGLE_WORDS = 5
 
 def sequences(text: Column) -> Column:
     """The distinct runs of SHINGLE_WORDS words in a text whose words stand one space apart."""
-    words = F.split(text, " ")
-    starts = F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)
-    found = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " ")))
-    return F.when(F.size(words) >= SHINGLE_WORDS, found)
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)
+        found = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " ")))
+        return F.when(F.size(words) >= SHINGLE_WORDS, found)
+
+    # As the only element of a list, the words are split once, not again for each run.
+    return F.transform(F.array(F.split(text, " ")), runs)[0]
 
 
 def near_duplicate_recall(docs: DataFrame, percent: int = 80, band: int = 5) -> DataFrame:
