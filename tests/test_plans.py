@@ -38,6 +38,12 @@ def test_category_mart_skips_unused_return_join(spark, sf001):
     assert not scans(plan, "return_marks_raw")
 
 
+def test_category_mart_groups_only_ids_by_order(spark, sf001):
+    plan = executed_plan(gold.sales_by_category(silver.silver_from_feeds(spark, sf001)))
+    by_order = [line for line in plan.splitlines() if "Aggregate(keys=[" in line and "order_id" in line.split("]")[0]]
+    assert by_order and all("functions=[]" in line for line in by_order)
+
+
 def test_return_filter_reaches_scan(spark, sf001):
     plan = executed_plan(silver.silver_clean_returns(spark, sf001))
     found = scans(plan, "return_marks_raw")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +54,21 @@ def regional_order() -> list[Column]:
 
 
 def sales_by_category(silver: DataFrame) -> DataFrame:
-    """Sales, profit, mean line discount and distinct orders per category pair."""
-    return (
-        silver.groupBy("category", "sub_category")
-        .agg(
-            rounded_sum("sales").alias("total_sales"),
-            rounded_sum("profit").alias("total_profit"),
-            rounded_mean("discount").alias("average_discount"),
-            F.count_distinct("order_id").alias("total_orders"),
-        )
-        .orderBy(*category_order())
+    """Sales, profit, mean line discount and distinct orders per category pair.
+
+    Orders are counted apart from the sums. Only order ids are then grouped and shuffled by
+    order; the sums shrink to one row per category pair and task before their shuffle.
+    """
+    sums = silver.groupBy(*CATEGORY_KEYS).agg(
+        rounded_sum("sales").alias("total_sales"),
+        rounded_sum("profit").alias("total_profit"),
+        rounded_mean("discount").alias("average_discount"),
     )
+    ids = silver.select(*CATEGORY_KEYS, "order_id").distinct()
+    orders = ids.groupBy(*CATEGORY_KEYS).agg(F.count("order_id").alias("total_orders"))
+    same_group = reduce(and_, [F.col(f"sums.{key}").eqNullSafe(F.col(f"orders.{key}")) for key in CATEGORY_KEYS])
+    mart = sums.alias("sums").join(orders.alias("orders"), same_group).select("sums.*", "total_orders")
+    return mart.orderBy(*category_order())
 
 
 def regional_performance(silver: DataFrame, as_written: bool = False) -> DataFrame:
